@@ -1,0 +1,8 @@
+"""SQL statements of some jobs' results, for checking them with another engine.
+
+Each statement runs over views named after the tables (device_messages,
+envelope_records, sensor_readings, sensor_statistics, panel_requests) and
+returns the same rows as the job of the same name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
