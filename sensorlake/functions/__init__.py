@@ -5,7 +5,7 @@ compose into any DataFrame, batch or streaming, and stay inside whole-stage
 code generation.
 """
 
-from sensorlake.functions.envelopes import decode_envelope, encode_envelope
+from sensorlake.functions.envelopes import decode_envelopes, encode_envelope
 from sensorlake.functions.times import (
     date_to_time,
     reading_time,
@@ -25,7 +25,7 @@ from sensorlake.functions.values import (
 )
 
 __all__ = [
-    "date_to_time", "decode_envelope", "encode_envelope", "parse_topic",
+    "date_to_time", "decode_envelopes", "encode_envelope", "parse_topic",
     "payload_text", "reading_time", "receipt_millis", "sensor_number_parse",
     "stats_narrow", "stats_widen", "threshold_status", "topic_root",
     "utc_date", "value_normalize", "whole_second", "window_end", "window_start",

@@ -8,7 +8,7 @@ boolean can be told apart without leaving the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.topics import MISSING_FIELD
@@ -44,80 +44,75 @@ def encode_envelope(sensor_type: Column, sensor_number: Column, board_uuid: Colu
     )
 
 
-def _field(obj: Column, name: str):
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
-    return value, F.schema_of_variant(value)
+def decode_envelopes(df: DataFrame, text_col: str = "raw") -> DataFrame:
+    """Add the decoded envelope fields of ``text_col`` to ``df``.
 
-
-def decode_envelope(text: Column) -> Column:
-    """Decode envelope text into ``struct<sensor_type, sensor_number,
-    board_uuid, epoch_ms, sensor_value, value_text, reason>``.
-
-    ``reason`` is ``bad_json`` when the text is null or not exactly one JSON
-    object, ``missing_field`` when a required field is absent, null or
-    invalid, and null for an accepted record.  Fields are matched by exact
-    name and unknown fields are ignored.  Rules per field:
+    Added columns: sensor_type, sensor_number, board_uuid, epoch_ms,
+    sensor_value and reason.  ``reason`` is ``bad_json`` when the text is
+    null or not exactly one JSON object, ``missing_field`` when a required
+    field is absent, null or invalid, and null for an accepted record.
+    Fields are matched by exact name and unknown fields are ignored:
 
     * sensorType, boardUuid: non-empty JSON strings, kept as given;
     * sensorNumber: a JSON integer within int range, or a string of ASCII
       digits within int range;
     * timestamp: a JSON integer, epoch milliseconds;
     * value: a JSON string (read by ``value_normalize``) or a JSON number.
+
+    The work is staged in separate projections so that the JSON is parsed
+    once per record and each field's type is derived once.
     """
+    text = F.col(text_col)
     wrapped = F.concat(F.lit("["), text, F.lit("\n," + _END_MARKER_JSON + "]"))
-    parsed = F.try_parse_json(wrapped)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    obj = F.get(elements, 0)
-    one_object = (
-        parsed.isNotNull()
-        & (F.size(elements) == 2)
-        & (F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARKER))
-        & F.schema_of_variant(obj).startswith("OBJECT")
-    )
-
-    type_v, type_t = _field(obj, "sensorType")
-    sensor_type = F.when((type_t == "STRING"), F.try_variant_get(type_v, "$", "string"))
-    sensor_type = F.when(sensor_type != "", sensor_type)
-
-    board_v, board_t = _field(obj, "boardUuid")
-    board = F.when((board_t == "STRING"), F.try_variant_get(board_v, "$", "string"))
-    board = F.when(board != "", board)
-
-    number_v, number_t = _field(obj, "sensorNumber")
-    number_long = F.try_variant_get(number_v, "$", "bigint")
-    number_str = F.try_variant_get(number_v, "$", "string")
+    staged = df.withColumn("_env", F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>"))
+    obj = F.get(F.col("_env"), 0)
+    staged = staged.withColumn("_one", F.coalesce(
+        (F.size("_env") == 2)
+        & (F.try_variant_get(F.get(F.col("_env"), 1), "$", "string") == F.lit(_END_MARKER))
+        & F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False)))
+    fields = {"sensorType": "_ft", "boardUuid": "_fb", "sensorNumber": "_fn",
+              "timestamp": "_fts", "value": "_fv"}
+    staged = staged.select("*", *[F.try_variant_get(obj, f"$.{k}", "variant").alias(v)
+                                  for k, v in fields.items()])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(v)).alias(v + "_t") for v in fields.values()])
+
+    def as_string(c):
+        return F.try_variant_get(F.col(c), "$", "string")
+
+    def non_empty_string(c):
+        value = F.when(F.col(c + "_t") == "STRING", as_string(c))
+        return F.when(value != "", value)
+
+    number_long = F.try_variant_get(F.col("_fn"), "$", "bigint")
     number = (
-        F.when((number_t == "BIGINT") & number_long.between(INT_MIN, INT_MAX),
+        F.when((F.col("_fn_t") == "BIGINT") & number_long.between(INT_MIN, INT_MAX),
                number_long.cast("int"))
-        .when((number_t == "STRING") & number_str.rlike(r"^[0-9]+\z"),
-              number_str.try_cast("int"))
+        .when((F.col("_fn_t") == "STRING") & as_string("_fn").rlike(r"^[0-9]+\z"),
+              as_string("_fn").try_cast("int"))
     )
-
-    ts_v, ts_t = _field(obj, "timestamp")
-    ts_long = F.try_variant_get(ts_v, "$", "bigint")
-    epoch_ms = F.when((ts_t == "BIGINT") & (F.abs(ts_long) <= F.lit(MAX_EPOCH_MS)), ts_long)
-
-    value_v, value_t = _field(obj, "value")
-    value_str = F.try_variant_get(value_v, "$", "string")
+    ts_long = F.try_variant_get(F.col("_fts"), "$", "bigint")
+    epoch_ms = F.when((F.col("_fts_t") == "BIGINT") & (F.abs(ts_long) <= F.lit(MAX_EPOCH_MS)), ts_long)
+    value_t = F.col("_fv_t")
     is_number = (value_t == "BIGINT") | (value_t == "DOUBLE") | value_t.startswith("DECIMAL")
     sensor_value = (
-        F.when(value_t == "STRING", value_normalize(value_str))
-        .when(is_number, F.try_variant_get(value_v, "$", "double"))
-    )
-
-    complete = (
-        sensor_type.isNotNull() & board.isNotNull() & number.isNotNull()
-        & epoch_ms.isNotNull() & sensor_value.isNotNull()
+        F.when(value_t == "STRING", value_normalize(as_string("_fv")))
+        .when(is_number, F.try_variant_get(F.col("_fv"), "$", "double"))
     )
-    reason = (
-        F.when(text.isNull() | ~F.coalesce(one_object, F.lit(False)), F.lit(BAD_JSON))
-        .when(~F.coalesce(complete, F.lit(False)), F.lit(MISSING_FIELD))
-    )
-    return F.struct(
-        sensor_type.alias("sensor_type"),
+    staged = staged.select(
+        "*",
+        non_empty_string("_ft").alias("sensor_type"),
         number.alias("sensor_number"),
-        board.alias("board_uuid"),
+        non_empty_string("_fb").alias("board_uuid"),
         epoch_ms.alias("epoch_ms"),
         sensor_value.alias("sensor_value"),
-        reason.alias("reason"),
     )
+    complete = F.coalesce(
+        F.col("sensor_type").isNotNull() & F.col("board_uuid").isNotNull()
+        & F.col("sensor_number").isNotNull() & F.col("epoch_ms").isNotNull()
+        & F.col("sensor_value").isNotNull(), F.lit(False))
+    reason = (
+        F.when(text.isNull() | ~F.col("_one"), F.lit(BAD_JSON))
+        .when(~complete, F.lit(MISSING_FIELD))
+    )
+    helper = ["_env", "_one", *fields.values(), *[v + "_t" for v in fields.values()]]
+    return staged.withColumn("reason", reason).drop(*helper)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.envelopes import decode_envelope
+from sensorlake.functions.envelopes import decode_envelopes
 from sensorlake.functions.times import reading_time, whole_second
 from sensorlake.functions.topics import is_accepted_root, parse_topic
 from sensorlake.functions.values import payload_text, value_normalize
@@ -94,20 +94,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     timestamp, sensor_value, reason.
     """
     raw = payload_text(F.col("value"))
+    base = records.select("partition", "offset", F.col("timestamp").alias("record_ts"), raw.alias("raw"))
     return (
-        records
-        .select("partition", "offset", F.col("timestamp").alias("record_ts"), raw.alias("raw"))
-        .withColumn("_e", decode_envelope(F.col("raw")))
-        .select(
-            "partition", "offset", "record_ts", "raw",
-            F.col("_e.sensor_type").alias("sensor_type"),
-            F.col("_e.sensor_number").alias("sensor_number"),
-            F.col("_e.board_uuid").alias("board_uuid"),
-            F.col("_e.epoch_ms").alias("epoch_ms"),
-            reading_time(F.col("_e.epoch_ms")).alias("timestamp"),
-            F.col("_e.sensor_value").alias("sensor_value"),
-            F.col("_e.reason").alias("reason"),
-        )
+        decode_envelopes(base, "raw")
+        .select("partition", "offset", "record_ts", "raw", "sensor_type", "sensor_number",
+                "board_uuid", "epoch_ms", reading_time(F.col("epoch_ms")).alias("timestamp"),
+                "sensor_value", "reason")
     )
 
 

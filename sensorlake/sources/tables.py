@@ -39,7 +39,20 @@ def _read(spark: SparkSession, path: str, schema, stream: bool,
         if only:
             reader = reader.option("pathGlobFilter", only)
         return reader.parquet(folder)
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A table stored as one large row group reads as a single split, which
+    would leave per-row decoding to one task.  On a large table the scan has
+    more splits than cores and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_device_messages(spark: SparkSession, tables_dir: str, stream: bool = False,
