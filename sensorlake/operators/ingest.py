@@ -24,6 +24,19 @@ ACCEPTED = "accepted"
 READING_COLUMNS = ["sensor_type", "sensor_number", "board_uuid", "timestamp", "sensor_value"]
 
 
+def keep_rows(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as a generator (each row yields an array of zero or one
+    elements) instead of a filter: the optimizer pushes filters down through
+    projections by copying the expressions they test, which would run the
+    topic or JSON decoding once per reference.  Predicates cannot pass a
+    generator, so each row is decoded exactly once.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return df.select(F.inline(F.when(condition, one)))
+
+
 def classify_messages(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
     """Every message row with its ``outcome`` and parsed sensor fields.
 
@@ -57,33 +70,29 @@ def message_readings(messages: DataFrame, roots=ACCEPTED_ROOTS, distinct: bool =
     copies of a message collapse to one row (a shuffle on seq of the compact
     typed columns only).
     """
-    readings = (
-        classify_messages(messages, roots)
-        .where(F.col("outcome") == ACCEPTED)
-        .select(
-            "seq", "sensor_type", "sensor_number", "board_uuid",
-            whole_second(F.col("received_at")).alias("timestamp"),
-            value_normalize(payload_text(F.col("payload"))).alias("sensor_value"),
-        )
+    classified = classify_messages(messages, roots).select(
+        "seq", "outcome", "sensor_type", "sensor_number", "board_uuid",
+        whole_second(F.col("received_at")).alias("timestamp"),
+        value_normalize(payload_text(F.col("payload"))).alias("sensor_value"),
     )
+    readings = keep_rows(classified, F.col("outcome") == ACCEPTED,
+                         ["seq", "sensor_type", "sensor_number", "board_uuid", "timestamp", "sensor_value"])
     return readings.dropDuplicates(["seq"]) if distinct else readings
 
 
 def message_rejects(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
     """Rejected messages in the rejects layout, one row per distinct seq."""
-    return (
-        classify_messages(messages, roots)
-        .where(F.col("outcome").isin("bad_topic", "missing_field"))
-        .select(
-            F.lit("message").alias("source"),
-            "seq",
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("long").alias("offset"),
-            F.col("topic").alias("raw"),
-            F.col("outcome").alias("reason"),
-        )
-        .dropDuplicates(["seq"])
+    classified = classify_messages(messages, roots).select(
+        F.lit("message").alias("source"),
+        "seq",
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.col("topic").alias("raw"),
+        F.col("outcome").alias("reason"),
     )
+    return (keep_rows(classified, F.col("reason").isin("bad_topic", "missing_field"),
+                      ["source", "seq", "partition", "offset", "raw", "reason"])
+            .dropDuplicates(["seq"]))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -105,21 +114,16 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def envelope_readings(records: DataFrame) -> DataFrame:
     """Accepted envelope records as readings; every record counts, retries too."""
-    return (
-        decode_records(records)
-        .where(F.col("reason").isNull())
-        .select("partition", "offset", *READING_COLUMNS, "record_ts")
-    )
+    return keep_rows(decode_records(records), F.col("reason").isNull(),
+                     ["partition", "offset", *READING_COLUMNS, "record_ts"])
 
 
 def envelope_rejects(records: DataFrame) -> DataFrame:
     """Rejected envelope records in the rejects layout."""
-    return (
-        decode_records(records)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.lit("envelope").alias("source"),
-            F.lit(None).cast("long").alias("seq"),
-            "partition", "offset", "raw", "reason",
-        )
+    decoded = decode_records(records).select(
+        F.lit("envelope").alias("source"),
+        F.lit(None).cast("long").alias("seq"),
+        "partition", "offset", "raw", "reason", "record_ts",
     )
+    return keep_rows(decoded, F.col("reason").isNotNull(),
+                     ["source", "seq", "partition", "offset", "raw", "reason"])

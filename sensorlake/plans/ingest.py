@@ -42,9 +42,9 @@ def topic_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_number_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every number text found in well-formed topics, with its integer value."""
     p = parse_topic(F.col("topic"))
-    return (topic_filter(spark, tables_dir).select(p.alias("_p"))
-            .where(F.col("_p.reason").isNull() | (F.col("_p.reason") != BAD_TOPIC))
-            .select(F.col("_p.number_text").alias("number_text")).distinct()
+    parsed = topic_filter(spark, tables_dir).select(p.alias("_p")).select("_p.number_text", "_p.reason")
+    return (ops.keep_rows(parsed, F.col("reason").isNull() | (F.col("reason") != BAD_TOPIC), ["number_text"])
+            .distinct()
             .select("number_text", sensor_number_of(F.col("number_text")).alias("sensor_number")))
 
 
@@ -72,8 +72,8 @@ def reading_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each single-object envelope's integer timestamp as an instant."""
     d = ops.decode_records(read_envelope_records(spark, tables_dir))
     one_object = F.col("reason").isNull() | (F.col("reason") == "missing_field")
-    return (d.where(one_object & F.col("epoch_ms").isNotNull())
-            .select("partition", "offset", "epoch_ms", "timestamp"))
+    return ops.keep_rows(d, one_object & F.col("epoch_ms").isNotNull(),
+                         ["partition", "offset", "epoch_ms", "timestamp"])
 
 
 def envelope_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,18 +121,18 @@ def bridge_publish(spark: SparkSession, tables_dir: str, log_path: str | None =
     """
     run = new_run_dir(spark, "bridge_publish")
     log_path = log_path or run + "/envelopes"
-    c = ops.classify_messages(read_device_messages(spark, tables_dir)).where(F.col("outcome") != ops.FILTERED)
-    (c.where(F.col("outcome") == BAD_TOPIC)
-     .select(F.lit("message").alias("source"), "seq", F.lit(None).cast("int").alias("partition"),
-             F.lit(None).cast("long").alias("offset"), F.col("topic").alias("raw"),
-             F.col("outcome").alias("reason"))
-     .dropDuplicates(["seq"])
-     .write.mode("append").parquet(run + "/rejects"))
     envelope = encode_envelope(F.col("sensor_type"), F.col("sensor_number"), F.col("board_uuid"),
                                receipt_millis_of(F.col("received_at")), payload_text_of(F.col("payload")))
-    (c.where(F.col("outcome") != BAD_TOPIC)
-     .select("seq", F.lit(None).cast("binary").alias("key"), envelope.cast("binary").alias("value"),
-             F.lit(ENVELOPE_LOG).alias("topic"))
+    c = ops.classify_messages(read_device_messages(spark, tables_dir)).select(
+        "seq", "outcome", F.lit("message").alias("source"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"), F.col("topic").alias("raw"), F.col("outcome").alias("reason"),
+        F.lit(None).cast("binary").alias("key"), envelope.cast("binary").alias("value"),
+        F.lit(ENVELOPE_LOG).alias("topic"))
+    (ops.keep_rows(c, F.col("outcome") == BAD_TOPIC, ["source", "seq", "partition", "offset", "raw", "reason"])
+     .dropDuplicates(["seq"])
+     .write.mode("append").parquet(run + "/rejects"))
+    published = (F.col("outcome") != BAD_TOPIC) & (F.col("outcome") != ops.FILTERED)
+    (ops.keep_rows(c, published, ["seq", "key", "value", "topic"])
      .dropDuplicates(["seq"])
      .write.mode("append").parquet(log_path))
     return spark.read.parquet(log_path).select("seq", F.col("value").cast("string").alias("envelope"))
