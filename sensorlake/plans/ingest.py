@@ -161,3 +161,88 @@ def envelope_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_backlog_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and day, envelopes that entered the log over an hour late."""
     return reports.envelope_backlog_lag(ops.envelope_readings(read_envelope_records(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB) for the jobs above that another engine can state
+# exactly, over views named after the tables.
+
+TOPIC_FILTER_SQL = """
+SELECT seq, received_at, topic, payload FROM device_messages
+WHERE split_part(topic, '/', 1) IN ('sensor', 'state')
+"""
+
+TOPIC_PARSE_SQL = """
+WITH m AS (
+  SELECT DISTINCT seq, topic FROM device_messages
+  WHERE split_part(topic, '/', 1) IN ('sensor', 'state')
+), s AS (
+  SELECT seq, string_split(topic, '/') AS segs FROM m
+), p AS (
+  SELECT seq, segs, CASE WHEN len(segs) >= 4 THEN string_split(segs[3], '_') END AS parts FROM s
+), f AS (
+  SELECT seq,
+         len(segs) >= 4 AND len(parts) = 2 AS ok,
+         parts[1] AS t, parts[2] AS nt, segs[4] AS b
+  FROM p
+), n AS (
+  SELECT seq, ok, t, b,
+         CASE WHEN ok AND regexp_full_match(nt, '[0-9]+') AND TRY_CAST(nt AS HUGEINT) <= 2147483647
+              THEN CAST(nt AS INTEGER) END AS num
+  FROM f
+)
+SELECT seq,
+       CASE WHEN ok THEN t END AS sensor_type,
+       num AS sensor_number,
+       CASE WHEN ok THEN b END AS board_uuid,
+       CASE WHEN NOT ok THEN 'bad_topic'
+            WHEN num IS NULL OR t = '' OR b = '' THEN 'missing_field' END AS reason
+FROM n
+"""
+
+SENSOR_NUMBER_PARSE_SQL = """
+WITH s AS (
+  SELECT string_split(topic, '/') AS segs FROM device_messages
+  WHERE split_part(topic, '/', 1) IN ('sensor', 'state')
+), p AS (
+  SELECT string_split(segs[3], '_') AS parts FROM s WHERE len(segs) >= 4
+)
+SELECT DISTINCT parts[2] AS number_text,
+       CASE WHEN regexp_full_match(parts[2], '[0-9]+') AND TRY_CAST(parts[2] AS HUGEINT) <= 2147483647
+            THEN CAST(parts[2] AS INTEGER) END AS sensor_number
+FROM p WHERE len(parts) = 2
+"""
+
+RECEIPT_MILLIS_SQL = """
+SELECT DISTINCT seq, CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) * 1000 AS timestamp_ms
+FROM device_messages
+"""
+
+MESSAGE_REDELIVERIES_SQL = """
+SELECT seq, count(*) AS copies, any_value(topic) AS topic, any_value(received_at) AS received_at
+FROM device_messages GROUP BY seq HAVING count(*) >= 2
+"""
+
+INGEST_RECONCILIATION_SQL = """
+WITH m AS (
+  SELECT seq, any_value(topic) AS topic, any_value(received_at) AS received_at, count(*) AS copies
+  FROM device_messages GROUP BY seq
+), o AS (
+  SELECT m.seq, m.copies, CAST(timezone('UTC', m.received_at) AS DATE) AS day,
+         CASE WHEN split_part(m.topic, '/', 1) NOT IN ('sensor', 'state') THEN 'filtered'
+              ELSE coalesce(t.reason, 'accepted') END AS outcome
+  FROM m LEFT JOIN (""" + TOPIC_PARSE_SQL + """) t ON t.seq = m.seq
+)
+SELECT day, outcome, count(*) AS messages, sum(copies - 1) AS copy_rows FROM o GROUP BY day, outcome
+"""
+
+ENVELOPE_RETRIES_SQL = """
+WITH g AS (
+  SELECT value, partition, "offset", "timestamp",
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", partition, "offset") AS k,
+         count(*) OVER (PARTITION BY value) AS copies,
+         max("timestamp") OVER (PARTITION BY value) AS last_record_ts
+  FROM envelope_records WHERE value IS NOT NULL
+)
+SELECT partition AS first_partition, "offset" AS first_offset, copies, last_record_ts
+FROM g WHERE k = 1 AND copies >= 2
+"""

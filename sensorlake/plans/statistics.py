@@ -162,3 +162,17 @@ def history_overwrite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reference_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history under a key without the board, with writes per key."""
     return reports.board_blind_history(_message_readings(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+STATS_WIDEN_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, "date", CAST(min_value AS DOUBLE) AS min_value,
+       CAST(max_value AS DOUBLE) AS max_value, CAST(mean_value AS DOUBLE) AS mean_value,
+       CAST(median_value AS DOUBLE) AS median_value
+FROM sensor_statistics
+"""
+
+DATE_TO_TIME_SQL = """
+SELECT DISTINCT "date", timezone('UTC', CAST("date" AS TIMESTAMP)) AS "time" FROM sensor_statistics
+"""

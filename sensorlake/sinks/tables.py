@@ -14,6 +14,7 @@ same input reproduces the same folders.  One writer per table at a time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,18 @@ def _touched(stored: DataFrame, incoming: DataFrame, layout: list[str]) -> DataF
     return stored.join(parts, layout, "left_semi")
 
 
+def rebalanced(df: DataFrame, layout: list[str]) -> DataFrame:
+    """Group rows by folder before a partitioned write.
+
+    The rebalance hint lets adaptive execution give each folder few, evenly
+    sized files: small folders share a task and a hot folder is split over
+    several, instead of every task writing a sliver of every folder.
+    """
+    return df.hint("rebalance", *layout)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, layout: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, layout).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*layout).parquet(path))
 
 
@@ -91,10 +102,20 @@ class _Table:
         return self
 
     def _merge(self, incoming: DataFrame, merge) -> "_Table":
+        """Merge ``incoming`` into the folders it touches.
+
+        The incoming rows are used twice (to list folders, then to merge),
+        so they are persisted for the duration of the merge; a lost block is
+        recomputed from its lineage.
+        """
         self.ensure()
-        touched = _touched(self.read(), incoming, self.layout)
-        merged = merge(touched, incoming).checkpoint(eager=True)
-        _overwrite_partitions(merged, self.path, self.layout)
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = _touched(self.read(), incoming, self.layout)
+            merged = merge(touched, incoming).checkpoint(eager=True)
+            _overwrite_partitions(merged, self.path, self.layout)
+        finally:
+            incoming.unpersist()
         return self
 
 
@@ -142,7 +163,7 @@ class StatisticsTable(_Table):
             # A day that loses all rows cannot be expressed by a dynamic
             # overwrite; rewrite the whole table from its materialised state.
             full = kept.unionByName(merged).checkpoint(eager=True)
-            full.write.mode("overwrite").partitionBy(*self.layout).parquet(self.path)
+            rebalanced(full, self.layout).write.mode("overwrite").partitionBy(*self.layout).parquet(self.path)
         else:
             _overwrite_partitions(merged, self.path, self.layout)
         return self
