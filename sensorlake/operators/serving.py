@@ -131,50 +131,69 @@ def statistics_panel(requests: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def as_of_current_value(requests: DataFrame, readings: DataFrame,
-                        threshold: float = CURRENT_VALUE_THRESHOLD) -> DataFrame:
+                        threshold: float = CURRENT_VALUE_THRESHOLD,
+                        bucket: dt.timedelta = dt.timedelta(hours=1),
+                        requests_per_task: int = 50_000) -> DataFrame:
     """Per request, the chosen sensor's newest non-NaN reading at or before the load.
 
-    Same-day candidates come from a time-ordered merge of readings and
-    requests inside each (sensor, day); earlier days come from a per-day
-    summary (one row per sensor and day) merged with the distinct request
-    days.  Both windows are bounded by one sensor-day or by a sensor's
-    number of days, never by a sensor's whole history.
+    Two levels, neither of which gathers a sensor's history or its requests
+    in one task:
+
+    * same bucket (an hour by default): readings and requests of one sensor
+      and hour are merged in time order.  A bucket with many requests is
+      split into ``ceil(requests / requests_per_task)`` salted parts, each
+      holding a copy of that hour's readings (bounded by one hour of one
+      sensor) and a share of its requests.  Readings of hours nobody asked
+      about are dropped before the merge.
+    * earlier buckets: each sensor-hour's newest valid reading (a partial
+      aggregation) is merged with the distinct requested hours, one row per
+      sensor and hour.
     """
+    width = int(bucket.total_seconds() * 1_000_000)
+
+    def bucket_of(ts):
+        micros = F.unix_micros(ts)
+        return ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("long")
+
+    candidate = F.struct(F.col("sensor_value").alias("value"), F.col("timestamp").alias("value_time"))
     valid = readings.where(~F.isnan("sensor_value")).select(
-        *SERIES, utc_date(F.col("timestamp")).alias("_day"),
-        F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"),
-        F.struct(F.col("sensor_value").alias("value"), F.col("timestamp").alias("value_time")).alias("_c"),
-        F.lit(None).cast("long").alias("request_id"))
-    req = requests.select(
-        *SERIES, utc_date(F.col("requested_at")).alias("_day"),
-        F.col("requested_at").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(valid.schema["_c"].dataType).alias("_c"),
-        "request_id")
-    upto = Window.partitionBy(*SERIES, "_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    same_day = (
-        valid.unionByName(req)
+        *SERIES, bucket_of(F.col("timestamp")).alias("_b"), F.col("timestamp").alias("_t"),
+        candidate.alias("_c"))
+    c_type = valid.schema["_c"].dataType
+    req = requests.select("request_id", *SERIES, bucket_of(F.col("requested_at")).alias("_b"),
+                          F.col("requested_at").alias("_t"))
+    load = req.groupBy(*SERIES, "_b").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(requests_per_task)).cast("int").alias("_salts"))
+
+    req_parts = req.join(load, [*SERIES, "_b"]).select(
+        *SERIES, "_b", F.pmod(F.xxhash64("request_id"), F.col("_salts")).cast("int").alias("_salt"),
+        "_t", F.lit(1).alias("_kind"), F.lit(None).cast(c_type).alias("_c"), "request_id")
+    reading_parts = valid.join(load, [*SERIES, "_b"]).select(
+        *SERIES, "_b", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+        "_t", F.lit(0).alias("_kind"), "_c", F.lit(None).cast("long").alias("request_id"))
+    upto = (Window.partitionBy(*SERIES, "_b", "_salt").orderBy("_t", "_kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    same_bucket = (
+        reading_parts.unionByName(req_parts)
         .withColumn("_same", F.last("_c", ignorenulls=True).over(upto))
         .where(F.col("_kind") == 1)
-        .select("request_id", *SERIES, "_day", "_same")
-    )
-    daily_last = (
-        valid.groupBy(*SERIES, "_day").agg(F.max_by("_c", F.col("_t")).alias("_c"))
-        .withColumn("_kind", F.lit(1))
+        .select("request_id", *SERIES, "_b", "_same")
     )
-    request_days = (
-        requests.select(*SERIES, utc_date(F.col("requested_at")).alias("_day")).distinct()
-        .withColumn("_c", F.lit(None).cast(valid.schema["_c"].dataType)).withColumn("_kind", F.lit(0))
-    )
-    before = Window.partitionBy(*SERIES).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+
+    bucket_last = (valid.groupBy(*SERIES, "_b").agg(F.max_by("_c", F.col("_t")).alias("_c"))
+                   .withColumn("_kind", F.lit(1)))
+    asked = (load.select(*SERIES, "_b").withColumn("_c", F.lit(None).cast(c_type))
+             .withColumn("_kind", F.lit(0)))
+    before = Window.partitionBy(*SERIES).orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     earlier = (
-        request_days.unionByName(daily_last)
+        asked.unionByName(bucket_last)
         .withColumn("_prev", F.last("_c", ignorenulls=True).over(before))
         .where(F.col("_kind") == 0)
-        .select(*SERIES, "_day", "_prev")
+        .select(*SERIES, "_b", "_prev")
     )
     best = F.coalesce(F.col("_same"), F.col("_prev"))
     return (
-        same_day.join(earlier, [*SERIES, "_day"], "left")
+        same_bucket.join(earlier, [*SERIES, "_b"], "left")
         .select("request_id", best.getField("value").alias("value"),
                 best.getField("value_time").alias("value_time"))
         .withColumn("status", threshold_status(F.col("value"), threshold))

@@ -88,9 +88,13 @@ class _Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._ensured = False
 
     def ensure(self) -> "_Table":
-        _ensure(self.spark, self.path, self.schema, self.layout)
+        """Create the table when missing (checked once per instance)."""
+        if not self._ensured:
+            _ensure(self.spark, self.path, self.schema, self.layout)
+            self._ensured = True
         return self
 
     def read(self) -> DataFrame:

@@ -136,3 +136,13 @@ def test_lookups_prune_the_scan(spark):
     plan = buf.getvalue()
     assert "PushedFilters" in plan and "EqualTo(board_uuid" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_salted_as_of_split_matches_unsplit(spark):
+    """Hot buckets split into many salted parts give the same answers."""
+    from sensorlake.operators.serving import as_of_current_value
+    from sensorlake.sources import read_panel_requests, read_sensor_readings
+    req, rd = read_panel_requests(spark, ODD), read_sensor_readings(spark, ODD)
+    one = sorted(tuple(r) for r in as_of_current_value(req, rd).collect())
+    many = sorted(tuple(r) for r in as_of_current_value(req, rd, requests_per_task=1).collect())
+    assert one == many
