@@ -14,9 +14,9 @@ from sensorlake.schemas import SERIES
 
 # Rank error of percentile_approx is at most 1/ACCURACY of the group size.
 ACCURACY = 10_000
-# HLL sketch size: 2^12 buckets, about 1.6% standard error; small sets are
-# kept as exact coupon lists.
-HLL_LG_K = 12
+# HLL sketch size: 2^14 buckets, about 0.8% standard error (a 5% bound is
+# six standard errors); small sets are kept as exact coupon lists.
+HLL_LG_K = 14
 
 
 def approx_daily_median(readings: DataFrame, time_col: str = "timestamp") -> DataFrame:

@@ -138,6 +138,23 @@ def bridge_publish(spark: SparkSession, tables_dir: str, log_path: str | None =
     return spark.read.parquet(log_path).select("seq", F.col("value").cast("string").alias("envelope"))
 
 
+def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each publishable message's JSON envelope, without publishing it."""
+    envelope = encode_envelope(F.col("sensor_type"), F.col("sensor_number"), F.col("board_uuid"),
+                               receipt_millis_of(F.col("received_at")), payload_text_of(F.col("payload")))
+    c = ops.classify_messages(read_device_messages(spark, tables_dir)).select(
+        "seq", "outcome", envelope.alias("envelope"))
+    published = (F.col("outcome") != BAD_TOPIC) & (F.col("outcome") != ops.FILTERED)
+    return ops.keep_rows(c, published, ["seq", "envelope"]).dropDuplicates(["seq"])
+
+
+def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log record decoded, with the reason it cannot become a reading (null if it can)."""
+    return ops.decode_records(read_envelope_records(spark, tables_dir)).select(
+        "partition", "offset", "record_ts", "sensor_type", "sensor_number", "board_uuid",
+        "epoch_ms", "timestamp", "sensor_value", "reason")
+
+
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receipt day: messages filtered, rejected by reason and accepted."""
     return reports.ingest_reconciliation(ops.classify_messages(read_device_messages(spark, tables_dir)))
