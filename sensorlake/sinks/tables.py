@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.times import utc_date
 from sensorlake.operators.merge import (
     HISTORY_COLUMNS,
     STATISTICS_COLUMNS,
@@ -174,8 +175,8 @@ class StatisticsTable(_Table):
 
 
 def _date(df: DataFrame):
-    from sensorlake.functions.times import utc_date
-    return utc_date(F.col("timestamp"))
+    """UTC date of the rows' reading time (the history's date folder)."""
+    return utc_date(df["timestamp"])
 
 
 def append_rejects(rejects: DataFrame, path: str, batch_id: int | None = None) -> None:

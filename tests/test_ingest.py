@@ -83,3 +83,17 @@ def test_bridge_publish_envelopes_decode_back(spark):
         assert (env["sensorType"], env["sensorNumber"], env["boardUuid"]) == (t, n, b)
         assert env["timestamp"] % 1000 == 0
         assert env["value"] == model.text_of(msgs[seq]["payload"])
+
+
+def test_reading_time_keeps_milliseconds(spark):
+    import datetime as dt
+    rows = rows_of(ODD, "envelope_records")
+    want = {}
+    for r in rows:
+        reason, f = model.decode_envelope(r["value"])
+        if reason != "bad_json" and f and f.get("epoch_ms") is not None:
+            want[(r["partition"], r["offset"])] = f["epoch_ms"]
+    got = plans.reading_time(spark, ODD).collect()
+    assert {(r.partition, r.offset): r.epoch_ms for r in got} == want
+    for r in got:
+        assert r.timestamp == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.epoch_ms)

@@ -100,3 +100,35 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     after = sorted(tuple(r) for r in job.statistics.read().collect() if not any(
         isinstance(v, float) and math.isnan(v) for v in r))
     assert after == before
+
+
+def test_streamed_scans_accumulate_to_the_batch_read(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sensorlake.plans.streams import copy_stream
+    from sensorlake.sources import read_device_messages, read_envelope_records
+    land = tmp_path / "land"
+    files = land_in_order(SMALL, "device_messages", str(land), ["seq"], 3)
+    os.makedirs(tmp_path / "stage")
+    hidden = [str(tmp_path / "stage" / os.path.basename(f)) for f in files[1:]]
+    for f, h in zip(files[1:], hidden):
+        os.rename(f, h)  # the later parts land after the first run
+    out, ck = str(tmp_path / "copy"), str(tmp_path / "ck")
+    copy_stream(read_device_messages(spark, str(land), stream=True), out, ck)
+    for f, h in zip(files[1:], hidden):
+        os.rename(h, f)
+        t = time.time()
+        os.utime(f, (t, t))
+    copy_stream(read_device_messages(spark, str(land), stream=True), out, ck)
+    copy_stream(read_device_messages(spark, str(land), stream=True), out, ck)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "received_at", "topic", "payload").collect())
+    want = sorted(tuple(r) for r in read_device_messages(spark, SMALL).collect())
+    assert got == want
+    env_land = tmp_path / "env"
+    land_in_order(SMALL, "envelope_records", str(env_land), ["timestamp", "partition", "offset"], 2)
+    eout = str(tmp_path / "ecopy")
+    copy_stream(read_envelope_records(spark, str(env_land), stream=True, max_files_per_trigger=1), eout,
+                str(tmp_path / "eck"))
+    assert spark.read.parquet(eout).count() == read_envelope_records(spark, SMALL).count()
+    assert spark.read.parquet(eout).select("partition", "offset").distinct().count() == \
+        read_envelope_records(spark, SMALL).count()
