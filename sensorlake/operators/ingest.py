@@ -70,19 +70,28 @@ def message_readings(messages: DataFrame, roots=ACCEPTED_ROOTS, distinct: bool =
     copies of a message collapse to one row (a shuffle on seq of the compact
     typed columns only).
     """
-    classified = classify_messages(messages, roots).select(
-        "seq", "outcome", "sensor_type", "sensor_number", "board_uuid",
+    return readings_of_classified(typed_messages(messages, roots), distinct)
+
+
+def typed_messages(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
+    """Every message row with its outcome, typed reading columns and raw topic."""
+    return classify_messages(messages, roots).select(
+        "seq", "topic", "outcome", "sensor_type", "sensor_number", "board_uuid",
         whole_second(F.col("received_at")).alias("timestamp"),
         value_normalize(payload_text(F.col("payload"))).alias("sensor_value"),
     )
-    readings = keep_rows(classified, F.col("outcome") == ACCEPTED,
+
+
+def readings_of_classified(typed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Accepted rows of ``typed_messages`` as readings."""
+    readings = keep_rows(typed, F.col("outcome") == ACCEPTED,
                          ["seq", "sensor_type", "sensor_number", "board_uuid", "timestamp", "sensor_value"])
     return readings.dropDuplicates(["seq"]) if distinct else readings
 
 
-def message_rejects(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
-    """Rejected messages in the rejects layout, one row per distinct seq."""
-    classified = classify_messages(messages, roots).select(
+def rejects_of_classified(classified: DataFrame) -> DataFrame:
+    """Rejected rows of ``classify_messages``/``typed_messages``, one per seq."""
+    rows = classified.select(
         F.lit("message").alias("source"),
         "seq",
         F.lit(None).cast("int").alias("partition"),
@@ -90,11 +99,16 @@ def message_rejects(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
         F.col("topic").alias("raw"),
         F.col("outcome").alias("reason"),
     )
-    return (keep_rows(classified, F.col("reason").isin("bad_topic", "missing_field"),
+    return (keep_rows(rows, F.col("reason").isin("bad_topic", "missing_field"),
                       ["source", "seq", "partition", "offset", "raw", "reason"])
             .dropDuplicates(["seq"]))
 
 
+def message_rejects(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
+    """Rejected messages in the rejects layout, one row per distinct seq."""
+    return rejects_of_classified(classify_messages(messages, roots))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Every envelope record with its decoded fields and ``reason``.
 
