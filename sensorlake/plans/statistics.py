@@ -113,7 +113,9 @@ def date_to_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_readings_report(spark: SparkSession, tables_dir: str, grace: dt.timedelta = GRACE) -> DataFrame:
     """Message readings that reach the history but miss the statistics' grace."""
-    timed = stream_times(_message_readings(spark, tables_dir))
+    # Block sizes come from the landed seq column alone, not from the parsed readings.
+    row = read_device_messages(spark, tables_dir).agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    timed = stream_times(_message_readings(spark, tables_dir), span=(row[0], row[1], row[2]))
     return (timed.where(late_by_stream_time(F.col("timestamp"), F.col("stream_time"), grace))
             .select("seq", *SERIES, "timestamp", "stream_time"))
 
