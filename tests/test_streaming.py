@@ -132,3 +132,39 @@ def test_streamed_scans_accumulate_to_the_batch_read(spark, tmp_path):
     assert spark.read.parquet(eout).count() == read_envelope_records(spark, SMALL).count()
     assert spark.read.parquet(eout).select("partition", "offset").distinct().count() == \
         read_envelope_records(spark, SMALL).count()
+
+
+def test_grace_steps_one_run_each(spark, tmp_path):
+    """One series, each step landed and processed by its own run on one checkpoint."""
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    def at(day, h, m=0, s=0):
+        return dt.datetime(2024, 1, day, h, m, s, tzinfo=dt.timezone.utc)
+
+    steps = [[(at(1, 10), 10), (at(1, 23, 59, 59), 20)], [(at(2, 0, 59, 59), 5)], [(at(1, 12), 60)],
+             [(at(2, 1), 7)], [(at(1, 13), 1000)], [(at(2, 0), 9)]]
+    land = tmp_path / "land" / "envelope_records.parquet"
+    os.makedirs(land)
+    out = str(tmp_path / "out")
+    offset = 0
+    for i, step in enumerate(steps):
+        rows = []
+        for ts, v in step:
+            offset += 1
+            # A made-up envelope for the test.
+            env = {"sensorType": "humidity", "sensorNumber": 1, "boardUuid": "B1",
+                   "timestamp": int(ts.timestamp() * 1000), "value": str(v)}
+            rows.append({"key": None, "value": json.dumps(env).encode(), "topic": "log", "partition": 0,
+                         "offset": offset, "timestamp": ts + dt.timedelta(seconds=1), "timestamp_type": 0})
+        schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                            ("partition", pa.int32()), ("offset", pa.int64()),
+                            ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
+        f = str(land / f"part-{i:04d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), f)
+        job = envelope_stream_job(spark, str(tmp_path / "land"), out_dir=out)
+    got = {r.date.day: (r.min_value, r.max_value, r.mean_value, r.median_value) for r in job.statistics.read().collect()}
+    assert got == {1: (10, 60, 30, 20), 2: (5, 9, 7, 7)}
+    assert job.history.read().where("sensor_value = 1000").count() == 1
