@@ -97,16 +97,35 @@ def explode_days(requests: DataFrame, lo: str = "range_lo", hi: str = "range_hi"
     return requests.withColumn(name, F.explode(days))
 
 
-def history_panel(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each request's stored readings in its range, newest first, positioned."""
-    req = explode_days(request_ranges(requests)).select("request_id", *SERIES, "date", "range_lo", "range_hi")
+def _hour(ts):
+    micros = F.unix_micros(ts)
+    hour = 3_600_000_000
+    return ((micros - F.pmod(micros, F.lit(hour))) / F.lit(hour)).cast("long")
+
+
+def history_panel(requests: DataFrame, readings: DataFrame,
+                  short_range: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each request's stored readings in its range, newest first, positioned.
+
+    Requests are joined to readings on the sensor key and a time bucket the
+    range covers: hours for ranges up to ``short_range`` (the default six
+    hours touches at most seven), days for longer ones, so the candidate
+    pairs stay close to the rows returned and a watched sensor is spread
+    over its hours.
+    """
+    ranged = request_ranges(requests).select("request_id", *SERIES, "range_lo", "range_hi")
+    is_short = (F.unix_micros("range_hi") - F.unix_micros("range_lo")) <= F.lit(
+        int(short_range.total_seconds() * 1_000_000))
+    by_hour = (ranged.where(is_short & (F.col("range_lo") <= F.col("range_hi")))
+               .withColumn("_hour", F.explode(F.sequence(_hour(F.col("range_lo")), _hour(F.col("range_hi"))))))
+    by_day = explode_days(ranged.where(~is_short))
     rows = readings.select(*SERIES, "date", "timestamp", "sensor_value")
-    matched = (
-        req.join(rows, [*SERIES, "date"])
-        .where(F.col("timestamp").between(F.col("range_lo"), F.col("range_hi")))
-        .select("request_id", "timestamp", "sensor_number", "sensor_value")
-    )
-    return positions_newest_first(matched, ["request_id"]).select(
+    in_range = F.col("timestamp").between(F.col("range_lo"), F.col("range_hi"))
+    cols = ["request_id", "timestamp", "sensor_number", "sensor_value"]
+    short = (by_hour.join(rows.withColumn("_hour", _hour(F.col("timestamp"))), [*SERIES, "_hour"])
+             .where(in_range).select(*cols))
+    long = by_day.join(rows, [*SERIES, "date"]).where(in_range).select(*cols)
+    return positions_newest_first(short.unionByName(long), ["request_id"]).select(
         "request_id", "position", "timestamp", "sensor_number", "sensor_value")
 
 
