@@ -7,10 +7,11 @@ is, and the mean is NaN when a NaN or both infinities occur.
 The exact median never gathers a group's raw rows in one place.  Readings are
 first counted per (group, value): that shuffle is keyed by the value as well,
 so a hot sensor-day spreads over many tasks and repeated values collapse
-map-side.  A second, much smaller shuffle brings each group's distinct values
-together, where a running count locates the one or two middle positions.  The
-per-group working set is the number of distinct values, and the window
-operator spills it to disk if needed.
+map-side.  The distinct values are then summed per order-preserving bucket
+(a hundredth of a decade of magnitude each), a running count over a group's
+buckets finds the buckets holding the middle positions, and only those are
+ranked value by value.  No task holds more than one group's bucket list or
+one bucket's distinct values.
 """
 
 from __future__ import annotations
@@ -53,28 +54,89 @@ def _middle_mean(lo, hi):
     )
 
 
+# Buckets per decade of magnitude in the order-preserving value buckets.
+_PER_DECADE = 100
+_POSITIVE = 1_000_000
+_TOP = 3_000_000
+
+
+def order_bucket(v):
+    """A bigint that never decreases as ``v`` rises in Spark's order (NaN last).
+
+    Finite non-zero values fall into buckets of one hundredth of a decade of
+    magnitude (about 2.3% wide), so a group has at most a few hundred
+    buckets per decade its values span; zero, the infinities and NaN have
+    buckets of their own.
+    """
+    mag = F.floor(F.log10(F.abs(v)) * _PER_DECADE)
+    return (
+        F.when(F.isnan(v), F.lit(_TOP))
+        .when(v == F.lit(float("inf")), F.lit(_TOP - 1))
+        .when(v == F.lit(float("-inf")), F.lit(-_TOP))
+        .when(v == 0, F.lit(0))
+        .when(v > 0, F.lit(_POSITIVE) + mag)
+        .otherwise(-(F.lit(_POSITIVE) + mag))
+        .cast("long")
+    )
+
+
 def statistics_from_counts(counts: DataFrame, keys: list[str], value: str = "sensor_value",
                            columns=tuple(STAT_VALUES)) -> DataFrame:
-    """min/max/mean/median (doubles) per ``keys`` from a value-count table."""
-    by_group = Window.partitionBy(*keys)
-    upto = F.sum(COUNT).over(by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.withColumn("_upto", upto).withColumn("_n", F.sum(COUNT).over(by_group))
+    """min/max/mean/median (doubles) per ``keys`` from a value-count table.
+
+    Two levels of ranking.  Value counts are summed per order-preserving
+    bucket (``order_bucket``); a running count over each group's buckets,
+    whose number is bounded by the value range and not by the data size,
+    locates the bucket of each middle position.  Only those one or two
+    buckets are then ranked value by value.
+    """
     v = F.col(value)
-    first_pos = F.col("_upto") - F.col(COUNT) + 1
+    bucketed = counts.withColumn("_bucket", order_bucket(v))
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(
+        F.sum(COUNT).alias("_rows"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.sum(v * F.col(COUNT)).alias("_sum"))
+    by_group = Window.partitionBy(*keys)
+    upto = F.sum("_rows").over(by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (per_bucket.withColumn("_upto", upto).withColumn("_n", F.sum("_rows").over(by_group))
+              .withColumn("_before", F.col("_upto") - F.col("_rows")))
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.floor(F.col("_n") / 2) + 1
 
-    def at(position):
-        return F.max(F.when((first_pos <= position) & (position <= F.col("_upto")), v))
-
-    aggs = {
-        "min_value": F.min(v),
-        "max_value": F.max(v),
-        "mean_value": F.sum(v * F.col(COUNT)) / F.sum(COUNT),
-        "median_value": _middle_mean(at(lower), at(upper)),
-        "readings": F.sum(COUNT),
-    }
-    return ranked.groupBy(*keys).agg(*[aggs[c].alias(c) for c in columns])
+    def holds(position):
+        return (F.col("_before") < position) & (position <= F.col("_upto"))
+
+    group_stats = ranked.groupBy(*keys).agg(
+        F.min("_min").alias("min_value"), F.max("_max").alias("max_value"),
+        (F.sum("_sum") / F.sum("_rows")).alias("mean_value"), F.sum("_rows").alias("readings"))
+    # One row per group and middle bucket, with the middle positions inside it.
+    targets = ranked.where(holds(lower) | holds(upper)).select(
+        *keys, "_bucket",
+        F.when(holds(lower), lower - F.col("_before")).alias("_lo_at"),
+        F.when(holds(upper), upper - F.col("_before")).alias("_hi_at"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    middle = (
+        _same_keys_join(bucketed, targets, [*keys, "_bucket"])
+        .withColumn("_vupto", F.sum(COUNT).over(inside))
+        .withColumn("_vbefore", F.col("_vupto") - F.col(COUNT))
+        .groupBy(*keys).agg(
+            F.max(F.when((F.col("_vbefore") < F.col("_lo_at")) & (F.col("_lo_at") <= F.col("_vupto")), v)).alias("_lo"),
+            F.max(F.when((F.col("_vbefore") < F.col("_hi_at")) & (F.col("_hi_at") <= F.col("_vupto")), v)).alias("_hi"))
+        .select(*keys, _middle_mean(F.col("_lo"), F.col("_hi")).alias("median_value"))
+    )
+    return _same_keys_join(group_stats, middle, keys).select(*keys, *columns)
+
+
+def _same_keys_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join on null-safe key equality, keeping the left side's key columns.
+
+    Null-safe equality adds no inferred not-null filters to either side, so
+    the branches that start from the same value counts stay identical and
+    Spark computes their shuffle once and reuses it.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[c for c in right.columns if c not in on])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
+    return left.join(r, cond).drop(*[f"_r_{c}" for c in on])
 
 
 def daily_statistics(readings: DataFrame, time_col: str = "timestamp", keys=tuple(SERIES),

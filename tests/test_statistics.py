@@ -148,3 +148,21 @@ def test_top_series_ranks_and_shares(spark):
     assert [(r.sensor_type, r.sensor_number, r.board_uuid, r.readings) for r in got] == [(*k, c) for k, c in order]
     assert [r.rank for r in got] == list(range(1, len(order) + 1))
     assert abs(got[0].share - order[0][1] / len(readings)) < 1e-12
+
+
+def test_order_bucket_never_decreases(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as hs
+
+    from sensorlake.operators.statistics import order_bucket
+
+    values = hs.lists(hs.floats(allow_nan=True, allow_infinity=True), min_size=1, max_size=200)
+
+    @settings(max_examples=15, deadline=None)
+    @given(values)
+    def check(vals):
+        vals = vals + [0.0, -0.0, 1e-320, -1e-320, 1e308, -1e308, 1000.0, 999.9999999999999]
+        df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+        got = [r.b for r in df.orderBy("v").select(order_bucket(F.col("v")).alias("b")).collect()]
+        assert got == sorted(got)
+    check()
