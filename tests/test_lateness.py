@@ -11,7 +11,7 @@ SCHEMA = "seq bigint, sensor_type string, sensor_number int, board_uuid string,
 
 
 def test_grace_steps(spark):
-    """One series, arriving in this order (the same steps as a streaming run)."""
+    """One made-up series, arriving in this order (the same steps as a streaming run)."""
     steps = [
         (1, utc(2024, 1, 1, 10), 10.0), (2, utc(2024, 1, 1, 23, 59, 59), 20.0),
         (3, utc(2024, 1, 2, 0, 59, 59), 5.0), (4, utc(2024, 1, 1, 12), 60.0),

@@ -168,3 +168,16 @@ def test_grace_steps_one_run_each(spark, tmp_path):
     got = {r.date.day: (r.min_value, r.max_value, r.mean_value, r.median_value) for r in job.statistics.read().collect()}
     assert got == {1: (10, 60, 30, 20), 2: (5, 9, 7, 7)}
     assert job.history.read().where("sensor_value = 1000").count() == 1
+
+
+def test_message_stream_statistics_equal_batch_grace_rule(spark, tmp_path):
+    from sensorlake.plans.statistics import late_message_statistics
+    land = tmp_path / "land"
+    land_in_order(SMALL, "device_messages", str(land), ["seq"], 3)
+    job = message_stream_job(spark, str(land), out_dir=str(tmp_path / "out"), outputs=("statistics",),
+                             max_files_per_trigger=1)
+
+    def table(df):
+        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                      for r in df.collect())
+    assert table(job.statistics.read()) == table(late_message_statistics(spark, SMALL))

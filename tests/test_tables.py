@@ -10,6 +10,7 @@ from sensorlake.sinks.tables import HistoryTable, StatisticsTable
 from tests import model
 from tests.conftest import SMALL, rows_of, utc
 
+# Five made-up readings of one sensor: two writes to one second, then later ones.
 SCHEMA = "seq bigint, sensor_type string, sensor_number int, board_uuid string, timestamp timestamp, sensor_value double"
 FIVE = [(1, "humidity", 1, "B1", utc(2024, 1, 1, 10), 10.0), (2, "humidity", 1, "B1", utc(2024, 1, 1, 10), 20.0),
         (3, "humidity", 1, "B2", utc(2024, 1, 1, 10), 30.0), (4, "humidity", 1, "B1", utc(2024, 1, 1, 11), 90.0),
