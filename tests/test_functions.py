@@ -143,3 +143,36 @@ def test_envelope_round_trip(spark):
     dec = decode_envelopes(enc, "raw").collect()
     assert dec[0].reason is None and dec[0].sensor_type == "humidity" and dec[0].epoch_ms == 1704110400000
     assert dec[1].reason == "missing_field"
+
+
+def test_value_normalize_random_texts_match_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as hs
+    alphabet = "0123456789.eExXpPfFdD+- _,\n\tnoONfia٣"
+    texts = hs.lists(hs.text(alphabet=alphabet, max_size=12), min_size=1, max_size=300)
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r.v for r in df.select(value_normalize(F.col("t")).alias("v")).collect()]
+        for text, g in zip(batch, got):
+            want = model.normalize(text)
+            assert (math.isnan(g) and math.isnan(want)) or g == want, (text, g, want)
+    check()
+
+
+def test_topic_parse_random_topics_match_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as hs
+    topics = hs.lists(hs.text(alphabet="//__ab1 0é٣", max_size=16), min_size=1, max_size=300)
+
+    @settings(max_examples=10, deadline=None)
+    @given(topics)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "topic string")
+        got = df.select(parse_topic(F.col("topic")).alias("p")).collect()
+        for topic, row in zip(batch, got):
+            t, _, n, b, reason = model.parse_topic(topic)
+            assert (row.p.sensor_type, row.p.sensor_number, row.p.board_uuid, row.p.reason) == (t, n, b, reason), topic
+    check()
