@@ -1,5 +1,6 @@
 """Structured Streaming jobs over landed messages and the envelope log."""
 
 from sensorlake.streaming.jobs import SensorStream
+from sensorlake.streaming.watermark import run_windowed_statistics, windowed_statistics
 
-__all__ = ["SensorStream"]
+__all__ = ["SensorStream", "run_windowed_statistics", "windowed_statistics"]

@@ -181,3 +181,21 @@ def test_message_stream_statistics_equal_batch_grace_rule(spark, tmp_path):
         return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
                       for r in df.collect())
     assert table(job.statistics.read()) == table(late_message_statistics(spark, SMALL))
+
+
+def test_watermarked_statistics_equal_batch_when_nothing_is_late(spark, tmp_path):
+    from sensorlake.operators.ingest import envelope_readings
+    from sensorlake.plans.statistics import daily_stats
+    from sensorlake.sinks.tables import StatisticsTable
+    from sensorlake.sources import read_envelope_records
+    from sensorlake.streaming.watermark import run_windowed_statistics
+    land = tmp_path / "land"
+    land_in_order(SMALL, "envelope_records", str(land), ["timestamp", "partition", "offset"], 1)
+    table = StatisticsTable(spark, str(tmp_path / "stats"))
+    run_windowed_statistics(envelope_readings(read_envelope_records(spark, str(land), stream=True)),
+                            table, str(tmp_path / "ck"))
+
+    def rows(df):
+        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                      for r in df.collect())
+    assert rows(table.read()) == rows(daily_stats(spark, SMALL))
