@@ -152,8 +152,10 @@ class StatisticsTable(_Table):
     def replace_days(self, computed: DataFrame, first_day, last_day) -> "StatisticsTable":
         """Drop every stored row dated in [first_day, last_day]; add ``computed``.
 
-        Every date folder in the span is rewritten (an emptied day is
-        rewritten empty), so the rerun gives the same table.
+        The recomputed rows replace the span's date folders by a dynamic
+        overwrite, so a rerun gives the same table.  A stored day that
+        receives no recomputed row at all cannot be emptied that way; only
+        then is the whole table rewritten from its materialised new state.
         """
         self.ensure()
         span = F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
