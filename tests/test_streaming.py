@@ -199,3 +199,29 @@ def test_watermarked_statistics_equal_batch_when_nothing_is_late(spark, tmp_path
         return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
                       for r in df.collect())
     assert rows(table.read()) == rows(daily_stats(spark, SMALL))
+
+
+def test_redelivered_copies_in_later_batches_change_nothing(spark, tmp_path):
+    import pyarrow as pa
+    land = tmp_path / "land"
+    files = land_in_order(SMALL, "device_messages", str(land), ["seq"], 1)
+    rows = pq.read_table(files[0]).to_pylist()
+    rejected = next(r for r in rows if model.root_ok(r["topic"]) and model.parse_topic(r["topic"])[4])
+    accepted = next(r for r in rows if model.outcome(r["topic"]) == "accepted")
+    late = str(land / "device_messages.parquet" / "part-9999.parquet")
+    pq.write_table(pa.Table.from_pylist([rejected, accepted], pq.read_table(files[0]).schema), late)
+    t = time.time() + 10
+    os.utime(late, (t, t))
+    job = message_stream_job(spark, str(land), out_dir=str(tmp_path / "out"),
+                             outputs=("history", "statistics", "rejects"), max_files_per_trigger=1)
+    rejects = job.read_rejects().collect()
+    assert sum(1 for r in rejects if r.seq == rejected["seq"]) == 1
+    want = {r["seq"] for r in rows if model.root_ok(r["topic"]) and model.parse_topic(r["topic"])[4]}
+    assert {r.seq for r in rejects} == want and len(rejects) == len(want)
+    readings = list(model.message_readings(rows).values())
+    flags = model.late_flags(readings, lambda r: r["seq"])
+    want_stats = model.daily_stats([r for r in readings if not flags[id(r)]])
+    got = job.statistics.read().collect()
+    assert len(got) == len(want_stats)
+    batch = {(r["sensor_type"], r["sensor_number"], r["board_uuid"], r["timestamp"]) for r in readings}
+    assert job.history.read().count() == len(batch)
