@@ -49,10 +49,12 @@ def spread(df: DataFrame) -> DataFrame:
     would leave per-row decoding to one task.  On a large table the scan has
     more splits than cores and this is a no-op.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect) plans scans itself
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_device_messages(spark: SparkSession, tables_dir: str, stream: bool = False,
