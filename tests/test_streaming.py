@@ -5,7 +5,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from sensorlake.plans.streams import envelope_stream_job, message_stream_job
 from sensorlake.plans.tables import readings_upsert
@@ -103,8 +102,6 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
 
 
 def test_streamed_scans_accumulate_to_the_batch_read(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from sensorlake.plans.streams import copy_stream
     from sensorlake.sources import read_device_messages, read_envelope_records
     land = tmp_path / "land"
