@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import math
 import re
+from fractions import Fraction
 
 UTC = dt.timezone.utc
 ROOTS = ("sensor", "state")
@@ -164,7 +165,12 @@ def stats(values):
     if not any(math.isnan(v) for v in vals) and math.inf in vals and -math.inf in vals:
         mean = math.nan
     lo, hi = vals[(n + 1) // 2 - 1], vals[n // 2]
-    median = lo if (lo == hi or (math.isnan(lo) and math.isnan(hi))) else (lo + hi) / 2
+    if lo == hi or (math.isnan(lo) and math.isnan(hi)):
+        median = lo
+    elif math.isfinite(lo) and math.isfinite(hi):
+        median = float((Fraction(lo) + Fraction(hi)) / 2)  # the exact mean, rounded once
+    else:
+        median = (lo + hi) / 2
     return vals[0], vals[-1], mean, median
 
 

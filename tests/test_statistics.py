@@ -166,3 +166,26 @@ def test_order_bucket_never_decreases(spark):
         got = [r.b for r in df.orderBy("v").select(order_bucket(F.col("v")).alias("b")).collect()]
         assert got == sorted(got)
     check()
+
+
+def test_median_across_many_buckets_matches_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as hs
+    value = hs.one_of(hs.floats(allow_nan=True, allow_infinity=True),
+                      hs.sampled_from([0.0, -0.0, 1.0, -1.0, 21.5, 1e-300, -1e300]))
+    groups = hs.lists(hs.lists(value, min_size=1, max_size=40), min_size=1, max_size=8)
+
+    @settings(max_examples=25, deadline=None)
+    @given(groups)
+    def check(gs):
+        rows = [("t", i, "B", utc(2024, 1, 1, 12), float(v)) for i, vals in enumerate(gs) for v in vals]
+        df = spark.createDataFrame(rows, "sensor_type string, sensor_number int, board_uuid string, "
+                                         "timestamp timestamp, sensor_value double")
+        got = {r.sensor_number: r for r in st.daily_statistics(df, as_float=False).collect()}
+        for i, vals in enumerate(gs):
+            want = model.stats([float(v) for v in vals])
+            g = got[i]
+            for name, w in zip(["min_value", "max_value", "median_value"], [want[0], want[1], want[3]]):
+                v = g[name]
+                assert (math.isnan(v) and math.isnan(w)) or v == w, (vals, name, v, w)
+    check()
