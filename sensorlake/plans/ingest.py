@@ -263,3 +263,53 @@ WITH g AS (
 SELECT partition AS first_partition, "offset" AS first_offset, copies, last_record_ts
 FROM g WHERE k = 1 AND copies >= 2
 """
+
+MESSAGE_SCAN_SQL = """
+SELECT seq, received_at, topic, payload FROM device_messages
+"""
+
+
+def _value_sql(blob: str) -> str:
+    """SQL for the number a payload reads as (the rule of ``value_normalize``).
+
+    Undecodable UTF-8 becomes replacement characters, which can neither
+    form 'on'/'off' nor a number, so such payloads are tested byte-wise for
+    the ASCII letters of 'on' and 'off' only.
+    """
+    text = f"try(decode({blob}))"
+    low = f"lower({text})"
+    trimmed = f"regexp_replace({low}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    dec = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[fd]?"
+    hexf = r"([+-]?)0x([0-9a-f]*)\.?([0-9a-f]*)p([+-]?[0-9]+)[fd]?"
+    hex_ok = r"[+-]?0x([0-9a-f]+\.?[0-9a-f]*|\.[0-9a-f]+)p[+-]?[0-9]+[fd]?"
+    mant = (f"CAST(('0x' || coalesce(nullif(regexp_extract({trimmed}, '{hexf}', 2) || "
+            f"regexp_extract({trimmed}, '{hexf}', 3), ''), '0')) AS HUGEINT)")
+    scale = (f"CAST(regexp_extract({trimmed}, '{hexf}', 4) AS INTEGER) - "
+             f"4 * length(regexp_extract({trimmed}, '{hexf}', 3))")
+    sign = f"CASE WHEN regexp_extract({trimmed}, '{hexf}', 1) = '-' THEN -1.0 ELSE 1.0 END"
+    return f"""(CASE
+  WHEN {text} IS NULL THEN CASE
+    WHEN regexp_matches(hex({blob}), '^(..)*?(6F|4F)(6E|4E)') THEN 1.0
+    WHEN regexp_matches(hex({blob}), '^(..)*?(6F|4F)(66|46)(66|46)') THEN 0.0
+    ELSE 'NaN'::DOUBLE END
+  WHEN contains({low}, 'on') THEN 1.0
+  WHEN contains({low}, 'off') THEN 0.0
+  WHEN regexp_full_match({trimmed}, '{dec}') THEN TRY_CAST(regexp_replace({trimmed}, '[fd]$', '') AS DOUBLE)
+  WHEN regexp_full_match({trimmed}, '{hex_ok}') THEN
+    CASE WHEN {mant} = 0 THEN {sign} * 0.0 ELSE {sign} * CAST({mant} AS DOUBLE) * pow(2.0, {scale}) END
+  ELSE 'NaN'::DOUBLE END)"""
+
+
+VALUE_NORMALIZE_SQL = """
+SELECT payload, """ + _value_sql("payload") + """ AS sensor_value
+FROM (SELECT DISTINCT payload FROM device_messages)
+"""
+
+MESSAGE_INGEST_SQL = """
+WITH m AS (SELECT DISTINCT seq, received_at, payload FROM device_messages)
+SELECT t.seq, t.sensor_type, t.sensor_number, t.board_uuid,
+       to_timestamp(CAST(floor(epoch_us(m.received_at) / 1000000) AS BIGINT)) AS "timestamp",
+       """ + _value_sql("m.payload") + """ AS sensor_value
+FROM (""" + TOPIC_PARSE_SQL + """) t JOIN m ON m.seq = t.seq
+WHERE t.reason IS NULL
+"""

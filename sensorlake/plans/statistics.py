@@ -17,6 +17,7 @@ from sensorlake.operators import statistics as st
 from sensorlake.operators.lateness import late_by_stream_time, mark_late, stream_times
 from sensorlake.schemas import SERIES, STAT_VALUES
 from sensorlake.settings import GRACE
+from sensorlake.plans.ingest import MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
 from sensorlake.sources import (
     read_device_messages,
     read_envelope_records,
@@ -178,3 +179,93 @@ FROM sensor_statistics
 DATE_TO_TIME_SQL = """
 SELECT DISTINCT "date", timezone('UTC', CAST("date" AS TIMESTAMP)) AS "time" FROM sensor_statistics
 """
+
+STATS_NARROW_SQL = """
+SELECT DISTINCT sensor_value AS value, CAST(sensor_value AS FLOAT) AS as_float FROM sensor_readings
+"""
+
+_ACCEPTED_SERIES_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, count(*) AS readings
+FROM (""" + TOPIC_PARSE_SQL + """) WHERE reason IS NULL
+GROUP BY sensor_type, sensor_number, board_uuid
+"""
+
+SERIES_REKEY_SQL = _ACCEPTED_SERIES_SQL
+
+TOP_SERIES_BY_VOLUME_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY readings DESC, sensor_type, sensor_number, board_uuid) AS INTEGER) AS rank,
+         sensor_type, sensor_number, board_uuid, readings,
+         readings / sum(readings) OVER () AS share
+  FROM (""" + _ACCEPTED_SERIES_SQL + """)
+) WHERE rank <= 10
+"""
+
+_STATS_SELECT = """
+  CAST(min(sensor_value) AS FLOAT) AS min_value, CAST(max(sensor_value) AS FLOAT) AS max_value,
+  CAST(avg(sensor_value) AS FLOAT) AS mean_value, CAST(median(sensor_value) AS FLOAT) AS median_value
+"""
+
+MESSAGE_DAILY_STATISTICS_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
+""" + _STATS_SELECT + """
+FROM (""" + MESSAGE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+NAN_READING_SHARE_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
+       count(*) AS readings,
+       count(*) FILTER (WHERE CAST(sensor_value AS VARCHAR) = 'nan') AS nan_readings,
+       count(*) FILTER (WHERE CAST(sensor_value AS VARCHAR) IN ('inf', '-inf')) AS infinite_readings,
+       count(*) FILTER (WHERE CAST(sensor_value AS VARCHAR) = 'nan') / count(*) AS nan_share
+FROM (""" + MESSAGE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+HISTORY_OVERWRITE_REPORT_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, "timestamp", count(*) AS writes, max(seq) AS winning_seq,
+       arg_max(sensor_value, seq) AS winning_value, count(DISTINCT sensor_value) AS distinct_values
+FROM (""" + MESSAGE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+REFERENCE_KEY_HISTORY_SQL = """
+SELECT sensor_type, sensor_number, "timestamp", arg_max(board_uuid, seq) AS board_uuid,
+       arg_max(sensor_value, seq) AS sensor_value, max(seq) AS seq, count(*) AS writes
+FROM (""" + MESSAGE_INGEST_SQL + """) GROUP BY 1, 2, 3
+"""
+
+_LATENESS_SQL = """
+WITH r AS (""" + MESSAGE_INGEST_SQL + """),
+l AS (
+  SELECT *, max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM r
+)
+SELECT *, coalesce(timezone('UTC', CAST(CAST(timezone('UTC', "timestamp") AS DATE) + 1 AS TIMESTAMP))
+                   <= stream_time - INTERVAL 1 HOUR, false) AS late
+FROM l
+"""
+
+LATE_READINGS_REPORT_SQL = """
+SELECT seq, sensor_type, sensor_number, board_uuid, "timestamp", stream_time
+FROM (""" + _LATENESS_SQL + """) WHERE late
+"""
+
+LATE_MESSAGE_STATISTICS_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
+""" + _STATS_SELECT + """
+FROM (""" + _LATENESS_SQL + """) WHERE NOT late GROUP BY 1, 2, 3, 4
+"""
+
+STREAM_CURRENT_VALUE_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, sensor_value AS value, "timestamp" AS value_time,
+       CASE WHEN sensor_value >= 90 THEN 'red' ELSE 'green' END AS status
+FROM (""" + MESSAGE_INGEST_SQL + """)
+WHERE CAST(sensor_value AS VARCHAR) <> 'nan'
+QUALIFY row_number() OVER (PARTITION BY sensor_type, sensor_number, board_uuid
+                           ORDER BY "timestamp" DESC, seq DESC) = 1
+"""
+
+STREAM_TUMBLING_SQL = """
+SELECT seq, timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) AS window_start,
+       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) + INTERVAL 1 DAY AS window_end
+FROM (""" + MESSAGE_INGEST_SQL + """)
+"""

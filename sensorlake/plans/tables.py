@@ -17,6 +17,8 @@ from sensorlake import schemas
 from sensorlake.operators import ingest as ops
 from sensorlake.operators import statistics as st
 from sensorlake.operators.merge import HISTORY_KEY, last_write_wins
+from sensorlake.plans.ingest import MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
+from sensorlake.plans.statistics import MESSAGE_DAILY_STATISTICS_SQL
 from sensorlake.functions.times import utc_date
 from sensorlake.settings import new_run_dir
 from sensorlake.sinks.tables import HistoryTable, StatisticsTable, ensure_tables as ensure, table_columns
@@ -104,3 +106,38 @@ def statistics_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date
     computed = st.daily_statistics(ops.envelope_readings(read_envelope_records(spark, tables_dir)))
     stats.replace_days(computed, first_day, last_day)
     return stats.read()
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+ROUTE_BY_TYPE_SQL = """
+WITH keys AS (
+  SELECT DISTINCT t.sensor_type, t.sensor_number, t.board_uuid,
+         CAST(floor(epoch_us(m.received_at) / 1000000) AS BIGINT) AS sec
+  FROM (""" + TOPIC_PARSE_SQL + """) t JOIN device_messages m ON m.seq = t.seq
+  WHERE t.reason IS NULL
+)
+SELECT sensor_type, DATE '1970-01-01' + CAST(floor(sec / 86400) AS INTEGER) AS "date", count(*) AS readings
+FROM keys GROUP BY 1, 2
+"""
+
+READINGS_UPSERT_SQL = """
+WITH rows AS (
+  SELECT sensor_type, sensor_number, board_uuid, "timestamp", sensor_value, seq FROM sensor_readings
+  UNION ALL
+  SELECT sensor_type, sensor_number, board_uuid, "timestamp", sensor_value, seq FROM (""" + MESSAGE_INGEST_SQL + """)
+)
+SELECT sensor_type, sensor_number, board_uuid, "timestamp", arg_max(sensor_value, seq) AS sensor_value,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS "date", max(seq) AS seq
+FROM rows GROUP BY sensor_type, sensor_number, board_uuid, "timestamp"
+"""
+
+STATS_UPSERT_SQL = """
+WITH c AS (""" + MESSAGE_DAILY_STATISTICS_SQL + """)
+SELECT sensor_type, sensor_number, board_uuid, "date", min_value, max_value, mean_value, median_value FROM c
+UNION ALL
+SELECT s.sensor_type, s.sensor_number, s.board_uuid, s."date", s.min_value, s.max_value, s.mean_value, s.median_value
+FROM sensor_statistics s ANTI JOIN c
+  ON s.sensor_type = c.sensor_type AND s.sensor_number = c.sensor_number
+  AND s.board_uuid = c.board_uuid AND s."date" = c."date"
+"""
