@@ -30,18 +30,14 @@ def value_counts(readings: DataFrame, keys: list[str], value: str = "sensor_valu
                  distinct_by: str | None = None) -> DataFrame:
     """Rows per (keys, value); with ``distinct_by`` each distinct id counts once.
 
-    The distinct variant hash-partitions by (keys, value) once and then drops
-    copies and counts inside each partition, so copies of a message never
-    cross the network twice.
+    Copies are dropped first by a shuffle on the id, which spreads evenly
+    whatever the sensor; the count then combines map-side, so even a hot
+    sensor-day with a single repeated value shrinks before it is shuffled.
     """
-    if distinct_by is None:
-        return readings.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT))
-    return (
-        readings.select(*keys, value, distinct_by)
-        .repartition(*keys, value)
-        .dropDuplicates([*keys, value, distinct_by])
-        .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT))
-    )
+    rows = readings.select(*keys, value, *([distinct_by] if distinct_by else []))
+    if distinct_by is not None:
+        rows = rows.dropDuplicates([distinct_by])
+    return rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT))
 
 
 def _middle_mean(lo, hi):

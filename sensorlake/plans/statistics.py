@@ -37,8 +37,8 @@ def _envelope_readings(spark, tables_dir):
 def message_daily_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and UTC day of landed messages: min, max, mean, exact median.
 
-    Copies of a message count once; they are dropped inside the same shuffle
-    that counts values, so the job shuffles the typed readings once.
+    Copies of a message count once: they are dropped by a shuffle on seq,
+    which spreads evenly, before values are counted with a map-side combine.
     """
     return st.daily_statistics(_message_readings(spark, tables_dir, distinct=False), distinct_by="seq")
 
