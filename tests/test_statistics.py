@@ -189,3 +189,28 @@ def test_median_across_many_buckets_matches_model(spark):
                 v = g[name]
                 assert (math.isnan(v) and math.isnan(w)) or v == w, (vals, name, v, w)
     check()
+
+
+def test_hot_sensor_with_few_values(spark):
+    """A made-up state sensor holding most rows with only two values, plus copies."""
+    rows = []
+    seq = 0
+    for i in range(6000):
+        seq += 1
+        rows.append((seq, "state", 1, "HOT", utc(2024, 1, 1 + i % 2, i % 24, i % 60), float(i % 3 == 0)))
+        if i % 500 == 0:
+            rows.append(rows[-1])  # a redelivered copy
+    for i in range(300):
+        seq += 1
+        rows.append((seq, "temp", 2, "COLD", utc(2024, 1, 1, i % 24), 20.0 + i % 7))
+    df = spark.createDataFrame(rows, "seq bigint, sensor_type string, sensor_number int, board_uuid string, "
+                                     "timestamp timestamp, sensor_value double")
+    got = {(r.sensor_type, r.date.day): r for r in st.daily_statistics(df, distinct_by="seq").collect()}
+    distinct = {r[0]: r for r in rows}.values()
+    want = model.daily_stats([dict(seq=r[0], sensor_type=r[1], sensor_number=r[2], board_uuid=r[3],
+                                   timestamp=r[4], sensor_value=r[5]) for r in distinct])
+    assert len(got) == len(want)
+    for (t, n, b, d), w in want.items():
+        g = got[(t, d.day)]
+        assert (g.min_value, g.max_value, g.median_value) == (f32(w[0]), f32(w[1]), f32(w[3]))
+        assert abs(g.mean_value - w[2]) < 1e-6
