@@ -73,9 +73,16 @@ def test_envelope_daily_stats_match_model(spark, folder):
            for r in plans.daily_median(spark, folder).collect()}
     mn = {(r.sensor_type, r.sensor_number, r.board_uuid, r.date): r.min_value
           for r in plans.daily_min(spark, folder).collect()}
+    mx = {(r.sensor_type, r.sensor_number, r.board_uuid, r.date): r.max_value
+          for r in plans.daily_max(spark, folder).collect()}
+    mean = {(r.sensor_type, r.sensor_number, r.board_uuid, r.date): r.mean_value
+            for r in plans.daily_mean(spark, folder).collect()}
     for k, w in want.items():
         assert (math.isnan(med[k]) and math.isnan(w[3])) or med[k] == w[3]
         assert (math.isnan(mn[k]) and math.isnan(w[0])) or mn[k] == w[0]
+        assert (math.isnan(mx[k]) and math.isnan(w[1])) or mx[k] == w[1]
+        assert (math.isnan(mean[k]) and math.isnan(w[2])) or mean[k] == w[2] or \
+            abs(mean[k] - w[2]) <= 1e-9 * max(1.0, abs(w[2]))
 
 
 def test_record_time_statistics_use_log_time(spark):
