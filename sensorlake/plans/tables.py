@@ -33,11 +33,13 @@ BACKFILL_FIRST_DAY = dt.date(2026, 3, 9)
 BACKFILL_LAST_DAY = dt.date(2026, 3, 22)
 
 
-def _history_copy(spark, tables_dir, run) -> HistoryTable:
+def copy_history(spark, tables_dir, run) -> HistoryTable:
+    """A history table under ``run`` holding a copy of the stored history."""
     return HistoryTable(spark, run + "/sensor_readings").ensure().load(read_sensor_readings(spark, tables_dir))
 
 
-def _statistics_copy(spark, tables_dir, run) -> StatisticsTable:
+def copy_statistics(spark, tables_dir, run) -> StatisticsTable:
+    """A statistics table under ``run`` holding a copy of the stored statistics."""
     return StatisticsTable(spark, run + "/sensor_statistics").ensure().load(read_sensor_statistics(spark, tables_dir))
 
 
@@ -45,8 +47,8 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create both tables when missing (here over copies of the stored ones,
     then once more to show a second run changes nothing); list their columns."""
     run = new_run_dir(spark, "ensure_tables")
-    _history_copy(spark, tables_dir, run)
-    _statistics_copy(spark, tables_dir, run)
+    copy_history(spark, tables_dir, run)
+    copy_statistics(spark, tables_dir, run)
     h, s = run + "/sensor_readings", run + "/sensor_statistics"
     ensure(spark, h, s)
     rows = [("sensor_readings", *c) for c in table_columns(spark, h, schemas.HISTORY_LAYOUT)]
@@ -67,7 +69,7 @@ def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history after upserting landed messages (greatest seq wins)."""
     run = new_run_dir(spark, "readings_upsert")
-    history = _history_copy(spark, tables_dir, run)
+    history = copy_history(spark, tables_dir, run)
     history.upsert_by_seq(ops.message_readings(read_device_messages(spark, tables_dir), distinct=False))
     return history.read()
 
@@ -75,7 +77,7 @@ def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored history after upserting the envelope log (incoming wins, then log order)."""
     run = new_run_dir(spark, "history_merge")
-    history = _history_copy(spark, tables_dir, run)
+    history = copy_history(spark, tables_dir, run)
     history.upsert_from_log(ops.envelope_readings(read_envelope_records(spark, tables_dir)))
     return history.read()
 
@@ -83,7 +85,7 @@ def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored statistics after replacing rows with those computed from landed messages."""
     run = new_run_dir(spark, "stats_upsert")
-    stats = _statistics_copy(spark, tables_dir, run)
+    stats = copy_statistics(spark, tables_dir, run)
     computed = st.daily_statistics(
         ops.message_readings(read_device_messages(spark, tables_dir), distinct=False), distinct_by="seq")
     stats.replace_rows(computed)
@@ -93,7 +95,7 @@ def stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statistics_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored statistics after replacing rows with those computed from the envelope log."""
     run = new_run_dir(spark, "statistics_merge")
-    stats = _statistics_copy(spark, tables_dir, run)
+    stats = copy_statistics(spark, tables_dir, run)
     stats.replace_rows(st.daily_statistics(ops.envelope_readings(read_envelope_records(spark, tables_dir))))
     return stats.read()
 
@@ -102,7 +104,7 @@ def statistics_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date
                         last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
     """Recompute [first_day, last_day] from the whole log, no lateness rule, and replace those days."""
     run = new_run_dir(spark, "statistics_backfill")
-    stats = _statistics_copy(spark, tables_dir, run)
+    stats = copy_statistics(spark, tables_dir, run)
     computed = st.daily_statistics(ops.envelope_readings(read_envelope_records(spark, tables_dir)))
     stats.replace_days(computed, first_day, last_day)
     return stats.read()
