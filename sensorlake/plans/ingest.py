@@ -269,14 +269,8 @@ SELECT seq, received_at, topic, payload FROM device_messages
 """
 
 
-def _value_sql(blob: str) -> str:
-    """SQL for the number a payload reads as (the rule of ``value_normalize``).
-
-    Undecodable UTF-8 becomes replacement characters, which can neither
-    form 'on'/'off' nor a number, so such payloads are tested byte-wise for
-    the ASCII letters of 'on' and 'off' only.
-    """
-    text = f"try(decode({blob}))"
+def _value_sql(text: str) -> str:
+    """SQL for the number a reading text reads as (the rule of ``value_normalize``)."""
     low = f"lower({text})"
     trimmed = f"regexp_replace({low}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
     dec = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[fd]?"
@@ -288,10 +282,7 @@ def _value_sql(blob: str) -> str:
              f"4 * length(regexp_extract({trimmed}, '{hexf}', 3))")
     sign = f"CASE WHEN regexp_extract({trimmed}, '{hexf}', 1) = '-' THEN -1.0 ELSE 1.0 END"
     return f"""(CASE
-  WHEN {text} IS NULL THEN CASE
-    WHEN regexp_matches(hex({blob}), '^(..)*?(6F|4F)(6E|4E)') THEN 1.0
-    WHEN regexp_matches(hex({blob}), '^(..)*?(6F|4F)(66|46)(66|46)') THEN 0.0
-    ELSE 'NaN'::DOUBLE END
+  WHEN {text} IS NULL THEN NULL
   WHEN contains({low}, 'on') THEN 1.0
   WHEN contains({low}, 'off') THEN 0.0
   WHEN regexp_full_match({trimmed}, '{dec}') THEN TRY_CAST(regexp_replace({trimmed}, '[fd]$', '') AS DOUBLE)
@@ -300,8 +291,38 @@ def _value_sql(blob: str) -> str:
   ELSE 'NaN'::DOUBLE END)"""
 
 
+# UTF-8 decoding with replacement, in SQL: the hex form of the bytes is cut into
+# tokens (a valid sequence, else the longest prefix of one, else one byte) and
+# every token that is not a valid sequence becomes U+FFFD (hex EFBFBD).
+_UTF8_VALID = ("[0-7][0-9A-F]|(C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+               "|(E[1-9A-C]|E[EF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+               "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+               "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]")
+_UTF8_PREFIX = ("E0[AB][0-9A-F]|(E[1-9A-C]|E[EF])[89AB][0-9A-F]|ED[89][0-9A-F]"
+                "|F0[9AB][0-9A-F]([89AB][0-9A-F])?|F[1-3][89AB][0-9A-F]([89AB][0-9A-F])?"
+                "|F48[0-9A-F]([89AB][0-9A-F])?")
+
+
+def _utf8_sql(blob: str) -> str:
+    """SQL for bytes decoded as UTF-8, each maximal invalid subsequence as U+FFFD."""
+    token = f"{_UTF8_VALID}|{_UTF8_PREFIX}|[0-9A-F][0-9A-F]"
+    repaired = (f"decode(unhex(array_to_string(list_transform(regexp_extract_all(hex({blob}), '{token}'), "
+                f"lambda t: CASE WHEN regexp_full_match(t, '{_UTF8_VALID}') THEN t ELSE 'EFBFBD' END), '')))")
+    return f"(CASE WHEN {blob} IS NULL THEN NULL WHEN try(decode({blob})) IS NOT NULL THEN decode({blob}) ELSE {repaired} END)"
+
+
+PAYLOAD_TEXT_SQL = """
+SELECT DISTINCT seq, """ + _utf8_sql("payload") + """ AS payload_text FROM device_messages
+"""
+
+ENVELOPE_SCAN_SQL = """
+SELECT partition, "offset", "timestamp" AS record_ts, """ + _utf8_sql("value") + """ AS value_text
+FROM envelope_records
+"""
+
+
 VALUE_NORMALIZE_SQL = """
-SELECT payload, """ + _value_sql("payload") + """ AS sensor_value
+SELECT payload, """ + _value_sql(_utf8_sql("payload")) + """ AS sensor_value
 FROM (SELECT DISTINCT payload FROM device_messages)
 """
 
@@ -309,7 +330,107 @@ MESSAGE_INGEST_SQL = """
 WITH m AS (SELECT DISTINCT seq, received_at, payload FROM device_messages)
 SELECT t.seq, t.sensor_type, t.sensor_number, t.board_uuid,
        to_timestamp(CAST(floor(epoch_us(m.received_at) / 1000000) AS BIGINT)) AS "timestamp",
-       """ + _value_sql("m.payload") + """ AS sensor_value
+       """ + _value_sql(_utf8_sql("m.payload")) + """ AS sensor_value
 FROM (""" + TOPIC_PARSE_SQL + """) t JOIN m ON m.seq = t.seq
 WHERE t.reason IS NULL
 """
+
+
+
+
+# Envelope decoding in SQL.  A record is one JSON object when it parses, is an
+# object, repeats no top-level key, and holds no bare word but true, false and
+# null outside its strings (the SQL reader would accept NaN and Infinity).
+_RAW = "raw"
+_STRINGS_OUT = r"""regexp_replace(regexp_replace(raw, '"(?:[^"\\]|\\.)*"', '', 'g'), 'true|false|null', '', 'g')"""
+
+ENVELOPE_DECODE_SQL = """
+WITH e AS (
+  SELECT partition, "offset", "timestamp" AS record_ts, """ + _utf8_sql("value") + """ AS raw FROM envelope_records
+), j AS (
+  SELECT *, coalesce(try(json_valid(raw)) AND try(json_type(raw)) = 'OBJECT'
+           AND len(try(json_keys(raw))) = len(list_distinct(try(json_keys(raw))))
+           AND NOT regexp_matches(""" + _STRINGS_OUT + """, '[A-DF-Za-df-z]'), false) AS one_object
+  FROM e
+), f AS (
+  SELECT *,
+    CASE WHEN one_object THEN try(json_type(raw, '$.sensorType')) END AS t_type,
+    CASE WHEN one_object THEN try(json_type(raw, '$.boardUuid')) END AS b_type,
+    CASE WHEN one_object THEN try(json_type(raw, '$.sensorNumber')) END AS n_type,
+    CASE WHEN one_object THEN try(json_type(raw, '$.timestamp')) END AS ts_type,
+    CASE WHEN one_object THEN try(json_type(raw, '$.value')) END AS v_type
+  FROM j
+), g AS (
+  SELECT partition, "offset", record_ts, raw, one_object,
+    CASE WHEN t_type = 'VARCHAR' THEN nullif(json_extract_string(raw, '$.sensorType'), '') END AS sensor_type,
+    CASE WHEN b_type = 'VARCHAR' THEN nullif(json_extract_string(raw, '$.boardUuid'), '') END AS board_uuid,
+    CASE WHEN n_type IN ('BIGINT', 'UBIGINT')
+              AND CAST(json_extract(raw, '$.sensorNumber') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(json_extract(raw, '$.sensorNumber') AS INTEGER)
+         WHEN n_type = 'VARCHAR' AND regexp_full_match(json_extract_string(raw, '$.sensorNumber'), '[0-9]+')
+              AND TRY_CAST(json_extract_string(raw, '$.sensorNumber') AS HUGEINT) <= 2147483647
+              THEN CAST(json_extract_string(raw, '$.sensorNumber') AS INTEGER) END AS sensor_number,
+    CASE WHEN ts_type IN ('BIGINT', 'UBIGINT') AND abs(CAST(json_extract(raw, '$.timestamp') AS HUGEINT)) <= 9223372036854775
+              THEN CAST(json_extract(raw, '$.timestamp') AS BIGINT) END AS epoch_ms,
+    CASE WHEN v_type = 'VARCHAR' THEN """ + _value_sql("json_extract_string(raw, '$.value')") + """
+         WHEN v_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(CAST(json_extract(raw, '$.value') AS VARCHAR) AS DOUBLE)
+         END AS sensor_value
+  FROM f
+)
+SELECT partition, "offset", record_ts, raw, sensor_type, sensor_number, board_uuid, epoch_ms,
+       timezone('UTC', epoch_ms(epoch_ms)) AS "timestamp", sensor_value,
+       CASE WHEN raw IS NULL OR NOT one_object THEN 'bad_json'
+            WHEN sensor_type IS NULL OR board_uuid IS NULL OR sensor_number IS NULL OR epoch_ms IS NULL
+                 OR sensor_value IS NULL THEN 'missing_field' END AS reason
+FROM g
+"""
+
+ENVELOPE_DECODE_COLUMNS_SQL = """
+SELECT partition, "offset", record_ts, sensor_type, sensor_number, board_uuid, epoch_ms, "timestamp",
+       sensor_value, reason
+FROM (""" + ENVELOPE_DECODE_SQL + """)
+"""
+
+ENVELOPE_INGEST_SQL = """
+SELECT partition, "offset", sensor_type, sensor_number, board_uuid, "timestamp", sensor_value, record_ts
+FROM (""" + ENVELOPE_DECODE_SQL + """) WHERE reason IS NULL
+"""
+
+READING_TIME_SQL = """
+SELECT partition, "offset", epoch_ms, "timestamp"
+FROM (""" + ENVELOPE_DECODE_SQL + """)
+WHERE (reason IS NULL OR reason = 'missing_field') AND epoch_ms IS NOT NULL
+"""
+
+STREAM_REJECTS_SQL = """
+SELECT partition, "offset", record_ts, raw, reason
+FROM (""" + ENVELOPE_DECODE_SQL + """) WHERE reason IS NOT NULL
+"""
+
+REJECT_MALFORMED_SQL = """
+SELECT 'message' AS source, t.seq, CAST(NULL AS INTEGER) AS partition, CAST(NULL AS BIGINT) AS "offset",
+       m.topic AS raw, t.reason
+FROM (""" + TOPIC_PARSE_SQL + """) t JOIN (SELECT DISTINCT seq, topic FROM device_messages) m ON m.seq = t.seq
+WHERE t.reason IS NOT NULL
+UNION ALL
+SELECT 'envelope', CAST(NULL AS BIGINT), partition, "offset", raw, reason
+FROM (""" + ENVELOPE_DECODE_SQL + """) WHERE reason IS NOT NULL
+"""
+
+ENVELOPE_REJECTS_BY_DAY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', record_ts) AS DATE) AS day, reason FROM (""" + ENVELOPE_DECODE_SQL + """)),
+n AS (SELECT day, count(*) AS records FROM d GROUP BY day)
+SELECT d.day, d.reason, count(*) AS rejected, any_value(n.records) AS records,
+       count(*) / any_value(n.records) AS share
+FROM d JOIN n ON n.day = d.day WHERE d.reason IS NOT NULL GROUP BY d.day, d.reason
+"""
+
+ENVELOPE_BACKLOG_LAG_SQL = """
+WITH r AS (
+  SELECT *, epoch_us(record_ts) - epoch_us("timestamp") AS lag FROM (""" + ENVELOPE_INGEST_SQL + """)
+)
+SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
+       count(*) FILTER (WHERE lag > 3600000000) AS delayed, count(*) AS readings,
+       CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM r GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE lag > 3600000000) > 0
+"""

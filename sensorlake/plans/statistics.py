@@ -17,7 +17,7 @@ from sensorlake.operators import statistics as st
 from sensorlake.operators.lateness import late_by_stream_time, mark_late, stream_times
 from sensorlake.schemas import SERIES, STAT_VALUES
 from sensorlake.settings import GRACE
-from sensorlake.plans.ingest import MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
+from sensorlake.plans.ingest import ENVELOPE_INGEST_SQL, MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
 from sensorlake.sources import (
     read_device_messages,
     read_envelope_records,
@@ -269,3 +269,63 @@ SELECT seq, timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) AS
        timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) + INTERVAL 1 DAY AS window_end
 FROM (""" + MESSAGE_INGEST_SQL + """)
 """
+
+_KEY_DAY = 'sensor_type, sensor_number, board_uuid, CAST(timezone(\'UTC\', "timestamp") AS DATE) AS "date"'
+
+DAILY_STATS_SQL = """
+SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """
+FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_MIN_SQL = """
+SELECT """ + _KEY_DAY + """, min(sensor_value) AS min_value FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_MAX_SQL = """
+SELECT """ + _KEY_DAY + """, max(sensor_value) AS max_value FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_MEAN_SQL = """
+SELECT """ + _KEY_DAY + """, avg(sensor_value) AS mean_value FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_MEDIAN_SQL = """
+SELECT """ + _KEY_DAY + """, median(sensor_value) AS median_value FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+RECORD_TIME_STATISTICS_SQL = """
+SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', record_ts) AS DATE) AS "date",
+""" + _STATS_SELECT + """
+FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
+"""
+
+PROCESSING_DATE_STATISTICS_SQL = """
+SELECT * FROM (
+  SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """,
+         CAST(timezone('UTC', record_ts) AS DATE) AS processing_date
+  FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4, 9
+) QUALIFY row_number() OVER (PARTITION BY sensor_type, sensor_number, board_uuid, "date"
+                             ORDER BY processing_date DESC) = 1
+"""
+
+WINDOW_DATE_SQL = """
+SELECT partition, "offset",
+       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) AS window_start,
+       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) + INTERVAL 1 DAY AS window_end,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS "date"
+FROM (""" + ENVELOPE_INGEST_SQL + """)
+"""
+
+STREAM_HISTORY_AND_STATS_SQL = """
+WITH r AS (""" + ENVELOPE_INGEST_SQL + """),
+l AS (
+  SELECT *, max("timestamp") OVER (ORDER BY record_ts, partition, "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM r
+)
+SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """
+FROM l
+WHERE NOT coalesce(timezone('UTC', CAST(CAST(timezone('UTC', "timestamp") AS DATE) + 1 AS TIMESTAMP))
+                   <= stream_time - INTERVAL 1 HOUR, false)
+GROUP BY 1, 2, 3, 4
+"""

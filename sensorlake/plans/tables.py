@@ -17,8 +17,8 @@ from sensorlake import schemas
 from sensorlake.operators import ingest as ops
 from sensorlake.operators import statistics as st
 from sensorlake.operators.merge import HISTORY_KEY, last_write_wins
-from sensorlake.plans.ingest import MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
-from sensorlake.plans.statistics import MESSAGE_DAILY_STATISTICS_SQL
+from sensorlake.plans.ingest import ENVELOPE_INGEST_SQL, MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
+from sensorlake.plans.statistics import DAILY_STATS_SQL, MESSAGE_DAILY_STATISTICS_SQL
 from sensorlake.functions.times import utc_date
 from sensorlake.settings import new_run_dir
 from sensorlake.sinks.tables import HistoryTable, StatisticsTable, ensure_tables as ensure, table_columns
@@ -143,3 +143,38 @@ FROM sensor_statistics s ANTI JOIN c
   ON s.sensor_type = c.sensor_type AND s.sensor_number = c.sensor_number
   AND s.board_uuid = c.board_uuid AND s."date" = c."date"
 """
+
+HISTORY_MERGE_SQL = """
+WITH rows AS (
+  SELECT sensor_type, sensor_number, board_uuid, "timestamp", sensor_value, seq, 0 AS src,
+         CAST(NULL AS TIMESTAMPTZ) AS record_ts, CAST(NULL AS INTEGER) AS partition, CAST(NULL AS BIGINT) AS "offset"
+  FROM sensor_readings
+  UNION ALL
+  SELECT sensor_type, sensor_number, board_uuid, "timestamp", sensor_value, "offset", 1, record_ts, partition, "offset"
+  FROM (""" + ENVELOPE_INGEST_SQL + """)
+)
+SELECT sensor_type, sensor_number, board_uuid, "timestamp", sensor_value,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS "date", seq
+FROM rows
+QUALIFY row_number() OVER (PARTITION BY sensor_type, sensor_number, board_uuid, "timestamp"
+                           ORDER BY src DESC, record_ts DESC, partition DESC, "offset" DESC) = 1
+"""
+
+_REPLACE = """
+SELECT sensor_type, sensor_number, board_uuid, "date", min_value, max_value, mean_value, median_value FROM c
+UNION ALL
+SELECT s.sensor_type, s.sensor_number, s.board_uuid, s."date", s.min_value, s.max_value, s.mean_value, s.median_value
+FROM sensor_statistics s ANTI JOIN c
+  ON s.sensor_type = c.sensor_type AND s.sensor_number = c.sensor_number
+  AND s.board_uuid = c.board_uuid AND s."date" = c."date"
+"""
+
+STATISTICS_MERGE_SQL = "WITH c AS (" + DAILY_STATS_SQL + ")" + _REPLACE
+
+STATISTICS_BACKFILL_SQL = """
+WITH c AS (SELECT * FROM (""" + DAILY_STATS_SQL + """) WHERE "date" BETWEEN DATE '2026-03-09' AND DATE '2026-03-22')
+SELECT sensor_type, sensor_number, board_uuid, "date", min_value, max_value, mean_value, median_value FROM c
+UNION ALL
+SELECT sensor_type, sensor_number, board_uuid, "date", min_value, max_value, mean_value, median_value
+FROM sensor_statistics WHERE "date" NOT BETWEEN DATE '2026-03-09' AND DATE '2026-03-22'
+"""
