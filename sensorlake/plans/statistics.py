@@ -266,7 +266,7 @@ QUALIFY row_number() OVER (PARTITION BY sensor_type, sensor_number, board_uuid
 
 STREAM_TUMBLING_SQL = """
 SELECT seq, timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) AS window_start,
-       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) + INTERVAL 1 DAY AS window_end
+       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp")) + INTERVAL 1 DAY) AS window_end
 FROM (""" + MESSAGE_INGEST_SQL + """)
 """
 
@@ -311,7 +311,7 @@ SELECT * FROM (
 WINDOW_DATE_SQL = """
 SELECT partition, "offset",
        timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) AS window_start,
-       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp"))) + INTERVAL 1 DAY AS window_end,
+       timezone('UTC', date_trunc('day', timezone('UTC', "timestamp")) + INTERVAL 1 DAY) AS window_end,
        CAST(timezone('UTC', "timestamp") AS DATE) AS "date"
 FROM (""" + ENVELOPE_INGEST_SQL + """)
 """
