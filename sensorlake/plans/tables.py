@@ -35,12 +35,12 @@ BACKFILL_LAST_DAY = dt.date(2026, 3, 22)
 
 def copy_history(spark, tables_dir, run) -> HistoryTable:
     """A history table under ``run`` holding a copy of the stored history."""
-    return HistoryTable(spark, run + "/sensor_readings").ensure().load(read_sensor_readings(spark, tables_dir))
+    return HistoryTable(spark, run + "/sensor_readings").load(read_sensor_readings(spark, tables_dir))
 
 
 def copy_statistics(spark, tables_dir, run) -> StatisticsTable:
     """A statistics table under ``run`` holding a copy of the stored statistics."""
-    return StatisticsTable(spark, run + "/sensor_statistics").ensure().load(read_sensor_statistics(spark, tables_dir))
+    return StatisticsTable(spark, run + "/sensor_statistics").load(read_sensor_statistics(spark, tables_dir))
 
 
 def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
