@@ -99,6 +99,7 @@ class _Table:
         return self
 
     def read(self) -> DataFrame:
+        """The table's rows in table column order."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def load(self, rows: DataFrame) -> "_Table":
