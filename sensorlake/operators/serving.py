@@ -2,8 +2,10 @@
 
 Lookups are filters that reach the Parquet scan (the history is laid out by
 sensor type and date, so a type or a time range prunes whole folders).
-Per-request answers join requests to readings on the sensor key *and the UTC
-day*, so a sensor that everyone looks at is still spread over its days.
+Per-request answers join requests to readings on the sensor key *and a time
+bucket* (an hour for short ranges and as-of lookups, a day for long ranges),
+so a sensor that everyone looks at is still spread over its hours; an hour
+with very many requests is further split into salted parts.
 """
 
 from __future__ import annotations
