@@ -83,8 +83,10 @@ def statistics_from_counts(counts: DataFrame, keys: list[str], value: str = "sen
     Two levels of ranking.  Value counts are summed per order-preserving
     bucket (``order_bucket``); a running count over each group's buckets,
     whose number is bounded by the value range and not by the data size,
-    locates the bucket of each middle position.  Only those one or two
-    buckets are then ranked value by value.
+    locates the bucket of each middle position, and the group's minimum,
+    maximum, sum and count ride along on the same window.  Only the one or
+    two middle buckets are then ranked value by value, and at most two rows
+    per group reach the final aggregation.
     """
     v = F.col(value)
     bucketed = counts.withColumn("_bucket", order_bucket(v))
@@ -93,7 +95,11 @@ def statistics_from_counts(counts: DataFrame, keys: list[str], value: str = "sen
         F.sum(v * F.col(COUNT)).alias("_sum"))
     by_group = Window.partitionBy(*keys)
     upto = F.sum("_rows").over(by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = (per_bucket.withColumn("_upto", upto).withColumn("_n", F.sum("_rows").over(by_group))
+    ranked = (per_bucket.withColumn("_upto", upto)
+              .withColumn("_n", F.sum("_rows").over(by_group))
+              .withColumn("_gmin", F.min("_min").over(by_group))
+              .withColumn("_gmax", F.max("_max").over(by_group))
+              .withColumn("_gsum", F.sum("_sum").over(by_group))
               .withColumn("_before", F.col("_upto") - F.col("_rows")))
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.floor(F.col("_n") / 2) + 1
@@ -101,25 +107,26 @@ def statistics_from_counts(counts: DataFrame, keys: list[str], value: str = "sen
     def holds(position):
         return (F.col("_before") < position) & (position <= F.col("_upto"))
 
-    group_stats = ranked.groupBy(*keys).agg(
-        F.min("_min").alias("min_value"), F.max("_max").alias("max_value"),
-        (F.sum("_sum") / F.sum("_rows")).alias("mean_value"), F.sum("_rows").alias("readings"))
     # One row per group and middle bucket, with the middle positions inside it.
     targets = ranked.where(holds(lower) | holds(upper)).select(
-        *keys, "_bucket",
+        *keys, "_bucket", "_n", "_gmin", "_gmax", "_gsum",
         F.when(holds(lower), lower - F.col("_before")).alias("_lo_at"),
         F.when(holds(upper), upper - F.col("_before")).alias("_hi_at"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    at_lo = (F.col("_vbefore") < F.col("_lo_at")) & (F.col("_lo_at") <= F.col("_vupto"))
+    at_hi = (F.col("_vbefore") < F.col("_hi_at")) & (F.col("_hi_at") <= F.col("_vupto"))
     middle = (
         _same_keys_join(bucketed, targets, [*keys, "_bucket"])
         .withColumn("_vupto", F.sum(COUNT).over(inside))
         .withColumn("_vbefore", F.col("_vupto") - F.col(COUNT))
+        .where(at_lo | at_hi)
         .groupBy(*keys).agg(
-            F.max(F.when((F.col("_vbefore") < F.col("_lo_at")) & (F.col("_lo_at") <= F.col("_vupto")), v)).alias("_lo"),
-            F.max(F.when((F.col("_vbefore") < F.col("_hi_at")) & (F.col("_hi_at") <= F.col("_vupto")), v)).alias("_hi"))
-        .select(*keys, _middle_mean(F.col("_lo"), F.col("_hi")).alias("median_value"))
+            F.max(F.when(at_lo, v)).alias("_lo"), F.max(F.when(at_hi, v)).alias("_hi"),
+            F.max("_gmin").alias("min_value"), F.max("_gmax").alias("max_value"),
+            (F.max("_gsum") / F.max("_n")).alias("mean_value"), F.max("_n").alias("readings"))
     )
-    return _same_keys_join(group_stats, middle, keys).select(*keys, *columns)
+    out = middle.withColumn("median_value", _middle_mean(F.col("_lo"), F.col("_hi")))
+    return out.select(*keys, *columns)
 
 
 def _same_keys_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
