@@ -51,10 +51,14 @@ def table_columns(spark: SparkSession, path: str, layout: list[str]) -> list[tup
     return [(f.name, f.dataType.simpleString(), f.name in layout) for f in fields]
 
 
-def _touched(stored: DataFrame, incoming: DataFrame, layout: list[str]) -> DataFrame:
-    """Stored rows in the folders that ``incoming`` writes to."""
+def _touched(stored: DataFrame, incoming: DataFrame, layout: list[str], known=None) -> DataFrame:
+    """Stored rows in the folders that ``incoming`` writes to.
+
+    ``known`` lists those folders' layout values when the caller already has
+    them, which saves a pass over ``incoming``.
+    """
     parts = incoming.select(*layout).distinct()
-    values = parts.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    values = known if known is not None else parts.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(values) <= MAX_LISTED_PARTITIONS:
         # Per-column IN lists prune the scan to a rectangle of folders; the
         # semi join below trims it to the exact set.
@@ -107,7 +111,7 @@ class _Table:
         _overwrite_partitions(rows.select(*self.columns), self.path, self.layout)
         return self
 
-    def _merge(self, incoming: DataFrame, merge) -> "_Table":
+    def _merge(self, incoming: DataFrame, merge, known=None) -> "_Table":
         """Merge ``incoming`` into the folders it touches.
 
         The incoming rows are used twice (to list folders, then to merge),
@@ -117,7 +121,7 @@ class _Table:
         self.ensure()
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = _touched(self.read(), incoming, self.layout)
+            touched = _touched(self.read(), incoming, self.layout, known)
             merged = merge(touched, incoming).checkpoint(eager=True)
             _overwrite_partitions(merged, self.path, self.layout)
         finally:
@@ -146,9 +150,13 @@ class StatisticsTable(_Table):
     layout = schemas.STATISTICS_LAYOUT
     columns = STATISTICS_COLUMNS
 
-    def replace_rows(self, computed: DataFrame) -> "StatisticsTable":
-        """Each computed row replaces its key's stored row; other rows stay."""
-        return self._merge(computed, replace_statistics)
+    def replace_rows(self, computed: DataFrame, days=None) -> "StatisticsTable":
+        """Each computed row replaces its key's stored row; other rows stay.
+
+        ``days`` may list the dates ``computed`` covers, when known.
+        """
+        known = None if days is None else [{"date": d} for d in days]
+        return self._merge(computed, replace_statistics, known)
 
     def replace_days(self, computed: DataFrame, first_day, last_day) -> "StatisticsTable":
         """Drop every stored row dated in [first_day, last_day]; add ``computed``.
