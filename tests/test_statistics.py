@@ -221,3 +221,22 @@ def test_hot_sensor_with_few_values(spark):
         g = got[(t, d.day)]
         assert (g.min_value, g.max_value, g.median_value) == (f32(w[0]), f32(w[1]), f32(w[3]))
         assert abs(g.mean_value - w[2]) < 1e-6
+
+
+def test_approximate_median_nan_and_infinity_regions(spark):
+    from sensorlake.operators.approx import approx_daily_median
+    inf, nan = math.inf, math.nan
+    groups = {
+        1: [float(i) for i in range(1, 101)] + [nan] * 60,   # middle rank 80 is a number
+        2: [float(i) for i in range(1, 11)] + [nan] * 20,    # middle rank 15 is NaN
+        3: [1.0, 2.0, 3.0, 4.0, 5.0] + [inf] * 10 + [nan] * 3,  # middle rank 9 is +Infinity
+        4: [nan],
+    }
+    rows = [("t", k, "B", utc(2024, 1, 1, 12), v) for k, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "sensor_type string, sensor_number int, board_uuid string, "
+                                     "timestamp timestamp, sensor_value double")
+    got = {r.sensor_number: r for r in approx_daily_median(df).collect()}
+    assert got[1].readings == 160 and abs(got[1].approx_median - 80) <= 0.01 * 160 + 1
+    assert math.isnan(got[2].approx_median)
+    assert got[3].approx_median == inf
+    assert math.isnan(got[4].approx_median)
