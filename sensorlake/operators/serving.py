@@ -105,15 +105,33 @@ def _hour(ts):
     return ((micros - F.pmod(micros, F.lit(hour))) / F.lit(hour)).cast("long")
 
 
+def _salted_join(requests: DataFrame, rows: DataFrame, on: list[str], per_part: int) -> DataFrame:
+    """Join requests to rows on ``on``, splitting a key with many requests.
+
+    A key with more than ``per_part`` requests is split into salted parts,
+    each with a share of the requests and a copy of the key's rows, so one
+    task joins at most ``per_part`` requests with one bucket of rows.
+    Rows of keys nobody asked about are dropped before the join.
+    """
+    load = requests.groupBy(*on).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(per_part)).cast("int").alias("_salts"))
+    req = requests.join(load, on).withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_salts")).cast("int")).drop("_salts")
+    copies = rows.join(load, on).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return req.join(copies, [*on, "_salt"]).drop("_salt")
+
+
 def history_panel(requests: DataFrame, readings: DataFrame,
-                  short_range: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+                  short_range: dt.timedelta = dt.timedelta(hours=24),
+                  requests_per_task: int = 50_000) -> DataFrame:
     """Each request's stored readings in its range, newest first, positioned.
 
     Requests are joined to readings on the sensor key and a time bucket the
     range covers: hours for ranges up to ``short_range`` (the default six
     hours touches at most seven), days for longer ones, so the candidate
-    pairs stay close to the rows returned and a watched sensor is spread
-    over its hours.
+    pairs stay close to the rows returned.  A bucket many loads ask for is
+    split into salted parts (``_salted_join``).
     """
     ranged = request_ranges(requests).select("request_id", *SERIES, "range_lo", "range_hi")
     is_short = (F.unix_micros("range_hi") - F.unix_micros("range_lo")) <= F.lit(
@@ -124,9 +142,11 @@ def history_panel(requests: DataFrame, readings: DataFrame,
     rows = readings.select(*SERIES, "date", "timestamp", "sensor_value")
     in_range = F.col("timestamp").between(F.col("range_lo"), F.col("range_hi"))
     cols = ["request_id", "timestamp", "sensor_number", "sensor_value"]
-    short = (by_hour.join(rows.withColumn("_hour", _hour(F.col("timestamp"))), [*SERIES, "_hour"])
+    short = (_salted_join(by_hour, rows.withColumn("_hour", _hour(F.col("timestamp"))).drop("date"),
+                          [*SERIES, "_hour"], requests_per_task)
              .where(in_range).select(*cols))
-    long = by_day.join(rows, [*SERIES, "date"]).where(in_range).select(*cols)
+    long = (_salted_join(by_day, rows, [*SERIES, "date"], requests_per_task)
+            .where(in_range).select(*cols))
     return positions_newest_first(short.unionByName(long), ["request_id"]).select(
         "request_id", "position", "timestamp", "sensor_number", "sensor_value")
 

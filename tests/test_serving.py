@@ -146,3 +146,16 @@ def test_salted_as_of_split_matches_unsplit(spark):
     one = sorted(tuple(r) for r in as_of_current_value(req, rd).collect())
     many = sorted(tuple(r) for r in as_of_current_value(req, rd, requests_per_task=1).collect())
     assert one == many
+
+
+def test_salted_history_panel_matches_unsplit(spark):
+    """Splitting busy buckets into many salted parts gives the same rows."""
+    from sensorlake.operators.serving import history_panel
+    from sensorlake.sources import read_panel_requests, read_sensor_readings
+    req, rd = read_panel_requests(spark, ODD), read_sensor_readings(spark, ODD)
+    def rows(df):
+        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                      for r in df.collect())
+    one = rows(history_panel(req, rd))
+    many = rows(history_panel(req, rd, requests_per_task=1))
+    assert one == many and len(one) > 0
