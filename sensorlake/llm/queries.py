@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.llm.repeats import distinct_texts, without_repeats
 from sensorlake.llm.similarity import near_duplicates
 
 
@@ -14,3 +16,10 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents joined into components by texts that share nine tenths of their three-word shingles."""
     return near_duplicates(documents(spark, tables_dir), words=3, percent=90)
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without the 200-byte strings that occur more than once."""
+    rows = documents(spark, tables_dir)
+    kept = without_repeats(distinct_texts(rows), length=200).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return rows.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).join(kept, "key").drop("key")
