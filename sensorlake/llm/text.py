@@ -13,6 +13,9 @@ import xxhash
 #: The ASCII white space that ends a word: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: The same and all ASCII punctuation, for comparing wording only.
+NOT_WORDING = SPACE.copy()
+NOT_WORDING[[b for b in range(128) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -55,10 +58,10 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """Runs of bytes other than ASCII white space, A-Z lower-cased if asked."""
+def words(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes other than those marked in `between`, with A-Z lower-cased."""
     data, offsets = utf8(texts)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -67,7 +70,7 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     edges = offsets[offsets > 0] - 1
     ends[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    return Words(LOWER[data] if lower else data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
+    return Words(LOWER[data], starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
