@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.decontamination import benchmark_overlaps
+from sensorlake.llm.packing import pack
 from sensorlake.llm.repeats import distinct_texts, without_repeats
 from sensorlake.llm.similarity import near_duplicates
+from sensorlake.llm.token_files import read_token_files, write_token_files
+from sensorlake.settings import new_run_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +29,26 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = documents(spark, tables_dir)
     kept = without_repeats(distinct_texts(rows), length=200).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
     return rows.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).join(kept, "key").drop("key")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into byte-level training sequences of 8,192 bytes, copies and sources apart."""
+    return packed(documents(spark, tables_dir), capacity=8192)
+
+
+def packed(rows: DataFrame, capacity: int) -> DataFrame:
+    """Pack documents by their UTF-8 length; texts equal but for case and white space are copies."""
+    same = F.xxhash64(F.lower(F.translate("text", " \t\n\r", "")))
+    return pack(rows.select("doc_id", F.octet_length("text").alias("length"), "source", F.when(F.col("text").isNotNull(), same).alias("cluster")), capacity)
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, size and checksum in token files written and read back."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(documents(spark, tables_dir), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, word for word or with some words replaced."""
+    return benchmark_overlaps(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
