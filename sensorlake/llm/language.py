@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorlake.llm.samples import Remembered, letter_words, sample
-from sensorlake.llm.text import pieces
+from sensorlake.llm.text import pieces, schema_with
 
 #: The longest character n-grams that stand in for an unknown word.
 LONGEST = 5
@@ -42,16 +42,16 @@ class LanguageModel:
         marked = f" {word} " if size > 1 else word
         return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
-    def _logs(self, counts: dict[str, Counter]) -> dict[str, np.ndarray]:
+    def _logs(self, counts: dict[str, Counter]) -> dict[str, tuple[float, ...]]:
         """Each known string's log frequency by language, one half added to all counts."""
         total = Counter()
         for found in counts.values():
             total.update(found)
         known = {x for x, n in total.items() if n >= LEAST_COUNT}
         sizes = np.array([sum(counts[k].values()) + 0.5 * len(known) + 1 for k in self.languages])
-        return {x: np.log((np.array([counts[k][x] for k in self.languages]) + 0.5) / sizes).astype(np.float32) for x in known}
+        return {x: tuple(np.log((np.array([counts[k][x] for k in self.languages]) + 0.5) / sizes).tolist()) for x in known}
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> tuple[float, ...]:
         """Log frequencies by language: of the word if it is known, else the mean of its
         longest n-grams of which half are known, else of any known letters."""
         if word in self._words:
@@ -60,8 +60,8 @@ class LanguageModel:
             grams = self._split(word, size)
             known = [self._grams[g] for g in grams if g in self._grams]
             if known and (2 * len(known) >= len(grams) or size == 1):
-                return np.mean(known, 0)
-        return np.zeros(len(self.languages), np.float32)
+                return tuple(sum(x) / len(known) for x in zip(*known))
+        return (0.0,) * len(self.languages)
 
     def predict(self, text: str | None, remembered: dict) -> tuple[str, float]:
         """The likeliest language and its share of the probability of all."""
@@ -70,7 +70,7 @@ class LanguageModel:
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for at in range(0, len(words), 100_000):
-            total += np.sum(list(map(remembered.__getitem__, words[at:at + 100_000])), 0, dtype=np.float64)
+            total += np.array(list(map(remembered.__getitem__, words[at:at + 100_000]))).sum(0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -97,4 +97,4 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield piece.append_column("lang_pred", pa.array([k for k, _ in found], pa.string())).append_column(
                 "lang_score", pa.array([s for _, s in found], pa.float64()))
 
-    return documents.mapInArrow(identify, documents.schema.add("lang_pred", "string").add("lang_score", "double"))
+    return documents.mapInArrow(identify, schema_with(documents, "string", "lang_pred").add("lang_score", "double"))

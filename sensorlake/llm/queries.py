@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm import language, quality, toxicity
 from sensorlake.llm.decontamination import benchmark_overlaps
 from sensorlake.llm.packing import pack
+from sensorlake.llm.perplexity import score_texts
 from sensorlake.llm.repeats import distinct_texts, without_repeats
+from sensorlake.llm.samples import in_fold
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.llm.token_files import read_token_files, write_token_files
 from sensorlake.settings import new_run_dir
@@ -52,3 +55,43 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, word for word or with some words replaced."""
     return benchmark_overlaps(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every text, learned from two thirds of the documents."""
+    held_out = in_fold("doc_id", folds=3, fold=1)
+    rows = documents(spark, tables_dir)
+    model = language.train(rows.where(~held_out))
+    return language.identify_language(rows.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every text under a model of six sevenths of the documents."""
+    held_out = in_fold("doc_id", folds=7, fold=2)
+    scores = score_texts(documents(spark, tables_dir), ~held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the held-out third."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~in_fold("doc_id", folds=3, fold=1)).select("doc_id", "toxic")
+    return toxicity.train(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each text is toxic."""
+    scores = toxicity.score_toxicity(documents(spark, tables_dir).select("doc_id", "text"), toxicity_model(spark, tables_dir))
+    return scores.select("doc_id", in_fold("doc_id", folds=3, fold=1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each text is of good quality, learned from three quarters of the labels."""
+    held_out = in_fold("doc_id", folds=4, fold=2)
+    measured = quality.with_statistics(documents(spark, tables_dir)).checkpoint()
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out).select("doc_id", "quality")
+    model = quality.train(measured.join(labels, "doc_id"))
+    return quality.score_quality(measured, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -28,7 +28,7 @@ PARITY_LONGS = 4
 _NO_ROOM = 1 << 62
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, sets_of=shingle_sets) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
     `documents` needs `doc_id` (bigint) and `text`; other columns are ignored. Two
@@ -40,11 +40,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     A text of fewer words is one shingle. Null and blank texts have no shingles and
     are linked with nothing. Rows that share an id count as linked. A row without id
-    takes no part and gets no component.
+    takes no part and gets no component. `sets_of` may give other sets of hashes for
+    the texts of an Arrow array.
     """
     texts = documents.select("doc_id", "text")
-    rarity = _rarity(texts, words)
-    sets = texts.mapInArrow(_summaries(words, percent, rarity),
+    rarity = _rarity(texts, words, sets_of)
+    sets = texts.mapInArrow(_summaries(words, percent, rarity, sets_of),
                             "doc_id long, n_shingles int, high long, low long, prefix array<long>, parity binary").checkpoint()
     classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
@@ -52,19 +53,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     groups = connected(_meetings(classes, percent))
     same_id = sets.where("doc_id is not null and n_shingles > 0").join(
         classes.select("high", "low", "node"), ["high", "low"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = connected(_verified(texts, groups, words, percent).union(same_id.where("a <> b")))
+    links = connected(_verified(texts, groups, words, percent, sets_of).union(same_id.where("a <> b")))
     return sets.join(links, sets.doc_id == links.node, "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _rarity(texts: DataFrame, words: int) -> np.ndarray:
+def _rarity(texts: DataFrame, words: int, sets_of) -> np.ndarray:
     """How many shingles of all texts fall on each of COUNTERS counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for piece in pieces(batches):
-            for shingles in shingle_sets(piece["text"], words):
+            for shingles in sets_of(piece["text"], words):
                 np.add.at(total, shingles >> _SLOT, 1)
         yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["slot", "n"])
 
@@ -74,11 +75,11 @@ def _rarity(texts: DataFrame, words: int) -> np.ndarray:
     return total
 
 
-def _summaries(words: int, percent: int, rarity: np.ndarray):
+def _summaries(words: int, percent: int, rarity: np.ndarray, sets_of):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sizes, high, low, prefixes, parities = [], [], [], [], []
-            for shingles in shingle_sets(piece["text"], words):
+            for shingles in sets_of(piece["text"], words):
                 size = len(shingles)
                 digest = xxhash.xxh3_128_intdigest(shingles.tobytes())
                 sizes.append(size)
@@ -125,14 +126,14 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
         "token", "block", "node").mapInArrow(link, "a long, b long")
 
 
-def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
     """Links `a, b` that join all documents of a group whose sets really are similar."""
     totals = groups.groupBy("component").agg(F.count("*").alias("total"))
     members = groups.join(totals, "component")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found = pa.array([s.tobytes() for s in shingle_sets(piece["text"], words)], pa.binary())
+            found = pa.array([s.tobytes() for s in sets_of(piece["text"], words)], pa.binary())
             yield pa.record_batch([piece["node"], piece["component"], piece["total"], found], ["node", "component", "total", "shingles"])
 
     rows = texts.join(members, texts.doc_id == members.node).select("node", "component", "total", "text").mapInArrow(

@@ -9,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: The ASCII white space that ends a word: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -117,3 +119,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[first:end - size + 1])
         else:
             yield chain(hashes[first:end], int(end - first)) if end > first else runs[:0]
+
+
+def schema_with(rows: DataFrame, kind: str, *names: str) -> StructType:
+    """The columns of `rows` and new ones of one type."""
+    schema = StructType(list(rows.schema.fields))
+    for name in names:
+        schema = schema.add(name, kind)
+    return schema

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from sensorlake.llm.samples import Remembered, letter_words, logistic, sample, sigmoid
-from sensorlake.llm.text import mix, pieces
+from sensorlake.llm.text import mix, pieces, schema_with
 
 DICTIONARY_BYTES = 20_000
 LEVEL = 12
@@ -114,4 +114,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for piece in pieces(batches):
             yield piece.append_column("toxicity", pa.array([shared.value.score(t.as_py(), weights) for t in piece["text"]], pa.float64()))
 
-    return documents.mapInArrow(score, documents.schema.add("toxicity", "double"))
+    return documents.mapInArrow(score, schema_with(documents, "double", "toxicity"))
