@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import queries, toxicity
 from sensorlake.llm.decontamination import benchmark_overlaps
-from sensorlake.llm.repeats import distinct_texts, without_repeats
+from sensorlake.llm.repeats import distinct_texts, text_key, without_repeats
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.settings import new_run_dir
 
@@ -22,8 +22,6 @@ REPEAT_BYTES = 200
 #: Length of a packed sequence, in bytes of text.
 SEQUENCE_BYTES = 8192
 
-TEXT_KEY = F.xxhash64(F.coalesce("text", F.lit("")))
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, trained on the labels, finds unlikely to be toxic."""
@@ -43,7 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Cut strings of REPEAT_BYTES that occur more than once, and drop documents of which nothing stays."""
     kept = without_repeats(distinct_texts(docs), REPEAT_BYTES).where("n_removed > 0")
     kept = kept.select("key", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
-    rows = docs.withColumn("key", TEXT_KEY).join(kept, "key", "left").where("kept is null or kept <> ''")
+    rows = docs.withColumn("key", text_key()).join(kept, "key", "left").where("kept is null or kept <> ''")
     text = F.coalesce("kept", "text")
     changed = {"text": text} | ({"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(
         F.char_length("kept")).cast(dict(docs.dtypes)["n_chars"])} if "n_chars" in docs.columns else {})
@@ -52,7 +50,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    keyed = docs.withColumn("key", TEXT_KEY)
+    keyed = docs.withColumn("key", text_key())
     leaks = benchmark_overlaps(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 

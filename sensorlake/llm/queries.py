@@ -11,7 +11,7 @@ from sensorlake.llm import language, quality, toxicity
 from sensorlake.llm.decontamination import benchmark_overlaps
 from sensorlake.llm.packing import pack
 from sensorlake.llm.perplexity import score_texts
-from sensorlake.llm.repeats import distinct_texts, without_repeats
+from sensorlake.llm.repeats import distinct_texts, text_key, without_repeats
 from sensorlake.llm.samples import in_fold
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.llm.token_files import read_token_files, write_token_files
@@ -31,7 +31,7 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document without the 200-byte strings that occur more than once."""
     rows = documents(spark, tables_dir)
     kept = without_repeats(distinct_texts(rows), length=200).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
-    return rows.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).join(kept, "key").drop("key")
+    return rows.select("doc_id", text_key().alias("key")).join(kept, "key").drop("key")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.graph import in_blocks, whole_groups
@@ -26,10 +26,14 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0xD1342543DE82EF95
 
 
+def text_key() -> Column:
+    """The 64-bit hash of column `text`, null as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """`key, text, copies`: every different text once, null as empty; `key` is its 64-bit hash."""
-    text = F.coalesce("text", F.lit(""))
-    return documents.select(text.alias("text")).groupBy(F.xxhash64("text").alias("key")).agg(
+    """`key, text, copies`: every different text once, null as empty; `key` is its `text_key`."""
+    return documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")).groupBy("key").agg(
         F.first("text").alias("text"), F.count("*").alias("copies"))
 
 
