@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +50,14 @@ def without_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
     """
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be above {ANCHOR_BYTES}")
-    anchors = texts.where(F.octet_length("text") >= length).select("key", "text").mapInArrow(
-        _anchors(length), "anchor long, key long, position int")
+    texts = texts.select("key", "text", "copies")  # the same columns in all uses, so that texts are shuffled once
+    anchors = texts.where(F.octet_length("text") >= length).mapInArrow(_anchors(length), "anchor long, key long, positions array<int>")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1")
-    places = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("position", "anchor", "total")).alias("places"))
-    suffixes = texts.select("key", "text").join(places, "key").mapInArrow(
-        _suffixes(length), "anchor long, total long, key long, position int, before binary, after binary")
+    places = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("positions", "anchor", "total")).alias("places"))
+    suffixes = texts.join(places, "key").mapInArrow(
+        _suffixes(length), "anchor long, total long, key long, positions array<int>, before binary, after binary")
     order = ["anchor", "block", "after", "before"]
-    spans = in_blocks(suffixes.withColumn("place", F.xxhash64("key", "position")), "total", "place").drop("place", "total").repartition(
+    spans = in_blocks(suffixes.withColumn("place", F.xxhash64("key", F.get("positions", F.lit(0)))), "total", "place").drop("place", "total").repartition(
         "anchor", "block").sortWithinPartitions(*order).mapInArrow(_maximal_repeats(length), "key long, start int, stop int")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     return texts.join(found, "key", "left").select(
@@ -77,7 +78,9 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
 
 
 def _anchors(length: int):
-    """Places whose hash is the least within some `length`-byte string around them."""
+    """Places whose hash is the least within some `length`-byte string around them.
+
+    Places of one text with equal surroundings, as in a run of one phrase, make one row."""
     width = length - ANCHOR_BYTES + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +97,19 @@ def _anchors(length: int):
             reached = np.concatenate([np.zeros(width - 1, np.uint32), least, np.zeros(width - 1, np.uint32)])
             at = np.flatnonzero(_sliding(reached, width, np.maximum) == order)
             row = np.searchsorted(offsets, at, "right") - 1
-            yield pa.record_batch([mix(hashes[at]).view(np.int64), piece["key"].to_numpy()[row], (at - offsets[row]).astype(np.int32)],
-                                  ["anchor", "key", "position"])
+            anchor, around = mix(hashes[at]), np.zeros(len(at), np.uint64)
+            order = np.lexsort((anchor, row))
+            again = (anchor[order[1:]] == anchor[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+            for i in order[np.append(again, False) | np.append(False, again)] if len(at) else ():
+                first = max(offsets[row[i]], at[i] - width + 1)
+                around[i] = xxhash.xxh3_64_intdigest(data[first:min(offsets[row[i] + 1], at[i] + length)].tobytes(), int(at[i] - first))
+            order = np.lexsort((at, around, anchor, row))
+            at, row, anchor, around = at[order], row[order], anchor[order], around[order]
+            starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1]))[:len(at)])
+            yield pa.record_batch(
+                [anchor[starts].view(np.int64), piece["key"].to_numpy()[row[starts]],
+                 pa.ListArray.from_arrays(np.append(starts, len(at)).astype(np.int32), (at - offsets[row]).astype(np.int32))],
+                ["anchor", "key", "positions"])
 
     return find
 
@@ -109,15 +123,16 @@ def _suffixes(length: int):
         for piece in pieces(batches):
             for key, text, places in zip(piece["key"], piece["text"], piece["places"]):
                 data, places = text.as_py().encode(), places.values
-                positions = places.field("position").to_numpy()
-                for at in range(0, len(positions), 10_000):
-                    some = positions[at:at + 10_000]
+                positions = places.field("positions")
+                firsts = positions.flatten().to_numpy()[positions.offsets.to_numpy()[:-1] - positions.offsets[0].as_py()]
+                for at in range(0, len(firsts), 10_000):
+                    some = firsts[at:at + 10_000]
                     yield pa.record_batch(
                         [places.field("anchor").slice(at, len(some)), places.field("total").slice(at, len(some)),
-                         pa.array(np.full(len(some), key.as_py())), pa.array(some),
+                         pa.array(np.full(len(some), key.as_py())), positions.slice(at, len(some)),
                          pa.array([data[max(0, p - back):p][::-1] for p in some], pa.binary()),
                          pa.array([data[p:p + length] for p in some], pa.binary())],
-                        ["anchor", "total", "key", "position", "before", "after"])
+                        ["anchor", "total", "key", "positions", "before", "after"])
 
     return cut
 
@@ -177,10 +192,14 @@ def _scan(rows: pa.Table, bounds: np.ndarray, length: int) -> pa.RecordBatch:
     # Rows with equal surroundings repeat all of these, which is more than any other match of theirs.
     twice = same.copy()
     twice[:-1] |= same[1:]
+    positions = rows["positions"].combine_chunks()
+    times = positions.value_lengths().to_numpy()
+    twice |= times > 1
     whole = twice & (after_length + before_length >= length)
     forward[whole], backward[whole] = after_length[whole], before_length[whole]
-    found = np.flatnonzero(forward)
-    position = rows["position"].to_numpy()[found]
+    found = np.repeat(np.arange(len(times)), times)
+    position = positions.flatten().to_numpy()[forward[found] > 0]
+    found = found[forward[found] > 0]
     return pa.record_batch([rows["key"].to_numpy()[found], (position - backward[found]).astype(np.int32),
                             (position + forward[found]).astype(np.int32)], ["key", "start", "stop"])
 
