@@ -45,6 +45,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             held.append(batch)
     if held:
         yield _table(held, keys)
+    held.clear()
+    pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
 
 def _table(batches: list[pa.RecordBatch], keys: list[str]) -> tuple[pa.Table, np.ndarray]:

@@ -3,7 +3,7 @@
 An exact similarity join. Every document orders its shingles rare first; two sets
 that are similar enough must share one of their first few, so documents meet by
 those alone. Lengths, the shared shingle's positions and a bound on the difference
-of the whole sets discard most meetings before any set is compared, and each set
+of the whole sets discard most meetings before any set is compared, and each text
 travels once, to the group in which it may have partners.
 """
 
@@ -23,9 +23,10 @@ from sensorlake.llm.text import pieces, shingle_sets
 #: Counters of shingle frequency, one for many shingles; they only set the order.
 COUNTERS = 1 << 17
 _SLOT = np.uint64(64 - 17)
+#: Shingles of a group of documents that are compared in one task; a larger group is dealt out in blocks.
+BLOCK_SHINGLES = 4_000_000
 #: Longs of parity bits that bound how much two sets differ.
 PARITY_LONGS = 4
-_NO_ROOM = 1 << 62
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, sets_of=shingle_sets) -> DataFrame:
@@ -53,7 +54,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, set
     groups = connected(_meetings(classes, percent))
     same_id = sets.where("doc_id is not null and n_shingles > 0").join(
         classes.select("high", "low", "node"), ["high", "low"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = connected(_verified(texts, groups, words, percent, sets_of).union(same_id.where("a <> b")))
+    links = connected(_verified(texts, groups.join(classes.select("node", "n"), "node"), words, percent, sets_of).union(same_id.where("a <> b")))
     return sets.join(links, sets.doc_id == links.node, "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"))
@@ -128,28 +129,21 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
 
 def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
     """Links `a, b` that join all documents of a group whose sets really are similar."""
-    totals = groups.groupBy("component").agg(F.count("*").alias("total"))
+    totals = groups.groupBy("component").agg(F.sum("n").alias("total"))
     members = groups.join(totals, "component")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            found = pa.array([s.tobytes() for s in sets_of(piece["text"], words)], pa.binary())
-            yield pa.record_batch([piece["node"], piece["component"], piece["total"], found], ["node", "component", "total", "shingles"])
-
-    rows = texts.join(members, texts.doc_id == members.node).select("node", "component", "total", "text").mapInArrow(
-        sets, "node long, component long, total long, shingles binary")
+    rows = texts.join(members, texts.doc_id == members.node).select("node", "component", "total", "text")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["component", "block"]):
             node = table["node"].to_numpy()
             root = np.arange(len(node))
             for first, end in zip(bounds[:-1], bounds[1:]):
-                shingles = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"].slice(first, end - first)]
+                shingles = [s for piece in pieces(table.slice(first, end - first).to_batches()) for s in sets_of(piece["text"], words)]
                 root[first:end] = first + reach(end - first, _similar(shingles, percent))
             apart = root != np.arange(len(node))
             yield pa.record_batch([node[apart], node[root[apart]]], ["a", "b"])
 
-    return in_blocks(rows, "total", "node").select("component", "block", "node", "shingles").repartition(
+    return in_blocks(rows, "total", "node", BLOCK_SHINGLES).select("component", "block", "node", "text").repartition(
         "component", "block").sortWithinPartitions("component", "block", "node").mapInArrow(link, "a long, b long")
 
 
@@ -158,7 +152,8 @@ def _similar(sets: list[np.ndarray], percent: int):
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(distinct), bool)
+    codes, marked = codes.astype(np.int32), np.zeros(len(distinct), bool)
+    del distinct
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
         own = codes[offsets[i]:offsets[i + 1]]
