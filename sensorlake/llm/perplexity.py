@@ -30,6 +30,8 @@ LARGEST_BITS = 1 << 28
 REGION_BITS = 1 << 16
 #: Probability given to pairs rather than to single words.
 PAIR_SHARE = 0.05
+#: Tokens counted together in a task before their counts are shuffled.
+COUNTED = 4_000_000
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _PAIR = np.uint64(0xA4093822299F31D1)
 
@@ -51,13 +53,24 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def _counts(texts: DataFrame) -> DataFrame:
     """`pair, gram, n`: every word's count, and those of pairs that occur twice at least."""
 
+    def counted(pair: bool, grams: list[np.ndarray]) -> pa.RecordBatch:
+        gram, n = np.unique(np.concatenate(grams), return_counts=True)
+        return pa.record_batch([pa.array(np.full(len(gram), pair)), gram.view(np.int64), n.astype(np.int32)], ["pair", "gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        singles, pairs, size = [], [], 0
         for piece in pieces(batches):
             tokens, before, firsts = _tokens(piece["text"])
-            singles = np.concatenate([tokens, np.full(len(firsts) - 1, START)])
-            for pair, grams in ((False, singles), (True, _pair(before, tokens))):
-                gram, n = np.unique(grams, return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(gram), pair)), gram.view(np.int64), n.astype(np.int32)], ["pair", "gram", "n"])
+            singles.append(np.concatenate([tokens, np.full(len(firsts) - 1, START)]))
+            pairs.append(_pair(before, tokens))
+            size += len(tokens)
+            if size >= COUNTED:
+                yield counted(False, singles)
+                yield counted(True, pairs)
+                singles, pairs, size = [], [], 0
+        if size:
+            yield counted(False, singles)
+            yield counted(True, pairs)
 
     return texts.select("text").mapInArrow(count, "pair boolean, gram long, n int").groupBy("pair", "gram").agg(
         F.sum("n").alias("n")).where("not pair or n > 1")
