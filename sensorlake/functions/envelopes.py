@@ -20,9 +20,7 @@ BAD_JSON = "bad_json"
 # one JSON object" when "[" + record + "\n,<marker>]" parses as a two-element
 # array whose first element is an object and whose second is the marker: a
 # second object, trailing text or an unclosed string makes the array invalid
-# or longer.  The marker is the JSON string holding one U+0000 character.
-_END_MARKER_JSON = '"\\u0000"'
-_END_MARKER = "\u0000"
+# or longer.  The marker is the record's own SHA-256, which no record can hold.
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Largest epoch-millisecond magnitude whose microseconds still fit a timestamp.
@@ -63,12 +61,13 @@ def decode_envelopes(df: DataFrame, text_col: str = "raw") -> DataFrame:
     once per record and each field's type is derived once.
     """
     text = F.col(text_col)
-    wrapped = F.concat(F.lit("["), text, F.lit("\n," + _END_MARKER_JSON + "]"))
-    staged = df.withColumn("_env", F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>"))
+    staged = df.withColumn("_mark", F.sha2(text, 256))
+    wrapped = F.concat(F.lit("["), text, F.lit("\n,\""), F.col("_mark"), F.lit("\"]"))
+    staged = staged.withColumn("_env", F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>"))
     obj = F.get(F.col("_env"), 0)
     staged = staged.withColumn("_one", F.coalesce(
         (F.size("_env") == 2)
-        & (F.try_variant_get(F.get(F.col("_env"), 1), "$", "string") == F.lit(_END_MARKER))
+        & (F.try_variant_get(F.get(F.col("_env"), 1), "$", "string") == F.col("_mark"))
         & F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False)))
     fields = {"sensorType": "_ft", "boardUuid": "_fb", "sensorNumber": "_fn",
               "timestamp": "_fts", "value": "_fv"}
@@ -114,5 +113,5 @@ def decode_envelopes(df: DataFrame, text_col: str = "raw") -> DataFrame:
         F.when(text.isNull() | ~F.col("_one"), F.lit(BAD_JSON))
         .when(~complete, F.lit(MISSING_FIELD))
     )
-    helper = ["_env", "_one", *fields.values(), *[v + "_t" for v in fields.values()]]
+    helper = ["_mark", "_env", "_one", *fields.values(), *[v + "_t" for v in fields.values()]]
     return staged.withColumn("reason", reason).drop(*helper)

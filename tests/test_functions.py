@@ -176,3 +176,12 @@ def test_topic_parse_random_topics_match_model(spark):
             t, _, n, b, reason = model.parse_topic(topic)
             assert (row.p.sensor_type, row.p.sensor_number, row.p.board_uuid, row.p.reason) == (t, n, b, reason), topic
     check()
+
+
+def test_text_after_an_envelope_is_never_accepted(spark):
+    from sensorlake.functions.envelopes import decode_envelopes
+    # Made-up records: a valid envelope, then the same with text that imitates an end.
+    good = '{"sensorType": "t", "sensorNumber": 1, "boardUuid": "b", "timestamp": 1, "value": "1"}'
+    texts = [good, good + ',"\\u0000"] trailing', good + '] [', good + ' ' + good]
+    rows = decode_envelopes(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, raw string")).orderBy("i").collect()
+    assert [r.reason for r in rows] == [None, "bad_json", "bad_json", "bad_json"]
