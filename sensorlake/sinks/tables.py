@@ -15,8 +15,10 @@ same input reproduces the same folders.  One writer per table at a time.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorlake import schemas
 from sensorlake.functions.times import utc_date
@@ -28,15 +30,25 @@ from sensorlake.operators.merge import (
     upsert_history_from_log,
 )
 
-# Guard on the number of touched folders listed on the driver; past it the
-# merge joins on the layout columns instead of listing them.
-MAX_LISTED_PARTITIONS = 100_000
+# Folder values that hold a new table's schema in a file without rows.
+_SCHEMA_FOLDER = {"sensor_type": "none", "date": "1970-01-01"}
+
+
+def _write_without_rows(spark: SparkSession, folder: str, schema, layout: list[str]) -> None:
+    """Make ``folder``, one layout folder of a table, hold the schema and no rows."""
+    fields = [f for f in schema.fields if f.name not in layout]
+    spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(folder)
 
 
 def _ensure(spark: SparkSession, path: str, schema, layout: list[str]) -> None:
-    """Create an empty table at ``path`` unless data already exists there."""
-    (spark.createDataFrame([], schema).write.mode("ignore")
-     .partitionBy(*layout).parquet(path))
+    """Create an empty table at ``path`` unless one already exists there."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        folder = "/".join(f"{c}={_SCHEMA_FOLDER[c]}" for c in layout)
+        _write_without_rows(spark, f"{path}/{folder}", schema, layout)
 
 
 def ensure_tables(spark: SparkSession, history_path: str, statistics_path: str) -> None:
@@ -58,16 +70,12 @@ def _touched(stored: DataFrame, incoming: DataFrame, layout: list[str], known=No
     them, which saves a pass over ``incoming``.
     """
     parts = incoming.select(*layout).distinct()
-    values = known if known is not None else parts.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) <= MAX_LISTED_PARTITIONS:
-        # Per-column IN lists prune the scan to a rectangle of folders; the
-        # semi join below trims it to the exact set.
-        cond = None
-        for col in layout:
-            wanted = sorted({r[col] for r in values if r[col] is not None})
-            part = F.col(col).isin(wanted)
-            cond = part if cond is None else cond & part
-        stored = stored.where(cond)
+    # One value per folder to be written, which the dynamic overwrite lists on
+    # the driver as well.  Per-column IN lists prune the scan to a rectangle of
+    # folders; the semi join trims it to the exact set.
+    values = known if known is not None else parts.collect()
+    for col in layout:
+        stored = stored.where(F.col(col).isin(sorted({r[col] for r in values if r[col] is not None})))
     return stored.join(parts, layout, "left_semi")
 
 
@@ -162,26 +170,18 @@ class StatisticsTable(_Table):
         """Drop every stored row dated in [first_day, last_day]; add ``computed``.
 
         The recomputed rows replace the span's date folders by a dynamic
-        overwrite, so a rerun gives the same table.  A stored day that
-        receives no recomputed row at all cannot be emptied that way; only
-        then is the whole table rewritten from its materialised new state.
+        overwrite, so a rerun gives the same table.  A stored day without any
+        recomputed row has its own folder replaced by one without rows; no
+        folder outside the span is written.
         """
         self.ensure()
         span = F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-        kept = self.read().where(~span)
-        days = self.spark.range(1).select(
-            F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("date"))
-        stale = self.read().join(days, "date", "left_semi").select("date").distinct()
-        new = computed.where(span).select(*self.columns)
-        merged = new.checkpoint(eager=True)
-        empty_days = stale.join(merged.select("date").distinct(), "date", "left_anti").collect()
-        if empty_days:
-            # A day that loses all rows cannot be expressed by a dynamic
-            # overwrite; rewrite the whole table from its materialised state.
-            full = kept.unionByName(merged).checkpoint(eager=True)
-            rebalanced(full, self.layout).write.mode("overwrite").partitionBy(*self.layout).parquet(self.path)
-        else:
-            _overwrite_partitions(merged, self.path, self.layout)
+        merged = computed.where(span).select(*self.columns).checkpoint(eager=True)
+        stored_days = self.read().where(span).select("date").distinct()
+        emptied = stored_days.join(merged.select("date").distinct(), "date", "left_anti").collect()
+        _overwrite_partitions(merged, self.path, self.layout)
+        for row in emptied:
+            _write_without_rows(self.spark, f"{self.path}/date={row['date']}", self.schema, self.layout)
         return self
 
 

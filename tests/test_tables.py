@@ -40,8 +40,8 @@ def test_history_upsert_touches_only_its_folders(spark, tmp_path):
     other = spark.createDataFrame([(9, "rain", 2, "B9", utc(2024, 2, 1), 1.0)], SCHEMA)
     table.upsert_by_seq(other)
     assert sorted(r.seq for r in table.read().collect()) == [1, 9]
-    folders = {p.name for p in (tmp_path / "h").iterdir() if p.is_dir()}
-    assert folders == {"sensor_type=humidity", "sensor_type=rain"}
+    folders = {p.parent.parent.name for p in (tmp_path / "h").rglob("*.parquet")}
+    assert folders == {"sensor_type=humidity", "sensor_type=rain", "sensor_type=none"}
 
 
 def test_readings_upsert_matches_model(spark):
@@ -88,8 +88,29 @@ def test_statistics_replace_and_backfill(spark, tmp_path):
     table.replace_rows(new)
     assert snapshot(table.read()) == after
     days = sorted({r[3] for r in before})
-    table.replace_days(new.limit(0), days[0], days[0])
-    assert all(r[3] != days[0] for r in table.read().collect())
+    others = {p: p.stat().st_mtime_ns for p in (tmp_path / "s").rglob("*.parquet") if f"date={days[0]}" not in str(p)}
+    for mode, day in (("dynamic", days[0]), ("static", days[0])):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            table.load(stored.where(F.col("date") == F.lit(day)))
+            table.replace_days(new.limit(0), day, day)
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        assert snapshot(table.read()) == [r for r in after if r[3] != day]
+    assert {p: p.stat().st_mtime_ns for p in others} == others
+
+
+def test_new_tables_have_their_schemas(spark, tmp_path):
+    from sensorlake import schemas
+    from sensorlake.sinks.tables import ensure_tables, table_columns
+    h, s = str(tmp_path / "h"), str(tmp_path / "s")
+    for _ in range(2):
+        ensure_tables(spark, h, s)
+        for path, schema, layout in ((h, schemas.SENSOR_READINGS, schemas.HISTORY_LAYOUT),
+                                     (s, schemas.SENSOR_STATISTICS, schemas.STATISTICS_LAYOUT)):
+            assert sorted(table_columns(spark, path, layout)) == sorted(
+                (f.name, f.dataType.simpleString(), f.name in layout) for f in schema.fields)
+            assert spark.read.parquet(path).count() == 0
 
 
 def test_backfill_job_replaces_only_the_span(spark):
