@@ -222,3 +222,22 @@ def test_redelivered_copies_in_later_batches_change_nothing(spark, tmp_path):
     assert len(got) == len(want_stats)
     batch = {(r["sensor_type"], r["sensor_number"], r["board_uuid"], r["timestamp"]) for r in readings}
     assert job.history.read().count() == len(batch)
+
+
+def test_messages_in_any_file_order_give_the_same_tables(spark, tmp_path):
+    """Landed numbers alternate between two files, one read per batch."""
+    land = tmp_path / "land" / "device_messages.parquet"
+    os.makedirs(land)
+    rows = pq.read_table(os.path.join(SMALL, "device_messages.parquet"))
+    for i in (0, 1):
+        part = rows.filter([s % 2 == i for s in rows["seq"].to_pylist()])
+        pq.write_table(part, str(land / f"part-{i}.parquet"))
+        os.utime(land / f"part-{i}.parquet", (time.time() - 100 + i,) * 2)
+
+    def tables(folder, out):
+        job = message_stream_job(spark, folder, out_dir=str(tmp_path / out), outputs=("history", "current", "windows", "rejects"),
+                                 max_files_per_trigger=1)
+        return [sorted(map(repr, df.collect())) for df in (
+            job.history.read(), job.read_current(), job.read_windows(), job.read_rejects().drop("batch_id"))]
+
+    assert tables(str(tmp_path / "land"), "two") == tables(SMALL, "one")
