@@ -161,11 +161,13 @@ def long_series(stats: DataFrame, keep: list[str] = ()) -> DataFrame:
     ).unpivot([*keep, "time"], list(STAT_LABELS), "label", "value").select(*keep, "label", "time", "value")
 
 
-def statistics_panel(requests: DataFrame, stats: DataFrame) -> DataFrame:
-    """Each request's stored daily statistics whose midnight lies in its range."""
+def statistics_panel(requests: DataFrame, stats: DataFrame, requests_per_task: int = 50_000) -> DataFrame:
+    """Each request's stored daily statistics whose midnight lies in its range.
+
+    A sensor-day that many loads ask for is split into salted parts."""
     req = explode_days(request_ranges(requests)).select("request_id", *SERIES, "date", "range_lo", "range_hi")
     matched = (
-        req.join(stats, [*SERIES, "date"])
+        _salted_join(req, stats, [*SERIES, "date"], requests_per_task)
         .where(date_to_time(F.col("date")).between(F.col("range_lo"), F.col("range_hi")))
     )
     return long_series(matched, ["request_id"])

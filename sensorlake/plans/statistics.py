@@ -139,7 +139,7 @@ def approx_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate count of reporting sensors per day and type."""
-    return approx.approx_active_sensors(_message_readings(spark, tables_dir))
+    return approx.approx_active_sensors(_message_readings(spark, tables_dir, distinct=False))
 
 
 def nan_reading_share(spark: SparkSession, tables_dir: str) -> DataFrame:

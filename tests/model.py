@@ -161,15 +161,13 @@ def nan_last_key(v: float):
 def stats(values):
     vals = sorted(values, key=nan_last_key)
     n = len(vals)
-    if any(math.isnan(v) for v in vals):
+    if any(math.isnan(v) for v in vals) or (math.inf in vals and -math.inf in vals):
         mean = math.nan
     else:
         try:
             mean = math.fsum(vals) / n
         except OverflowError:  # the exact sum leaves the double range
             mean = sum(vals) / n
-    if not any(math.isnan(v) for v in vals) and math.inf in vals and -math.inf in vals:
-        mean = math.nan
     lo, hi = vals[(n + 1) // 2 - 1], vals[n // 2]
     if lo == hi or (math.isnan(lo) and math.isnan(hi)):
         median = lo
