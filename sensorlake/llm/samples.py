@@ -27,6 +27,21 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
+def with_labels(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """`doc_id, text` and the label of enough documents for `sample` to choose from.
+
+    Ids alone are joined with all labels; texts are read for the chosen ones, of
+    which there are `size` at most, so that no text is shuffled.
+    """
+    usable = documents.where(F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).select("doc_id")
+    rows = usable.join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id")
+    order = F.xxhash64("doc_id")
+    values = [r[0] for r in labels.where(F.col(label).isNotNull()).select(label).distinct().orderBy(label).limit(1000).collect()]
+    chosen = [r for value in values for r in rows.where(F.col(label) == value).orderBy(order, "doc_id").limit(max(1, size // len(values))).collect()]
+    chosen = documents.sparkSession.createDataFrame(chosen, rows.schema).distinct()
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+
+
 def sample(rows: DataFrame, label: str, size: int) -> list[tuple[str, object]]:
     """Up to `size` texts of about equal shares for each label, with their labels. The
     choice depends on the ids only, so a rerun learns the same."""

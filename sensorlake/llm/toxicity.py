@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from sensorlake.llm.samples import Remembered, letter_words, logistic, sample, sigmoid
 from sensorlake.llm.text import mix, pieces, schema_with
 
+#: Labelled texts that a model learns from, at most.
+SAMPLE_ROWS = 10_000
 DICTIONARY_BYTES = 20_000
 LEVEL = 12
 #: Letters of a window; a longer word is cut.
@@ -94,7 +96,7 @@ class ToxicityModel:
         return sigmoid(self._fit[0] + self._fit[1] * math.log1p(sum(map(weights.__getitem__, {w[:WINDOW] for w in letter_words(text)}))))
 
 
-def train(labelled: DataFrame, rows: int = 10_000) -> ToxicityModel:
+def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from at most `rows` rows of `doc_id, text, toxic` (0 or 1, null ignored)."""
     found = sample(labelled, "toxic", rows)
     return ToxicityModel([t for t, _ in found], [int(y) for _, y in found])
