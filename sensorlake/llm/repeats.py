@@ -52,7 +52,7 @@ def without_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be above {ANCHOR_BYTES}")
     texts = texts.select("key", "text", "copies")  # the same columns in all uses, so that texts are shuffled once
     anchors = texts.where(F.octet_length("text") >= length).mapInArrow(_anchors(length), "anchor long, key long, positions array<int>")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1")
+    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("total"), F.sum(F.size("positions")).alias("times")).where("times > 1").drop("times")
     places = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("positions", "anchor", "total")).alias("places"))
     suffixes = texts.join(places, "key").mapInArrow(
         _suffixes(length), "anchor long, total long, key long, positions array<int>, before binary, after binary")

@@ -51,6 +51,15 @@ def test_removes_what_counting_every_string_removes(spark, length, seed):
     assert found(spark, texts, length) == expected(texts, length)
 
 
+def test_removes_a_long_passage_that_only_one_text_repeats(spark):
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))  # invented text
+    passage = letters(2000)
+    texts = [letters(300) + passage + letters(300) + passage + letters(300), letters(900)]
+    assert found(spark, texts, 200) == expected(texts, 200)
+    assert found(spark, texts, 200)[0][1] >= 4000
+
+
 def test_a_frequent_anchor_is_dealt_out_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(graph.in_blocks, "__defaults__", (3,))
     texts = collection(50, 5)
