@@ -31,10 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and all
-    documents without words or without an id."""
-    groups = near_duplicates(docs, words=5, percent=80)
-    extra = groups.where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    documents of null or empty text. Equal texts keep exactly one row, also if rows repeat
+    an id or have none: a second copy would make the removal of repeated strings cut both."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    path = new_run_dir(spark, "distinct-texts")
+    docs.where(size > 0).withColumn("key", text_key()).groupBy("key").agg(
+        F.min_by(F.struct(*docs.columns), smallest).alias("row")).write.parquet(path)
+    texts = spark.read.parquet(path).select("key", "row.*")
+    groups = near_duplicates(texts.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
+    kept = texts.select("key", "doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key").groupBy(
+        "component_id").agg(F.min_by("key", smallest).alias("key"))
+    return texts.join(kept, "key", "left_semi").select(docs.columns).union(docs.where(size == 0))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
