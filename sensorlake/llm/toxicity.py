@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on wording typical of toxic texts and
-one on that of others. Each word of a text is a window that both compress: how short
+one on that of others. Each word of a text is a window that both compress, and a long
+run of letters, as in scripts without spaces, is covered by overlapping windows: how short
 each makes it, held against thresholds measured on labelled texts, tells whether
 the window speaks for toxicity, also for spellings never seen before.
 """
@@ -9,6 +10,7 @@ the window speaks for toxicity, also for spellings never seen before.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,8 +26,9 @@ from sensorlake.llm.text import mix, pieces, schema_with
 SAMPLE_ROWS = 10_000
 DICTIONARY_BYTES = 20_000
 LEVEL = 12
-#: Letters of a window; a longer word is cut.
+#: Letters of a window, and the most between the starts of those that cover a longer word.
 WINDOW = 24
+STEP = 12
 #: Texts that must hold a window before it is typical of either kind.
 LEAST_TEXTS = 5
 #: Log odds from which a pair of compressed lengths speaks for toxicity.
@@ -38,11 +41,26 @@ def _written(text: str) -> bytes:
     return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
+def windows_of(text: str | None) -> set[str]:
+    """The different words of a text, those above WINDOW letters as overlapping windows that
+    cover them whole. The letters choose where windows start, so that a phrase has the same
+    ones wherever it stands in a run."""
+    found = set(letter_words(text))
+    for word in [w for w in found if len(w) > WINDOW]:
+        found.remove(word)
+        at, last = 0, len(word) - WINDOW
+        while at < last:
+            found.add(word[at:at + WINDOW])
+            at = min(range(at + 1, min(at + STEP, last) + 1), key=lambda i: zlib.crc32(word[i:i + 4].encode()))
+        found.add(word[last:])
+    return found
+
+
 class ToxicityModel:
     """Learned from texts and their labels (1 toxic, 0 not)."""
 
     def __init__(self, texts: list[str], toxic: list[int]):
-        windows = [{w[:WINDOW] for w in letter_words(t)} for t in texts]
+        windows = [windows_of(t) for t in texts]
         counts = {k: Counter(w for found, y in zip(windows, toxic) if y == k for w in found) for k in (0, 1)}
         totals = Counter(toxic)
         odds = self._odds(counts, totals)
@@ -93,7 +111,7 @@ class ToxicityModel:
 
     def score(self, text: str | None, weights: dict) -> float:
         """The probability that a text is toxic; `weights` remembers those of windows."""
-        return sigmoid(self._fit[0] + self._fit[1] * math.log1p(sum(map(weights.__getitem__, {w[:WINDOW] for w in letter_words(text)}))))
+        return sigmoid(self._fit[0] + self._fit[1] * math.log1p(sum(map(weights.__getitem__, windows_of(text)))))
 
 
 def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:

@@ -1,6 +1,7 @@
 """Learned scores and fingerprints on small invented texts, with nulls, empty texts and empty tables."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm import language, toxicity
 from sensorlake.llm.fingerprints import with_fingerprints
 from sensorlake.llm.perplexity import score_texts
+from sensorlake.llm.samples import Remembered
 
 TEXTS = ["the cat sat on the mat", "The dog\tsat", None, "", "le chat est sur la table", "le chien est la", "the cat sat on the mat"]
 
@@ -37,6 +39,24 @@ def test_language_of_texts_and_of_none(spark):
         assert r.lang_pred == (r.lang if r.text else "und") and 0 <= r.lang_score <= 1 and r.score == 7
 
 
+def test_toxic_phrases_deep_inside_a_run_of_letters_count():
+    rng = random.Random(1)
+    clause = lambda n: "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(n))  # invented, in a script without spaces
+    harmless, toxic = [clause(40) for _ in range(12)], [clause(40) for _ in range(3)]
+    text = lambda label: clause(30 + rng.randrange(30)) + rng.choice(toxic if label else harmless) + rng.choice(harmless)
+    labels = [0, 1] * 200
+    model = toxicity.ToxicityModel([text(y) for y in labels], labels)
+    weights = Remembered(model.weight)
+    assert all((model.score(text(y), weights) > 0.7) == y for y in labels[:60])
+
+
+def test_windows_cover_long_words_whole():
+    word = "".join(chr(0x4E00 + i) for i in range(1000))
+    found = sorted(toxicity.windows_of(f"short {word}") - {"short"})
+    assert {len(w) for w in found} == {toxicity.WINDOW} and found[0][0] == word[0] and found[-1][-1] == word[-1]
+    assert all(ord(b[0]) - ord(a[0]) <= toxicity.STEP for a, b in zip(found, found[1:]))
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     got = with_fingerprints(rows(spark), {"text": "print"}).orderBy("doc_id").collect()
     assert got[0]["print"] == got[6]["print"] != got[1]["print"] and got[2]["print"] == got[3]["print"]
