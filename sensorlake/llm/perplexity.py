@@ -1,9 +1,9 @@
-"""A word-pair language model whose counts fit into one small filter.
+"""A word-pair language model whose counts go into a filter that tasks read in slices.
 
 Word and pair counts go on a logarithmic scale into a Bloom filter: a count of level k
 is stored as k + 1 members. Reading it back is a run of membership probes that ends at
-the first miss. The filter's size has a fixed bound, so every task can hold it; how
-often a word must occur in it depends on the corpus in proportion.
+the first miss. The filter grows with the words and pairs seen, all of which it holds;
+its slices have a fixed size, and a task holds one at a time.
 """
 
 from __future__ import annotations
@@ -13,25 +13,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.graph import whole_groups
 from sensorlake.llm.text import hash_spans, mix, pieces, words
+from sensorlake.settings import new_run_dir
 
-#: A word or pair enters the filter if it is at least one in RAREST of all tokens, so at most RAREST do of either.
-RAREST = 1 << 24
 #: A word's exact count goes to all tasks if it is at least one in COMMON of all tokens.
 COMMON = 1 << 19
 #: Each level stands for counts BASE times those of the one below.
 BASE = 1.5
-#: Largest filter, and the bits in which all members of one word or pair lie.
-LARGEST_BITS = 1 << 28
+#: Bits in which all members of one word or pair lie, those it takes up on average, and such regions in a slice.
 REGION_BITS = 1 << 16
+GRAM_BITS = 32
+SLICE_REGIONS = 1 << 12
 #: Probability given to pairs rather than to single words.
 PAIR_SHARE = 0.05
 #: Tokens counted together in a task before their counts are shuffled.
 COUNTED = 4_000_000
+#: Tokens looked up together in each slice, and words or pairs in one step of that.
+LOOKED_UP = 4_000_000
+PROBED = 500_000
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _PAIR = np.uint64(0xA4093822299F31D1)
 
@@ -51,7 +55,7 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    """`pair, gram, n`: every word's count, and those of pairs that occur twice at least."""
+    """`pair, gram, n`: the count of every word and of every pair."""
 
     def counted(pair: bool, grams: list[np.ndarray]) -> pa.RecordBatch:
         gram, n = np.unique(np.concatenate(grams), return_counts=True)
@@ -73,69 +77,112 @@ def _counts(texts: DataFrame) -> DataFrame:
             yield counted(True, pairs)
 
     return texts.select("text").mapInArrow(count, "pair boolean, gram long, n int").groupBy("pair", "gram").agg(
-        F.sum("n").alias("n")).where("not pair or n > 1")
+        F.sum("n").alias("n"))
 
 
 class CountFilter(NamedTuple):
-    """Counts on a logarithmic scale from `least` on."""
+    """Counts on a logarithmic scale, in slices of `size` out of all `regions`."""
 
-    bits: np.ndarray
-    least: int
+    slices: list[Broadcast]
+    size: int
+    regions: int
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """How many members each has: 0 if its count was below `least`."""
-        found = np.zeros(len(grams), np.int64)
-        todo, level = np.arange(len(grams)), 0
-        while len(todo):
-            word, bit = _members(grams[todo], level, len(self.bits) * 64)
-            todo = todo[((self.bits[word] >> bit) & np.uint64(1) == 1).all(0)]
-            level += 1
-            found[todo] = level
+        """How many members each has, added up over the slices: 0 if it was never counted."""
+        found = np.zeros(len(grams), np.int8)
+        region = _region(grams, self.regions)
+        order = np.argsort(region // self.size, kind="stable")
+        ends = np.searchsorted(region[order] // self.size, np.arange(len(self.slices) + 1))
+        for number, part in enumerate(self.slices):
+            own = order[ends[number]:ends[number + 1]]
+            for at in range(0, len(own), PROBED):
+                some = own[at:at + PROBED]
+                found[some] = _probe(part.value, grams[some], region[some] % self.size)
+            if len(self.slices) > 1:
+                vars(part).pop("_value", None)  # a worker would keep every slice that it has read
         return found
 
-    def at_least(self, levels: np.ndarray) -> np.ndarray:
-        """The smallest count at each level."""
-        return np.where(levels > 0, self.least * BASE ** (levels - 1.0), 0.0)
 
+def _probe(bits: np.ndarray, grams: np.ndarray, region: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(grams), np.int8)
+    todo, level = np.arange(len(grams)), 0
+    while len(todo):
+        word, bit = _members(grams[todo], level)
+        todo = todo[((bits[region[todo] * (REGION_BITS // 64) + word] >> bit) & np.uint64(1) == 1).all(0)]
+        level += 1
+        found[todo] = level
+    return found
 
-def _region(grams: np.ndarray, bits: int) -> np.ndarray:
-    return (mix(grams) & np.uint64(bits // REGION_BITS - 1)).astype(np.int64)
 
+def _at_least(levels: np.ndarray) -> np.ndarray:
+    """The smallest count at each level."""
+    return np.where(levels > 0, BASE ** (levels - 1.0), 0.0)
 
-def _members(grams: np.ndarray, level: int | np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Four bits within the gram's region, as words of the filter and bits in them."""
+
+def _region(grams: np.ndarray, regions: int) -> np.ndarray:
+    return (mix(grams) % np.uint64(regions)).astype(np.int64)
+
+
+def _members(grams: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four bits within the gram's region, as words of the region and bits in them."""
     spread = mix(grams + np.asarray(level, np.uint64) * _PAIR + np.uint64(1))
     at = np.stack([(spread >> np.uint64(16 * k)) & np.uint64(REGION_BITS - 1) for k in range(4)])
-    return _region(grams, bits) * (REGION_BITS // 64) + (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
+    return (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
 
 
-def _filter(counts: DataFrame, tokens: int) -> CountFilter:
-    least = max(1, -(-tokens // RAREST))
-    kept = counts.where(F.col("n") >= least)
-    bits = REGION_BITS
-    while bits < min(LARGEST_BITS, 32 * kept.count()):
-        bits *= 2
+def _filter(counts: DataFrame) -> CountFilter:
+    spark = counts.sparkSession
+    regions = max(1, -(-GRAM_BITS * counts.count() // REGION_BITS))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([_region(batch["gram"].to_numpy().view(np.uint64), bits), batch["gram"], batch["n"]], ["region", "gram", "n"])
+            yield pa.record_batch([_region(batch["gram"].to_numpy().view(np.uint64), regions), batch["gram"], batch["n"]], ["region", "gram", "n"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["region"]):
             for first, end in zip(bounds[:-1], bounds[1:]):
                 grams = table["gram"].to_numpy()[first:end].view(np.uint64)
-                levels = 1 + np.floor(np.log(table["n"].to_numpy()[first:end] / least) / np.log(BASE) + 1e-9).astype(np.int64)
+                levels = 1 + np.floor(np.log(table["n"].to_numpy()[first:end]) / np.log(BASE) + 1e-9).astype(np.int64)
                 own = np.zeros(REGION_BITS // 64, np.uint64)
-                word, bit = _members(np.repeat(grams, levels), np.concatenate([np.arange(n) for n in levels]), bits)
-                np.bitwise_or.at(own, word % len(own), np.uint64(1) << bit)
+                word, bit = _members(np.repeat(grams, levels), np.concatenate([np.arange(n) for n in levels]))
+                np.bitwise_or.at(own, word, np.uint64(1) << bit)
                 yield pa.record_batch([pa.array([table["region"][int(first)].as_py()]), pa.array([own.tobytes()], pa.binary())], ["region", "bits"])
 
-    rows = kept.select("gram", "n").mapInArrow(place, "region long, gram long, n long").repartition("region").sortWithinPartitions(
-        "region").mapInArrow(fill, "region long, bits binary").toArrow()
-    whole = np.zeros(bits // 64, np.uint64).reshape(-1, REGION_BITS // 64)
-    for region, own in zip(rows["region"], rows["bits"]):
-        whole[region.as_py()] = np.frombuffer(own.as_py(), np.uint64)
-    return CountFilter(whole.ravel(), least)
+    path = new_run_dir(spark, "count-filter")
+    counts.select("gram", "n").mapInArrow(place, "region long, gram long, n long").repartition("region").sortWithinPartitions(
+        "region").mapInArrow(fill, "region long, bits binary").write.parquet(path)
+    filled, slices = spark.read.schema("region long, bits binary").parquet(path), []
+    for first in range(0, regions, SLICE_REGIONS):
+        rows = filled.where(F.col("region").between(first, first + SLICE_REGIONS - 1)).toArrow()
+        bits = np.zeros((min(SLICE_REGIONS, regions - first), REGION_BITS // 64), np.uint64)
+        for region, own in zip(rows["region"], rows["bits"]):
+            bits[region.as_py() - first] = np.frombuffer(own.as_py(), np.uint64)
+        slices.append(spark.sparkContext.broadcast(bits.ravel()))
+    return CountFilter(slices, SLICE_REGIONS, regions)
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch], table: CountFilter) -> Iterator[tuple]:
+    """Pieces of the rows without their texts, with their tokens, each text's first one, and
+    the smallest counts at the levels of each token's pair and of the word before it."""
+
+    def look_up(held: list[tuple]) -> Iterator[tuple]:
+        ends = np.cumsum([len(tokens) for _, tokens, _, _ in held])[:-1]
+        before = np.concatenate([b for _, _, b, _ in held])
+        pairs = table.levels(_pair(before, np.concatenate([t for _, t, _, _ in held])))
+        singles = table.levels(before)
+        for (piece, tokens, _, firsts), pair, single in zip(held, np.split(pairs, ends), np.split(singles, ends)):
+            yield piece, tokens, firsts, _at_least(pair), _at_least(single)
+
+    held, size = [], 0
+    for piece in pieces(batches):
+        tokens, before, firsts = _tokens(piece["text"])
+        held.append((piece.select(["doc_id", "key"]), tokens, before, firsts))
+        size += len(tokens)
+        if size >= LOOKED_UP:
+            yield from look_up(held)
+            held, size = [], 0
+    if held:
+        yield from look_up(held)
 
 
 def score_texts(documents: DataFrame, training: Column, pair_share: float = PAIR_SHARE) -> DataFrame:
@@ -148,29 +195,26 @@ def score_texts(documents: DataFrame, training: Column, pair_share: float = PAIR
     times among N training tokens, V of them different; score also takes the word
     before into account. Without training rows, every token has probability one.
     """
-    counts = _counts(documents.where(training)).checkpoint()
+    path = new_run_dir(documents.sparkSession, "counts")
+    _counts(documents.where(training)).write.parquet(path)
+    counts = documents.sparkSession.read.schema("pair boolean, gram long, n long").parquet(path)
     total = counts.where(f"not pair and gram <> {START.view(np.int64)}").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_train, norm = total[0], total[0] + total[1] + 1
-    shared = documents.sparkSession.sparkContext.broadcast(_filter(counts, n_train))
+    table = _filter(counts)
     words_only = counts.where("not pair").select("gram", "n")
     common = words_only.where(F.col("n") >= max(1, -(-n_train // COMMON))).orderBy("gram").toArrow()
     known = documents.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), common["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, n = known.value
-        table = shared.value
-        for piece in pieces(batches):
-            tokens, before, firsts = _tokens(piece["text"])
+        for piece, tokens, firsts, pairs, singles in _looked_up(batches, table):
             count = piece.num_rows
             row = np.repeat(np.arange(count), np.diff(firsts))
             signed = tokens.view(np.int64)
             at = np.minimum(np.searchsorted(grams, signed), max(len(grams) - 1, 0))
             is_common = grams[at] == signed if len(grams) else np.zeros(len(tokens), bool)
             c = np.where(is_common, n[at] if len(grams) else 0, 0)
-            pairs = table.at_least(table.levels(_pair(before, tokens)))
-            share = np.zeros(len(tokens))
-            seen = np.flatnonzero(pairs)
-            share[seen] = pair_share * np.minimum(1.0, pairs[seen] / np.maximum(table.at_least(table.levels(before[seen])) * BASE, table.least))
+            share = pair_share * np.minimum(1.0, pairs / np.maximum(singles * BASE, 1.0))
             base = np.log10((c + 1) / norm)
             full = np.log10(share + (1 - pair_share) * (c + 1) / norm)
             sums = [np.bincount(row, np.where(is_common, x, 0), count) for x in (base, full, np.ones(len(tokens)))]

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm import language, toxicity
+from sensorlake.llm import language, perplexity, toxicity
 from sensorlake.llm.fingerprints import with_fingerprints
 from sensorlake.llm.perplexity import score_texts
 from sensorlake.llm.samples import Remembered
@@ -32,6 +32,22 @@ def test_base_scores_are_those_of_plain_counting(spark):
         assert r.base_score == pytest.approx(base)
 
 
+def test_every_pair_counts_whatever_the_slices(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(400)}" for _ in range(200)) for _ in range(100)]  # most pairs occur once
+    tokens = [[None, *t.split(), "\n"] for t in texts]
+    words, pairs = Counter(x for t in tokens for x in t), Counter(p for t in tokens for p in zip(t, t[1:]))
+    total, level = sum(words.values()) - len(texts), lambda n: perplexity.BASE ** math.floor(math.log(n, perplexity.BASE) + 1e-9)
+    single = lambda x: (words[x] + 1) / (total + len(words))
+    share = lambda p: perplexity.PAIR_SHARE * min(1.0, level(pairs[p]) / (level(words[p[0]]) * perplexity.BASE))
+    wanted = [sum(math.log10(share(p) + (1 - perplexity.PAIR_SHARE) * single(p[1])) for p in zip(t, t[1:])) for t in tokens]
+    whole = [r.score for r in score_texts(rows(spark, texts), F.lit(True)).orderBy("doc_id").collect()]
+    monkeypatch.setattr(perplexity, "SLICE_REGIONS", 3)
+    sliced = [r.score for r in score_texts(rows(spark, texts), F.lit(True)).orderBy("doc_id").collect()]
+    # The filter takes a few counts for one level more, which moves a sum of 201 logarithms by less than this.
+    assert whole == pytest.approx(wanted, rel=1e-3) and sliced == pytest.approx(whole)
+
+
 def test_language_of_texts_and_of_none(spark):
     table = rows(spark, TEXTS * 4)
     got = language.identify_language(table, language.train(table)).orderBy("doc_id").collect()
