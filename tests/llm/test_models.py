@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import language, perplexity, toxicity
-from sensorlake.llm.fingerprints import with_fingerprints
+from sensorlake.llm.fingerprints import likeness, spot_duplicates, with_fingerprints
 from sensorlake.llm.perplexity import score_texts
 from sensorlake.llm.samples import Remembered
 
@@ -78,6 +78,19 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert got[0]["print"] == got[6]["print"] != got[1]["print"] and got[2]["print"] == got[3]["print"]
 
 
+def test_texts_without_common_words_differ_after_their_start(spark):
+    rng = random.Random(3)
+    listed = lambda n: " ".join(f"item{rng.randrange(10**6)}" for _ in range(n))  # invented lists
+    ends = [listed(60) for _ in range(3)]
+    texts = ["one same start " + end for end in ends] + ["one same start " + ends[0] + " more", "one same start " + listed(4), "one same start " + listed(4)]
+    table = rows(spark, texts + ["the cat and the dog and the bird"] * 40)
+    prints = [r["print"] for r in with_fingerprints(table, {"text": "print"}).orderBy("doc_id").collect()]
+    assert max(likeness(prints[0], prints[1]), likeness(prints[1], prints[2])) < 0.1 and likeness(prints[0], prints[3]) > 0.8
+    assert prints[4] != prints[5]
+    groups = {r.doc_id: r.component_id for r in spot_duplicates(table).collect()}
+    assert [groups[i] for i in range(6)] == [0, 1, 2, 0, 4, 5]
+
+
 def test_empty_tables(spark):
     none = rows(spark).limit(0)
     assert score_texts(none, F.lit(True)).collect() == []
