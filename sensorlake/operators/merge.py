@@ -16,6 +16,8 @@ from sensorlake.schemas import SERIES, STAT_VALUES
 HISTORY_KEY = [*SERIES, "timestamp"]
 STATISTICS_KEY = [*SERIES, "date"]
 HISTORY_COLUMNS = [*HISTORY_KEY, "sensor_value", "date", "seq"]
+# Where the log record behind a history row stands, beside its offset in ``seq``.
+LOG_POSITION = ["record_ts", "partition"]
 STATISTICS_COLUMNS = [*STATISTICS_KEY, *STAT_VALUES]
 
 
@@ -34,22 +36,21 @@ def upsert_history_by_seq(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return last_write_wins(both, HISTORY_KEY, ["seq"], ["sensor_value", "date", "seq"]).select(*HISTORY_COLUMNS)
 
 
-def upsert_history_from_log(stored: DataFrame, readings: DataFrame,
-                            log_order=("record_ts", "partition", "offset")) -> DataFrame:
+def upsert_history_from_log(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """History after adding envelope-log ``readings``.
 
-    Any incoming reading beats a stored row; among incoming readings the
-    greatest log position wins.  Incoming winners carry their log offset as
-    ``seq``.
+    A reading from the log beats a row that came from elsewhere; among rows from the log
+    the greatest position (record_ts, partition, offset) wins.  Rows from the log carry
+    their offset as ``seq`` and the rest of their position in LOG_POSITION, so readings
+    that arrive later, but stand earlier in the log, cannot overwrite them.
     """
-    order = ["_src", *log_order]
-    s = stored.select(*HISTORY_COLUMNS, F.lit(0).alias("_src"),
-                      *[F.lit(None).cast(t).alias(c) for c, t in
-                        zip(log_order, ["timestamp", "int", "long"])])
-    i = readings.select(*HISTORY_KEY, "sensor_value", utc_date(F.col("timestamp")).alias("date"),
-                        F.col("offset").alias("seq"), F.lit(1).alias("_src"), *log_order)
-    both = s.unionByName(i)
-    return last_write_wins(both, HISTORY_KEY, order, ["sensor_value", "date", "seq"]).select(*HISTORY_COLUMNS)
+    if LOG_POSITION[0] not in stored.columns:
+        stored = stored.withColumns({"record_ts": F.lit(None).cast("timestamp"), "partition": F.lit(None).cast("int")})
+    incoming = readings.select(*HISTORY_KEY, "sensor_value", utc_date(F.col("timestamp")).alias("date"),
+                               F.col("offset").alias("seq"), *LOG_POSITION)
+    both = stored.select(*HISTORY_COLUMNS, *LOG_POSITION).unionByName(incoming)
+    return last_write_wins(both.withColumn("_logged", F.col("partition").isNotNull()), HISTORY_KEY,
+                           ["_logged", *LOG_POSITION, "seq"], ["sensor_value", "date", "seq", *LOG_POSITION])
 
 
 def replace_statistics(stored: DataFrame, computed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sensorlake.operators import ingest as ops
 from sensorlake.operators import statistics as st
 from sensorlake.operators.lateness import late_by_stream_time, mark_late, stream_times
 from sensorlake.schemas import SERIES, STAT_VALUES
-from sensorlake.settings import GRACE
+from sensorlake.settings import GRACE, shared_dir
 from sensorlake.plans.ingest import ENVELOPE_INGEST_SQL, MESSAGE_INGEST_SQL, TOPIC_PARSE_SQL
 from sensorlake.sources import (
     read_device_messages,
@@ -114,9 +114,8 @@ def date_to_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_readings_report(spark: SparkSession, tables_dir: str, grace: dt.timedelta = GRACE) -> DataFrame:
     """Message readings that reach the history but miss the statistics' grace."""
-    # Block sizes come from the landed seq column alone, not from the parsed readings.
-    row = read_device_messages(spark, tables_dir).agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    timed = stream_times(_message_readings(spark, tables_dir), span=(row[0], row[1], row[2]))
+    shared_dir(spark)
+    timed = stream_times(_message_readings(spark, tables_dir), ["seq"])
     return (timed.where(late_by_stream_time(F.col("timestamp"), F.col("stream_time"), grace))
             .select("seq", *SERIES, "timestamp", "stream_time"))
 

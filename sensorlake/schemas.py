@@ -59,6 +59,17 @@ SERIES = ["sensor_type", "sensor_number", "board_uuid"]
 # Columns of the stored statistics, in table order.
 STAT_VALUES = ["min_value", "max_value", "mean_value", "median_value"]
 
+# A stream's saved counts: how many readings of a value the statistics hold and miss.
+VALUE_COUNTS = T.StructType([
+    T.StructField("sensor_type", T.StringType()),
+    T.StructField("sensor_number", T.IntegerType()),
+    T.StructField("board_uuid", T.StringType()),
+    T.StructField("sensor_value", T.DoubleType()),
+    T.StructField("_n_value", T.LongType()),
+    T.StructField("_n_missed", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
 # Storage layout: the history is laid out by sensor type and UTC date, the
 # statistics by UTC date, so a dashboard query for one type and time range
 # reads only its own folders.

@@ -18,13 +18,14 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from sensorlake import schemas
 from sensorlake.functions.times import utc_date
 from sensorlake.operators.merge import (
     HISTORY_COLUMNS,
     STATISTICS_COLUMNS,
+    STATISTICS_KEY,
     replace_statistics,
     upsert_history_by_seq,
     upsert_history_from_log,
@@ -114,6 +115,10 @@ class _Table:
         """The table's rows in table column order."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def _stored(self) -> DataFrame:
+        """The rows that a merge starts from."""
+        return self.read()
+
     def load(self, rows: DataFrame) -> "_Table":
         """Replace the folders present in ``rows`` with exactly ``rows``."""
         _overwrite_partitions(rows.select(*self.columns), self.path, self.layout)
@@ -129,7 +134,7 @@ class _Table:
         self.ensure()
         incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = _touched(self.read(), incoming, self.layout, known)
+            touched = _touched(self._stored(), incoming, self.layout, known)
             merged = merge(touched, incoming).checkpoint(eager=True)
             _overwrite_partitions(merged, self.path, self.layout)
         finally:
@@ -149,6 +154,22 @@ class HistoryTable(_Table):
 
     def upsert_from_log(self, readings: DataFrame) -> "HistoryTable":
         """Add envelope-log readings; incoming beats stored, later log position wins."""
+        return self._merge(readings.withColumn("date", _date(readings)), lambda stored, incoming:
+                           upsert_history_from_log(stored, incoming).select(*self.columns))
+
+
+class LogHistoryTable(HistoryTable):
+    """A history fed from the envelope log in any order.
+
+    Its files keep each row's place in the log beside the history's own columns.
+    """
+
+    def _stored(self) -> DataFrame:
+        fields = [*self.schema.fields, StructField("record_ts", TimestampType()), StructField("partition", IntegerType())]
+        return self.spark.read.schema(StructType(fields)).parquet(self.path)
+
+    def upsert_from_log(self, readings: DataFrame) -> "LogHistoryTable":
+        """Add envelope-log readings; the latest in the log wins, whenever it arrives."""
         return self._merge(readings.withColumn("date", _date(readings)), upsert_history_from_log)
 
 
@@ -166,6 +187,17 @@ class StatisticsTable(_Table):
         known = None if days is None else [{"date": d} for d in days]
         return self._merge(computed, replace_statistics, known)
 
+    def revise(self, keys: DataFrame, computed: DataFrame, days: list) -> "StatisticsTable":
+        """The rows of ``keys``, which lie in ``days``, become exactly those in ``computed``."""
+        self.ensure()
+        stored = self.read().where(F.col("date").isin(days)).join(keys, STATISTICS_KEY, "left_anti")
+        merged = stored.unionByName(computed.select(*self.columns)).checkpoint(eager=True)
+        _overwrite_partitions(merged, self.path, self.layout)
+        left = {row["date"] for row in merged.select("date").distinct().collect()}
+        for day in set(days) - left:
+            _write_without_rows(self.spark, f"{self.path}/date={day}", self.schema, self.layout)
+        return self
+
     def replace_days(self, computed: DataFrame, first_day, last_day) -> "StatisticsTable":
         """Drop every stored row dated in [first_day, last_day]; add ``computed``.
 

@@ -20,7 +20,7 @@ def test_grace_steps(spark):
     df = spark.createDataFrame([(s, "h", 1, "B", t, v) for s, t, v in steps], SCHEMA)
     late = {r.seq: r.late for r in mark_late(df, ["seq"]).collect()}
     assert late == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: False}
-    timed = {r.seq: r.late for r in stream_times(df, rows_per_block=2)
+    timed = {r.seq: r.late for r in stream_times(df, ["seq"])
              .select("seq", late_by_stream_time(F.col("timestamp"), F.col("stream_time")).alias("late")).collect()}
     assert timed == late
 

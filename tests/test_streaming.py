@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from sensorlake.plans.streams import envelope_stream_job, message_stream_job
 from sensorlake.plans.tables import readings_upsert
 from tests import model
-from tests.conftest import SMALL, rows_of
+from tests.conftest import SMALL, rows_of, utc
 
 
 def land_in_order(src_folder, table, dest_folder, order, parts):
@@ -93,7 +93,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     job = envelope_stream_job(spark, str(land), out_dir=out, max_files_per_trigger=1)
     before = sorted(tuple(r) for r in job.statistics.read().collect() if not any(
         isinstance(v, float) and math.isnan(v) for v in r))
-    last = max(int(p.name.split("=")[1]) for p in (tmp_path / "out" / "clock").iterdir() if p.name.startswith("batch_id="))
+    last = max(int(p.name) for p in (tmp_path / "out" / "_checkpoint" / "commits").iterdir() if p.name.isdigit())
     files = sorted((land / "envelope_records.parquet").glob("part-*.parquet"))
     job.process_batch(spark.read.parquet(str(files[-1])), last)
     after = sorted(tuple(r) for r in job.statistics.read().collect() if not any(
@@ -155,7 +155,7 @@ def test_grace_steps_one_run_each(spark, tmp_path):
             env = {"sensorType": "humidity", "sensorNumber": 1, "boardUuid": "B1",
                    "timestamp": int(ts.timestamp() * 1000), "value": str(v)}
             rows.append({"key": None, "value": json.dumps(env).encode(), "topic": "log", "partition": 0,
-                         "offset": offset, "timestamp": ts + dt.timedelta(seconds=1), "timestamp_type": 0})
+                         "offset": offset, "timestamp": at(3, 0, 0, offset), "timestamp_type": 0})
         schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
                             ("partition", pa.int32()), ("offset", pa.int64()),
                             ("timestamp", pa.timestamp("us", tz="UTC")), ("timestamp_type", pa.int32())])
@@ -241,3 +241,52 @@ def test_messages_in_any_file_order_give_the_same_tables(spark, tmp_path):
             job.history.read(), job.read_current(), job.read_windows(), job.read_rejects().drop("batch_id"))]
 
     assert tables(str(tmp_path / "land"), "two") == tables(SMALL, "one")
+
+
+def split_by_partition(folder, partitions):
+    """Write the envelope log as one file for each log partition, read in the given order."""
+    land = folder / "envelope_records.parquet"
+    os.makedirs(land)
+    rows = pq.read_table(os.path.join(SMALL, "envelope_records.parquet"))
+    for i, partition in enumerate(partitions):
+        part = land / f"part-{i}.parquet"
+        pq.write_table(rows.filter([p == partition for p in rows["partition"].to_pylist()]), str(part))
+        os.utime(part, (time.time() - 100 + i,) * 2)
+    return str(folder)
+
+
+def test_log_partitions_in_any_order_give_the_tables_of_one_batch(spark, tmp_path):
+    partitions = sorted({r["partition"] for r in rows_of(SMALL, "envelope_records")})
+    readings = model.envelope_readings(rows_of(SMALL, "envelope_records"))
+    flags = model.late_flags(readings, lambda r: (r["record_ts"], r["partition"], r["offset"]))
+    late = {(r["partition"], r["offset"]) for r in readings if flags[id(r)]}
+
+    def tables(folder, out):
+        job = envelope_stream_job(spark, folder, out_dir=str(tmp_path / out), max_files_per_trigger=1)
+        missed = {(r.partition, r.offset) for r in job.read_missed().collect()}
+        assert missed == late
+        return [sorted(map(repr, df.collect())) for df in (job.history.read(), job.statistics.read(), job.read_counts())]
+
+    one = tables(SMALL, "one")
+    for number, order in enumerate((partitions[::-1], partitions[1:] + partitions[:1])):
+        assert tables(split_by_partition(tmp_path / f"land-{number}", order), f"out-{number}") == one
+
+
+def test_day_left_without_counted_readings_loses_its_row(spark, tmp_path):
+    """The only reading of a day is counted, then a record before it in the log closes the day."""
+    from sensorlake.streaming import SensorStream
+    job = SensorStream(spark, str(tmp_path / "out"))
+
+    def batch(offset, record_ts, ts):
+        # A made-up envelope for the test.
+        value = ('{"sensorType": "h", "sensorNumber": 1, "boardUuid": "B", "timestamp": %d, "value": "1"}'
+                 % (ts.timestamp() * 1000)).encode()
+        return spark.createDataFrame([(None, value, "log", 0, offset, record_ts, 0)],
+                                     spark.read.parquet(os.path.join(SMALL, "envelope_records.parquet")).schema)
+
+    job.process_batch(batch(5, utc(2024, 1, 9), utc(2024, 1, 1, 12)), 0)
+    assert [r.date.day for r in job.statistics.read().collect()] == [1]
+    job.process_batch(batch(4, utc(2024, 1, 8), utc(2024, 1, 3)), 1)
+    assert [r.date.day for r in job.statistics.read().collect()] == [3]
+    assert {(r.date.day, r.counted, r.missed) for r in job.read_counts().collect()} == {(1, 0, 1), (3, 1, 0)}
+    assert job.history.read().count() == 2
