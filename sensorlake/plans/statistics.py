@@ -200,14 +200,14 @@ SELECT * FROM (
 ) WHERE rank <= 10
 """
 
-_STATS_SELECT = """
+STATS_SELECT = """
   CAST(min(sensor_value) AS FLOAT) AS min_value, CAST(max(sensor_value) AS FLOAT) AS max_value,
   CAST(avg(sensor_value) AS FLOAT) AS mean_value, CAST(median(sensor_value) AS FLOAT) AS median_value
 """
 
 MESSAGE_DAILY_STATISTICS_SQL = """
 SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
-""" + _STATS_SELECT + """
+""" + STATS_SELECT + """
 FROM (""" + MESSAGE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
 """
 
@@ -250,7 +250,7 @@ FROM (""" + _LATENESS_SQL + """) WHERE late
 
 LATE_MESSAGE_STATISTICS_SQL = """
 SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', "timestamp") AS DATE) AS "date",
-""" + _STATS_SELECT + """
+""" + STATS_SELECT + """
 FROM (""" + _LATENESS_SQL + """) WHERE NOT late GROUP BY 1, 2, 3, 4
 """
 
@@ -272,7 +272,7 @@ FROM (""" + MESSAGE_INGEST_SQL + """)
 _KEY_DAY = 'sensor_type, sensor_number, board_uuid, CAST(timezone(\'UTC\', "timestamp") AS DATE) AS "date"'
 
 DAILY_STATS_SQL = """
-SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """
+SELECT """ + _KEY_DAY + """, """ + STATS_SELECT + """
 FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
 """
 
@@ -294,13 +294,13 @@ SELECT """ + _KEY_DAY + """, median(sensor_value) AS median_value FROM (""" + EN
 
 RECORD_TIME_STATISTICS_SQL = """
 SELECT sensor_type, sensor_number, board_uuid, CAST(timezone('UTC', record_ts) AS DATE) AS "date",
-""" + _STATS_SELECT + """
+""" + STATS_SELECT + """
 FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4
 """
 
 PROCESSING_DATE_STATISTICS_SQL = """
 SELECT * FROM (
-  SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """,
+  SELECT """ + _KEY_DAY + """, """ + STATS_SELECT + """,
          CAST(timezone('UTC', record_ts) AS DATE) AS processing_date
   FROM (""" + ENVELOPE_INGEST_SQL + """) GROUP BY 1, 2, 3, 4, 9
 ) QUALIFY row_number() OVER (PARTITION BY sensor_type, sensor_number, board_uuid, "date"
@@ -322,7 +322,7 @@ l AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
   FROM r
 )
-SELECT """ + _KEY_DAY + """, """ + _STATS_SELECT + """
+SELECT """ + _KEY_DAY + """, """ + STATS_SELECT + """
 FROM l
 WHERE NOT coalesce(timezone('UTC', CAST(CAST(timezone('UTC', "timestamp") AS DATE) + 1 AS TIMESTAMP))
                    <= stream_time - INTERVAL 1 HOUR, false)
