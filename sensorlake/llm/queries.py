@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import language, quality, toxicity
 from sensorlake.llm.decontamination import benchmark_overlaps
+from sensorlake.llm.divergence import source_divergence
 from sensorlake.llm.packing import pack
 from sensorlake.llm.perplexity import score_texts
 from sensorlake.llm.repeats import distinct_texts, text_key, without_repeats
 from sensorlake.llm.samples import in_fold, with_labels
+from sensorlake.llm.simhash import simhash_duplicates
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.llm.token_files import read_token_files, write_token_files
 from sensorlake.settings import new_run_dir
@@ -95,3 +97,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.train(measured.join(labels, "doc_id"))
     return quality.score_quality(measured, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined into components by 64-bit fingerprints that differ in four bits or fewer."""
+    return simhash_duplicates(documents(spark, tables_dir), words=4, radius=4)
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of each source is from other sources and from its whole language."""
+    return source_divergence(documents(spark, tables_dir), least_documents=3, top=200)

@@ -3,6 +3,7 @@ loop over words. Used inside Arrow tasks by the text operators."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 #: The same and all ASCII punctuation, for comparing wording only.
 NOT_WORDING = SPACE.copy()
 NOT_WORDING[[b for b in range(128) if not chr(b).isalnum()]] = True
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -127,3 +129,14 @@ def schema_with(rows: DataFrame, kind: str, *names: str) -> StructType:
     for name in names:
         schema = schema.add(name, kind)
     return schema
+
+
+def text_parts(text: str | None, size: int = 1_000_000) -> Iterator[bytes]:
+    """A text's UTF-8 bytes with A-Z lower-cased, cut before white space into parts of about `size`."""
+    data = (text or "").encode().lower()
+    at = 0
+    while at < len(data):
+        gap = _GAP.search(data, at + size)
+        end = gap.start() if gap else len(data)
+        yield data[at:end]
+        at = end
