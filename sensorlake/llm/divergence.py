@@ -9,7 +9,7 @@ Only terms that occur travel, cut into blocks, so a list is bounded whatever its
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,7 @@ from sensorlake.llm.text import text_parts
 #: Letters of any script: all but ASCII signs, digits and white space. UTF-8 bytes above 127 belong to letters.
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 #: Different terms that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 1_000_000
 #: Terms of a language in one block.
 BLOCK_TERMS = 50_000
 #: Shares are whole numbers, this many to the whole.
@@ -30,33 +30,36 @@ SCALE = 1_000_000_000
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """`lang, source, term, n, documents`: occurrences of each term, and documents that have it.
+    """`lang, source, term, n, documents`: occurrences of each term in each source, and, in
+    rows without a source, how many documents of the language have it.
 
     A-Z is lower-cased; null is read as an empty string in every column.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[tuple] = Counter()
-        found: Counter[tuple] = Counter()
+        total: defaultdict[tuple, Counter[bytes]] = defaultdict(Counter)  # by language and source
+        found: defaultdict[tuple, Counter[bytes]] = defaultdict(Counter)  # by language
         for batch in batches:
             for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
-                terms: Counter[bytes] = Counter()
-                for part in text_parts(text):
-                    terms.update(TERM.findall(part))
-                for term, n in terms.items():
-                    total[lang, source, term] += n
-                    found[lang, source, term] += 1
-                if len(total) > COUNTED:
-                    yield counted(total, found)
-                    total.clear()
-                    found.clear()
-        yield counted(total, found)
-
-    def counted(total: Counter[tuple], found: Counter[tuple]) -> pa.RecordBatch:
-        langs, sources, terms = zip(*total) if total else ((), (), ())
-        return pa.record_batch([pa.array(langs, pa.string()), pa.array(sources, pa.string()),
-                                pa.array(terms, pa.binary()).cast(pa.string()), pa.array(total.values(), pa.int64()),
-                                pa.array(found.values(), pa.int64())], ["lang", "source", "term", "n", "documents"])
+                parts = [TERM.findall(part) for part in text_parts(text)]
+                for terms in parts:
+                    total[lang, source].update(terms)
+                found[lang, None].update(set().union(*parts))
+            if sum(map(len, total.values())) > COUNTED:
+                yield from counted(total, found)
+                total.clear()
+                found.clear()
+        yield from counted(total, found)
+
+    def counted(*counters: dict[tuple, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
+        for counts, column in zip(counters, ("n", "documents")):
+            for (lang, source), terms in counts.items():
+                numbers = pa.array(terms.values(), pa.int64())
+                none = pa.array(np.zeros(len(terms), np.int64))
+                yield pa.record_batch([pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
+                                       pa.array(terms.keys(), pa.binary()).cast(pa.string()),
+                                       *((numbers, none) if column == "n" else (none, numbers))],
+                                      ["lang", "source", "term", "n", "documents"])
 
     rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     return rows.mapInArrow(count, "lang string, source string, term string, n long, documents long").groupBy(
@@ -92,7 +95,7 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top: int =
         F.col("documents") >= least_documents).drop("documents")
     kept = _numbered(kept)
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    own = counts.drop("documents").join(kept, ["lang", "term"])
+    own = counts.where("source is not null").drop("documents").join(kept, ["lang", "term"])
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = groups.join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
     groups = groups.withColumn("absent", F.when(F.col("terms") > 0, share(F.lit(1).cast("long"), F.col("total") + F.col("terms")))).checkpoint()

@@ -25,13 +25,14 @@ LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Different runs that a task counts before it passes them on.
 COUNTED = 500_000
 #: Words to a cell of the tree that deals them to tasks.
-CELL_WORDS = 4_000
-#: Words, chosen by their hashes, from which the splits of that tree are read.
-SAMPLE_WORDS = 50_000
+CELL_WORDS = 50_000
+#: About so many words, chosen by their hashes, from which the splits of that tree are read.
+SAMPLE_WORDS = 20_000
 #: Points of a leaf inside a task.
 _LEAF = 24
-#: Letters are counted modulo this number, which only lowers distances.
+#: Letters are counted modulo this number and up to the next one, which only lowers distances.
 _COUNTS = 32
+_MOST = 100
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """`word, n`: how often each run of letters occurs in all texts, with A-Z lower-cased.
@@ -96,7 +97,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     """
     total = words.count()
     depth = max(0, int(np.ceil(np.log2(max(1, total / CELL_WORDS)))))
-    sample = [r["word"] for r in words.where(F.char_length("word") <= 64).select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()] if depth else []
+    chosen = (F.char_length("word") <= 64) & (F.pmod(F.xxhash64("word"), F.lit(total // SAMPLE_WORDS + 1)) == 0)
+    sample = [r["word"] for r in words.where(chosen).select("word").collect()] if depth else []
     splits = _splits(letter_counts(_latin(sample)), depth)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +106,8 @@ def neighbours(words: DataFrame) -> DataFrame:
             latin = _latin(batch["word"].to_pylist())
             lengths = np.char.str_len(latin).astype(np.int64)
             row, cell, gap = _cells(letter_counts(latin), splits)
-            for change in (None, -1, 0, 1):
-                # Stored once, in the cell without a gap; sought among words one letter shorter, as long, one longer.
+            for change in (None, 0, 1):
+                # Stored once, in the cell without a gap; sought among words as long and one letter longer.
                 at = np.flatnonzero(gap == 0 if change is None else gap <= (1 if change else 2))
                 yield pa.record_batch(
                     [cell[at], lengths[row[at]] + (change or 0), np.full(len(at), change is not None),
@@ -119,7 +121,7 @@ def neighbours(words: DataFrame) -> DataFrame:
                 seeks = group["seeks"].to_numpy()
                 stored, seeking = group.filter(pa.array(~seeks)), group.filter(pa.array(seeks))
                 if stored.num_rows and seeking.num_rows:
-                    yield _nearest(stored, seeking)
+                    yield from _nearest(stored, seeking)
 
     dealt = words.mapInArrow(deal, "cell long, length long, seeks boolean, word string, n long")
     found = (dealt.repartition("cell", "length").sortWithinPartitions("cell", "length")
@@ -149,7 +151,7 @@ def letter_counts(words: np.ndarray) -> np.ndarray:
     codes = _letters(words)
     row, column = np.nonzero(codes)
     place = row * _COUNTS + codes[row, column] % _COUNTS
-    return np.bincount(place, minlength=len(words) * _COUNTS).reshape(-1, _COUNTS).astype(np.int32)
+    return np.minimum(np.bincount(place, minlength=len(words) * _COUNTS), _MOST).reshape(-1, _COUNTS).astype(np.int8)
 
 
 def _middle(points: np.ndarray) -> tuple[int, int] | None:
@@ -201,25 +203,36 @@ def _cells(counts: np.ndarray, splits: dict[int, tuple[int, int]]) -> tuple[np.n
     return tuple(np.concatenate(parts).astype(np.int64) for parts in zip(*found))
 
 
-def _nearest(stored: pa.Table, seeking: pa.Table) -> pa.RecordBatch:
-    """For each seeking word, how many stored words are one edit away and the best of them."""
+def _nearest(stored: pa.Table, seeking: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each word, how many words of the other table are one edit away and the best of them.
+
+    Longer words are only stored, so what is found between two lengths counts for both sides.
+    """
     own, others = _latin(seeking["word"].to_pylist()), _latin(stored["word"].to_pylist())
     pairs = [np.zeros((2, 0), np.int64)]
-    lengths = np.char.str_len(own)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        found = _in_box(letter_counts(own[rows]), letter_counts(others), 2 if length == np.char.str_len(others[0]) else 1)
-        for at in found:
-            a, b = rows[at[0]], at[1]
-            pairs.append(np.stack([a, b])[:, _one_edit(own[a], others[b])])
+    lengths, length = np.char.str_len(own), np.char.str_len(others[0])
+    points = letter_counts(others)
+    for shorter in (False, True):
+        rows = np.flatnonzero((lengths < length) == shorter)
+        if len(rows):
+            for at in _in_box(letter_counts(own[rows]), points, 1 if shorter else 2):
+                a, b = rows[at[0]], at[1]
+                pairs.append(np.stack([a, b])[:, _one_edit(own[a], others[b])])
     row, other = np.concatenate(pairs, axis=1)
-    n = stored["n"].to_numpy()
-    order = np.lexsort((others[other], -n[other], row))  # Latin-1 bytes sort as code points do
+    yield _best(seeking, row, stored, others, other)
+    back = lengths[row] < length
+    yield _best(stored, other[back], seeking, own, row[back])
+
+
+def _best(words: pa.Table, row: np.ndarray, near: pa.Table, latin: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """For each word in `row`, the number of its neighbours `other` and the most frequent one."""
+    n = near["n"].to_numpy()
+    order = np.lexsort((latin[other], -n[other], row))  # Latin-1 bytes sort as code points do
     row, other = row[order], other[order]
-    rows, first, near = np.unique(row, return_index=True, return_counts=True)
-    best = pa.array(other[first])
-    return pa.record_batch([seeking["word"].combine_chunks().take(pa.array(rows)), near, n[other[first]],
-                            stored["word"].combine_chunks().take(best)], ["word", "n_near", "best_n", "best"])
+    rows, first, count = np.unique(row, return_index=True, return_counts=True)
+    best = other[first]
+    return pa.record_batch([words["word"].combine_chunks().take(pa.array(rows)), count, n[best],
+                            near["word"].combine_chunks().take(pa.array(best))], ["word", "n_near", "best_n", "best"])
 
 
 def _in_box(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
@@ -230,7 +243,7 @@ def _in_box(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np
         inside, asking = todo.pop()
         box = points[inside]
         gaps = np.maximum(np.maximum(box.min(0) - queries[asking], queries[asking] - box.max(0)), 0)
-        asking = asking[gaps.sum(1) <= radius]
+        asking = asking[gaps.sum(1, dtype=np.int16) <= radius]
         if not len(asking):
             continue
         middle = _middle(box) if len(inside) > _LEAF else None
@@ -241,7 +254,7 @@ def _in_box(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np
         for at in range(0, len(inside), _LEAF):
             for first in range(0, len(asking), 1000):
                 some = asking[first:first + 1000]
-                far = abs(queries[some][:, None] - points[inside[at:at + _LEAF]][None]).sum(2)
+                far = abs(queries[some][:, None] - points[inside[at:at + _LEAF]][None]).sum(2, dtype=np.int16)
                 query, point = np.nonzero(far <= radius)
                 yield np.stack([some[query], inside[at + point]])
 
