@@ -28,8 +28,9 @@ COUNTED = 500_000
 CELL_WORDS = 50_000
 #: About so many words, chosen by their hashes, from which the splits of that tree are read.
 SAMPLE_WORDS = 20_000
-#: Points of a leaf inside a task.
+#: Points of a leaf inside a task, and pairs that are verified together.
 _LEAF = 24
+_PAIRS = 200_000
 #: Letters are counted modulo this number and up to the next one, which only lowers distances.
 _COUNTS = 32
 _MOST = 100
@@ -156,16 +157,14 @@ def letter_counts(words: np.ndarray) -> np.ndarray:
 
 def _middle(points: np.ndarray) -> tuple[int, int] | None:
     """The letter and count that part points most evenly, if any does."""
-    best = None
-    for letter in range(_COUNTS):
-        counts = np.bincount(points[:, letter])
-        below = np.cumsum(counts)[:-1]
-        if len(below):
-            at = int(np.argmin(abs(below - len(points) / 2)))
-            uneven = abs(below[at] - len(points) / 2)
-            if 0 < below[at] < len(points) and (best is None or uneven < best[0]):
-                best = (uneven, letter, at)
-    return best and best[1:]
+    # Few letters are repeated often in many words: the first few counts hold a good split.
+    below = np.stack([(points <= most).sum(0) for most in range(min(4, int(points.max())))] or [np.full(_COUNTS, len(points))])
+    most, letter = np.unravel_index(np.argmin(abs(2 * below - len(points))), below.shape)
+    if 0 < below[most, letter] < len(points):
+        return int(letter), int(most)
+    spread = points.max(0) - points.min(0)
+    letter = int(np.argmax(spread))
+    return (letter, int(points[:, letter].max()) - 1) if spread[letter] else None
 
 
 def _splits(sample: np.ndarray, depth: int) -> dict[int, tuple[int, int]]:
@@ -239,7 +238,11 @@ def _in_box(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np
     """Pairs (query, point) within `radius`, found by going down a k-d tree of the points
     with all queries that are near enough to each box."""
     todo = [(np.arange(len(points)), np.arange(len(queries)))]
+    found, size = [np.zeros((2, 0), np.int64)], 0
     while todo:
+        if size > _PAIRS:
+            yield np.concatenate(found, axis=1)
+            found, size = found[:1], 0
         inside, asking = todo.pop()
         box = points[inside]
         gaps = np.maximum(np.maximum(box.min(0) - queries[asking], queries[asking] - box.max(0)), 0)
@@ -256,7 +259,9 @@ def _in_box(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np
                 some = asking[first:first + 1000]
                 far = abs(queries[some][:, None] - points[inside[at:at + _LEAF]][None]).sum(2, dtype=np.int16)
                 query, point = np.nonzero(far <= radius)
-                yield np.stack([some[query], inside[at + point]])
+                found.append(np.stack([some[query], inside[at + point]]))
+                size += len(query)
+    yield np.concatenate(found, axis=1)
 
 
 def _one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
