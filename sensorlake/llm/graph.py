@@ -77,6 +77,17 @@ def reach(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarr
     return first
 
 
+def representatives(near: Iterator[np.ndarray], count: int) -> Iterator[np.ndarray]:
+    """For each array of rows (of `count`) that something is linked with: one row of every
+    part that earlier arrays have not joined yet. Links to these alone connect the same."""
+    part = np.arange(count)
+    for rows in near:
+        parts = np.unique(part[rows])
+        if len(parts) > 1:
+            part[np.isin(part, parts)] = parts[0]
+        yield parts
+
+
 def connected(links: DataFrame) -> DataFrame:
     """`node, component` for every node in `links` (columns `a`, `b`, both bigint):
     component is the smallest node that it reaches.

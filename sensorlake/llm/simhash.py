@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.graph import connected
+from sensorlake.llm.graph import connected, representatives
 from sensorlake.llm.text import text_parts
 
 #: The seed of the shingle hashes (XXH64).
@@ -112,19 +112,7 @@ def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 def _links(own: np.ndarray, others: np.ndarray, radius: int) -> np.ndarray:
     """Links that connect whatever is close between two tiles: at most one for each fingerprint."""
     rows, columns = np.nonzero(np.bitwise_count((own[:, None] ^ others[None, :]).view(np.uint64)) <= radius)
-    group = np.arange(len(others))
-    a, b = [], []
-    for row, first, end in zip(*_runs(rows)):
-        groups = np.unique(group[columns[first:end]])
-        if len(groups) > 1:
-            group[np.isin(group, groups)] = groups[0]
-        a += [own[row]] * len(groups)
-        b += others[groups].tolist()
-    links = np.array([a, b], np.int64).reshape(2, -1)
-    return links[:, links[0] != links[1]]
-
-
-def _runs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct value of a sorted array with its first place and its end."""
-    values, first = np.unique(rows, return_index=True)
-    return values, first, np.append(first[1:], len(rows))
+    close, first = np.unique(rows, return_index=True)
+    joined = list(representatives(np.split(columns, first[1:]) if len(close) else [], len(others)))
+    a, b = np.repeat(own[close], [len(j) for j in joined]), others[np.concatenate([np.zeros(0, np.int64), *joined])]
+    return np.stack([a, b])[:, a != b]

@@ -14,17 +14,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.graph import connected, in_blocks, reach, whole_groups
+from sensorlake.llm.graph import connected, in_blocks, reach, representatives, whole_groups
 from sensorlake.llm.text import pieces, shingle_sets
 
 #: Counters of shingle frequency, one for many shingles; they only set the order.
 COUNTERS = 1 << 17
 _SLOT = np.uint64(64 - 17)
 #: Shingles of a group of documents that are compared in one task; a larger group is dealt out in blocks.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
+#: Documents of a larger group that are compared with all of it first.
+VISITORS = 8
 #: Longs of parity bits that bound how much two sets differ.
 PARITY_LONGS = 4
 
@@ -128,23 +130,61 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
-    """Links `a, b` that join all documents of a group whose sets really are similar."""
-    totals = groups.groupBy("component").agg(F.sum("n").alias("total"))
-    members = groups.join(totals, "component")
-    rows = texts.join(members, texts.doc_id == members.node).select("node", "component", "total", "text")
+    """Links `a, b` that join all documents of a group whose sets really are similar.
+
+    A group within BLOCK_SHINGLES is compared in one task. A larger one is dealt into
+    blocks, and a few of its documents visit every block; most of the group is usually
+    similar to one of them. Whatever they leave apart from the largest part then visits
+    every block as well, so that each pair not yet connected is compared somewhere.
+    """
+    totals = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    members = groups.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
+    large = members.where("blocks > 1")
+    order = Window.partitionBy("component").orderBy(F.xxhash64("node"), "node")
+    first = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= VISITORS).drop("place")
+    alone = members.where("blocks = 1").select("component", "block", F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), "node")
+    links = _compared(texts, alone.union(_visits(large, first)), words, percent, sets_of).checkpoint()
+    if large.isEmpty():
+        return links
+    reached = connected(links).select("node", F.col("component").alias("reached"))
+    large = large.join(reached, "node", "left").withColumn("reached", F.coalesce("reached", "node")).checkpoint()
+    most = large.groupBy("component", "reached").count().groupBy("component").agg(F.max_by("reached", "count").alias("most"))
+    apart = large.join(most, "component").where("reached <> most").select(members.columns)
+    return links.union(_compared(texts, _visits(large.select(members.columns), apart), words, percent, sets_of))
+
+
+def _visits(members: DataFrame, guests: DataFrame) -> DataFrame:
+    """`component, block, part, guest, node`: members in their own blocks, and guests in every
+    block of their group. Many guests come in parts, each of which meets all members."""
+    parts = guests.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    stay = members.join(parts, "component").select(
+        "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("guest"), "node")
+    come = guests.join(parts, "component").select(
+        "component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(True).alias("guest"), "node")
+    return stay.union(come)
+
+
+def _compared(texts: DataFrame, visits: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
+    """Links `a, b` between similar texts that meet: guests with all, or all with all where none came."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["component", "block"]):
-            node = table["node"].to_numpy()
-            root = np.arange(len(node))
+        for table, bounds in whole_groups(batches, ["component", "block", "part"]):
+            node, guest = table["node"].to_numpy(), table["guest"].to_numpy()
             for first, end in zip(bounds[:-1], bounds[1:]):
                 shingles = [s for piece in pieces(table.slice(first, end - first).to_batches()) for s in sets_of(piece["text"], words)]
-                root[first:end] = first + reach(end - first, _similar(shingles, percent))
-            apart = root != np.arange(len(node))
-            yield pa.record_batch([node[apart], node[root[apart]]], ["a", "b"])
-
-    return in_blocks(rows, "total", "node", BLOCK_SHINGLES).select("component", "block", "node", "text").repartition(
-        "component", "block").sortWithinPartitions("component", "block", "node").mapInArrow(link, "a long, b long")
+                near, here = _similar(shingles, percent), node[first:end]
+                guests, rows = np.flatnonzero(guest[first:end]), np.arange(end - first)
+                if len(guests):
+                    joined = list(representatives((rows[near(i, rows)] for i in guests), len(rows)))
+                    a, b = np.repeat(here[guests], [len(j) for j in joined]), here[np.concatenate(joined)]
+                else:
+                    a, b = here, here[reach(len(rows), near)]
+                yield pa.record_batch([a[a != b], b[a != b]], ["a", "b"])
+
+    rows = texts.join(visits, texts.doc_id == visits.node).select("component", "block", "part", "guest", "node", "text")
+    return rows.repartition("component", "block", "part").sortWithinPartitions("component", "block", "part", "node").mapInArrow(
+        link, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray], percent: int):

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from sensorlake.llm import graph
+from sensorlake.llm import graph, similarity
 from sensorlake.llm.similarity import near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, component long, node string, token int"
@@ -68,6 +68,22 @@ def test_a_frequent_shingle_is_dealt_out_in_blocks_without_losing_links(spark, m
     assert found(spark, rows, 3, 90) == expected(rows, 3, 90)
 
 
+@pytest.mark.parametrize("visitors", [1, 8])
+def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeypatch, visitors):
+    """Chains of texts that each change a little: only neighbours in a chain are similar."""
+    monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(similarity, "VISITORS", visitors)
+    rng, rows = random.Random(9), []
+    for _ in range(3):
+        words = [f"w{rng.randrange(300)}" for _ in range(60)]
+        for step in range(14):
+            words = words[2:] + [f"x{rng.randrange(10**6)}", "end"]
+            rows += [" ".join(words)] + [edited(words, rng, 1)] * (step % 3 == 0)
+    rows = list(zip(rng.sample(range(1000), len(rows)), rows))
+    for percent in (60, 80, 90):
+        assert found(spark, rows, 2, percent) == expected(rows, 2, percent)
+
+
 def test_empty_table(spark):
     assert found(spark, [], 3, 90) == []
 
