@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import NOT_WORDING, hash_spans, mix, pieces, words
+from sensorlake.llm.text import NOT_WORDING, chain, hash_spans, mix, pieces, words
 
 #: Which words of a stretch count (1) and which may differ (0).
 MASKS = ("1101100101", "1011010011", "1110001011")
 SPAN = len(MASKS[0])
 #: Words compared on each side of a seed.
 REACH = 40
+#: Shorter items are only found as whole documents.
+RUN = 5
 #: Bits of the filter that tells most seeds of documents to be no seeds of the benchmark.
 FILTER_BITS = 1 << 25
 _PROBES = 3
@@ -36,14 +38,18 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least_words:
     fewer, and these are `least_share` of the passage. Returns a row for each document
     and item that share one: `doc_id, item_id, first_word, last_word, n_equal`, the words
     counted from 0, over all its passages, and the most words that agree in one.
-    Documents without a passage have no row. Items of fewer than SPAN words, null and
-    empty texts are never found. Rows that share an id are reported together.
+    Words are compared up to REACH words beyond a seed, so n_equal stays below that of a very
+    long passage. Items of fewer than SPAN words are found word for word as a whole, and
+    those of fewer than RUN words only in documents that hold nothing else, as so few words
+    meet by chance. Documents without a passage have no row; null and empty texts are
+    never found. Rows that share an id are reported together.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text").mapInArrow(
-        _seeds(None), _SEED_COLUMNS.format("string")).select(
+        _seeds(None, list(range(1, SPAN))), _SEED_COLUMNS.format("string")).select(
         "seed", F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
+    short = [r["item_words"] for r in items.where(F.col("item_words") < SPAN).select("item_words").distinct().collect()]
     hits = documents.select(F.col("doc_id").alias("id"), "text").mapInArrow(
-        _seeds(_filter(items)), _SEED_COLUMNS.format(dict(documents.dtypes)["doc_id"]))
+        _seeds(_filter(items), short), _SEED_COLUMNS.format(dict(documents.dtypes)["doc_id"]))
     found = hits.join(items, "seed").select("id", "item", "position", "item_words", "around", "item_around").mapInArrow(
         _compare(least_words, least_share), f"id {dict(documents.dtypes)['doc_id']}, item string, first_word int, last_word int, n_equal int")
     return found.groupBy(F.col("id").alias("doc_id"), F.col("item").cast(dict(benchmark.dtypes)["item_id"]).alias("item_id")).agg(
@@ -71,9 +77,9 @@ def _filter(items: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _seeds(known: np.ndarray | None):
+def _seeds(known: np.ndarray | None, short: list[int]):
     """Each seed of a text with the hashes of the words around it; of documents, only
-    seeds that pass the filter of `known` ones."""
+    seeds that pass the filter of `known` ones. Runs of `short` lengths are seeds too."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -82,23 +88,34 @@ def _seeds(known: np.ndarray | None):
             count = max(0, len(tokens) - SPAN + 1)
             row = np.searchsorted(found.rows, np.arange(count), "right") - 1
             fits = np.arange(count) + SPAN <= found.rows[row + 1]
-            padded = np.concatenate([np.zeros(REACH, np.uint64), tokens, np.zeros(REACH, np.uint64)])
+            padded = np.concatenate([np.zeros(REACH, np.uint64), tokens, np.zeros(SPAN + REACH, np.uint64)])
+            seeded = []
             for number, mask in enumerate(MASKS):
                 seeds = np.full(count, number + 1, np.uint64)
                 for k in (k for k in range(SPAN) if mask[k] == "1"):
                     seeds += tokens[k:k + count] * _ODD[k]
-                seeds = mix(seeds)
-                keep = fits.copy()
+                seeded.append((mix(seeds), fits))
+            held = np.diff(found.rows)
+            for length in (n for n in short if n <= len(tokens)):
+                # A short item is one run; a document has one at each word.
+                first = np.arange(len(tokens) - length + 1)
+                text = np.searchsorted(found.rows, first, "right") - 1
+                whole = held[text] == length
+                fit = first + length <= found.rows[text + 1]
+                seeded.append((mix(chain(tokens, length) + np.uint64(length)), whole if known is None or length < RUN else fit))
+            for seeds, fit in seeded:
+                keep = fit.copy()
                 for slot in _slots(seeds) if known is not None else ():
                     keep &= (known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
                 at = np.flatnonzero(keep)
                 for some in (at[i:i + 10_000] for i in range(0, len(at), 10_000)):
-                    first, end = found.rows[row[some]], found.rows[row[some] + 1]
+                    row = np.searchsorted(found.rows, some, "right") - 1
+                    first, end = found.rows[row], found.rows[row + 1]
                     place = some[:, None] + np.arange(-REACH, SPAN + REACH)
                     around = padded[place + REACH]
                     around[(place < first[:, None]) | (place >= end[:, None])] = 0
                     yield pa.record_batch(
-                        [seeds[some].view(np.int64), piece["id"].take(pa.array(row[some])), (some - first).astype(np.int32),
+                        [seeds[some].view(np.int64), piece["id"].take(pa.array(row)), (some - first).astype(np.int32),
                          (end - first).astype(np.int32), pa.array([a.tobytes() for a in around], pa.binary())],
                         ["seed", "id", "position", "n_words", "around"])
 
@@ -120,15 +137,16 @@ def _compare(least_words: int, least_share: float):
                 continue
             ours, theirs = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("around", "item_around"))
             equal = (ours == theirs) & (ours != 0)
+            span = np.minimum(SPAN, batch["item_words"].to_numpy())
             on, equal_on = _furthest(equal[:, REACH + SPAN:])
             back, equal_back = _furthest(equal[:, :REACH][:, ::-1])
             same = equal[:, REACH:REACH + SPAN].sum(1) + equal_on + equal_back
             wanted = np.minimum(least_words, np.ceil(least_share * batch["item_words"].to_numpy()))
-            keep = np.flatnonzero((same >= wanted) & (same >= least_share * (SPAN + on + back)))
+            keep = np.flatnonzero((same >= wanted) & (same >= least_share * (span + on + back)))
             position = batch["position"].to_numpy()[keep]
             yield pa.record_batch(
                 [batch["id"].take(pa.array(keep)), batch["item"].take(pa.array(keep)), (position - back[keep]).astype(np.int32),
-                 (position + SPAN - 1 + on[keep]).astype(np.int32), same[keep].astype(np.int32)],
+                 (position + span[keep] - 1 + on[keep]).astype(np.int32), same[keep].astype(np.int32)],
                 ["id", "item", "first_word", "last_word", "n_equal"])
 
     return compare

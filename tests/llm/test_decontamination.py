@@ -39,3 +39,11 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(none, items).collect() == []
     assert benchmark_overlaps(some, items.limit(0)).collect() == []
     assert benchmark_overlaps(some, items).count() == 1
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    items = [("eight", "which river runs through the old harbour town"), ("two", "the river"), ("one", "Yes")]
+    docs = [(1, "Which river runs through the old harbour town?"), (2, "x y which river runs through the old harbour town z"),
+            (3, "which river runs through the new harbour town"), (4, "the river"), (5, "see the river, yes"), (6, "yes"), (7, None), (8, "")]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, "eight", 0, 7, 8), (2, "eight", 2, 9, 8), (4, "two", 0, 1, 2), (6, "one", 0, 0, 1)]
