@@ -23,44 +23,67 @@ REPEAT_BYTES = 200
 SEQUENCE_BYTES = 8192
 
 
+def _named_apart(docs: DataFrame) -> DataFrame:
+    """The documents with only `doc_id` and `text` under their own names, so that no helper column clashes."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)])
+
+
+def _named_as(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs`, in order and under their names, from rows that were `_named_apart`."""
+    return rows.select([f"`{c}`" for c in _named_apart(docs).columns]).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, trained on the labels, finds unlikely to be toxic."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, tables_dir))
-    return scored.where(F.col("toxicity") < TOXIC).select(docs.columns)
+    scored = toxicity.score_toxicity(_named_apart(docs), queries.toxicity_model(spark, tables_dir))
+    return _named_as(scored.where(F.col("toxicity") < TOXIC), docs)
+
+
+def _one_row_of_each_text(docs: DataFrame) -> DataFrame:
+    """Add `key` and keep one row of each: that with the smallest id, if any has one.
+
+    Rows are chosen by key and id alone; texts are only compared where a row repeats both."""
+    keyed = docs.withColumn("key", text_key())
+    rows = keyed.groupBy("key", "doc_id").agg(F.count("*").alias("copies"))
+    chosen = rows.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copies")).alias("row")).select(
+        F.col("key").alias("chosen"), F.col("row.doc_id").alias("id"), "row.copies")
+    found = keyed.join(chosen, (keyed.key == chosen.chosen) & keyed.doc_id.eqNullSafe(chosen.id)).drop("chosen", "id")
+    repeated = found.where("copies > 1").groupBy("key").agg(F.first(F.struct(*[f"`{c}`" for c in keyed.columns])).alias("row")).select("row.*")
+    return found.where("copies = 1").drop("copies").union(repeated)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and all
     documents of null or empty text. Equal texts keep exactly one row, also if rows repeat
     an id or have none: a second copy would make the removal of repeated strings cut both."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    rows, size = _named_apart(docs), F.coalesce(F.octet_length("text"), F.lit(0))
     path = new_run_dir(spark, "distinct-texts")
-    docs.where(size > 0).withColumn("key", text_key()).groupBy("key").agg(
-        F.min_by(F.struct(*docs.columns), smallest).alias("row")).write.parquet(path)
-    texts = spark.read.parquet(path).select("key", "row.*")
+    _one_row_of_each_text(rows.where(size > 0)).write.parquet(path)
+    texts = spark.read.parquet(path)
     groups = near_duplicates(texts.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
     kept = texts.select("key", "doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key").groupBy(
-        "component_id").agg(F.min_by("key", smallest).alias("key"))
-    return texts.join(kept, "key", "left_semi").select(docs.columns).union(docs.where(size == 0))
+        "component_id").agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("key"))
+    return _named_as(texts.join(kept, "key", "left_semi").select(rows.columns).union(rows.where(size == 0)), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of REPEAT_BYTES that occur more than once, and drop documents of which nothing stays."""
+    """Cut strings of REPEAT_BYTES that occur more than once, and drop documents of which nothing stays.
+    A column `n_chars` follows the text."""
     kept = without_repeats(distinct_texts(docs), REPEAT_BYTES).where("n_removed > 0")
     kept = kept.select("key", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
-    rows = docs.withColumn("key", text_key()).join(kept, "key", "left").where("kept is null or kept <> ''")
-    text = F.coalesce("kept", "text")
-    changed = {"text": text} | ({"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(
-        F.char_length("kept")).cast(dict(docs.dtypes)["n_chars"])} if "n_chars" in docs.columns else {})
-    return rows.withColumns(changed).select(docs.columns)
+    rows = _named_apart(docs).withColumn("key", text_key()).join(kept, "key", "left").where("kept is null or kept <> ''")
+    changed = {"text": F.coalesce("kept", "text")}
+    if "n_chars" in docs.columns:
+        place = f"column {docs.columns.index('n_chars')}"
+        changed[place] = F.when(F.col("kept").isNull(), F.col(place)).otherwise(F.char_length("kept")).cast(dict(docs.dtypes)["n_chars"])
+    return _named_as(rows.withColumns(changed), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    keyed = docs.withColumn("key", text_key())
+    keyed = _named_apart(docs).withColumn("key", text_key())
     leaks = benchmark_overlaps(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
+    return _named_as(keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
