@@ -9,6 +9,7 @@ travels once, to the group in which it may have partners.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ COUNTERS = 1 << 17
 _SLOT = np.uint64(64 - 17)
 #: Shingles of a group of documents that are compared in one task; a larger group is dealt out in blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Blocks of a group whose pairs each have a task.
+FEW_BLOCKS = 4
 #: Documents of a larger group that are compared with all of it first.
 VISITORS = 8
 #: Longs of parity bits that bound how much two sets differ.
@@ -132,18 +135,27 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
 def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
     """Links `a, b` that join all documents of a group whose sets really are similar.
 
-    A group within BLOCK_SHINGLES is compared in one task. A larger one is dealt into
-    blocks, and a few of its documents visit every block; most of the group is usually
+    A group within BLOCK_SHINGLES is compared in one task. A larger one is first cut into
+    bands of length, each with the documents of the band below, as similar sets have
+    similar sizes. A band of a few blocks has a task for each pair of them. For one of
+    many blocks, a few of its documents visit every block; most of a group of near copies is
     similar to one of them. Whatever they leave apart from the largest part then visits
     every block as well, so that each pair not yet connected is compared somewhere.
     """
-    totals = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    members = groups.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
-    large = members.where("blocks > 1")
+    sizes = groups.groupBy("component").agg(F.sum("n").alias("size"))
+    # Slightly wide, so that rounding never parts two sizes at the very limit.
+    band = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 0.001)))
+    bands = F.when(F.col("size") > BLOCK_SHINGLES, F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    banded = groups.join(sizes, "component").withColumn("band", F.explode(bands)).select(
+        F.xxhash64("component", "band").alias("component"), "node", "n")
+    totals = banded.groupBy("component").agg(F.sum("n").alias("total")).withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES))
+    members = banded.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
+    few, large = members.where(F.col("blocks") <= FEW_BLOCKS), members.where(F.col("blocks") > FEW_BLOCKS)
     order = Window.partitionBy("component").orderBy(F.xxhash64("node"), "node")
     first = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= VISITORS).drop("place")
-    alone = members.where("blocks = 1").select("component", "block", F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), "node")
-    links = _compared(texts, alone.union(_visits(large, first)), words, percent, sets_of).checkpoint()
+    pairs = in_blocks(few.drop("block"), "total", "node", BLOCK_SHINGLES).select(
+        "component", F.col("block").cast("long").alias("block"), F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), "node")
+    links = _compared(texts, pairs.union(_visits(large, first)), words, percent, sets_of).checkpoint()
     if large.isEmpty():
         return links
     reached = connected(links).select("node", F.col("component").alias("reached"))

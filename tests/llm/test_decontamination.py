@@ -27,7 +27,7 @@ def test_finds_whole_and_edited_passages_and_leaves_others(spark):
     documents += [(200, None), (201, ""), (202, "w1 " * 3000), (203, " ".join(items[6])), (None, " ".join(items[1]))]
     rows = benchmark_overlaps(spark.createDataFrame([(i, t, 1, 2, "p") for i, t in documents], SCHEMA),
                               spark.createDataFrame(benchmark, "item_id int, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == wanted | {(None, 1)}
+    assert {(r.doc_id, r.item_id) for r in rows} == wanted | {(None, 1), (203, 6)}
     first = next(r for r in rows if r.doc_id == 2)
     assert (first.first_word, first.last_word, first.n_equal) == (50, 89, 40)
 

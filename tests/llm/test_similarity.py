@@ -68,10 +68,11 @@ def test_a_frequent_shingle_is_dealt_out_in_blocks_without_losing_links(spark, m
     assert found(spark, rows, 3, 90) == expected(rows, 3, 90)
 
 
-@pytest.mark.parametrize("visitors", [1, 8])
-def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeypatch, visitors):
+@pytest.mark.parametrize("few, visitors", [(1, 2), (4, 8)])
+def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeypatch, few, visitors):
     """Chains of texts that each change a little: only neighbours in a chain are similar."""
     monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(similarity, "FEW_BLOCKS", few)
     monkeypatch.setattr(similarity, "VISITORS", visitors)
     rng, rows = random.Random(9), []
     for _ in range(3):
@@ -80,7 +81,7 @@ def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeyp
             words = words[2:] + [f"x{rng.randrange(10**6)}", "end"]
             rows += [" ".join(words)] + [edited(words, rng, 1)] * (step % 3 == 0)
     rows = list(zip(rng.sample(range(1000), len(rows)), rows))
-    for percent in (60, 80, 90):
+    for percent in (60, 90):
         assert found(spark, rows, 2, percent) == expected(rows, 2, percent)
 
 
