@@ -26,12 +26,14 @@ COUNTERS = 1 << 17
 _SLOT = np.uint64(64 - 17)
 #: Shingles of a group of documents that are compared in one task; a larger group is dealt out in blocks.
 BLOCK_SHINGLES = 2_000_000
-#: Blocks of a group whose pairs each have a task.
-FEW_BLOCKS = 4
 #: Documents of a larger group that are compared with all of it first.
 VISITORS = 8
 #: Longs of parity bits that bound how much two sets differ.
 PARITY_LONGS = 4
+#: Most bits of a wide parity; one has about half as many bits as its set has shingles.
+WIDEST_PARITY = 1 << 16
+#: Wide parities that are compared in one task.
+BLOCK_PARITIES = 5_000
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, sets_of=shingle_sets) -> DataFrame:
@@ -52,11 +54,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, set
     texts = documents.select("doc_id", "text")
     rarity = _rarity(texts, words, sets_of)
     sets = texts.mapInArrow(_summaries(words, percent, rarity, sets_of),
-                            "doc_id long, n_shingles int, high long, low long, prefix array<long>, parity binary").checkpoint()
+                            "doc_id long, n_shingles int, high long, low long, prefix array<long>, parity binary, wide binary").checkpoint()
     classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-        F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
-    groups = connected(_meetings(classes, percent))
+        F.first("prefix").alias("prefix"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
+    groups = connected(_refined(connected(_meetings(classes, percent)), classes, percent))
     same_id = sets.where("doc_id is not null and n_shingles > 0").join(
         classes.select("high", "low", "node"), ["high", "low"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = connected(_verified(texts, groups.join(classes.select("node", "n"), "node"), words, percent, sets_of).union(same_id.where("a <> b")))
@@ -84,7 +86,7 @@ def _rarity(texts: DataFrame, words: int, sets_of) -> np.ndarray:
 def _summaries(words: int, percent: int, rarity: np.ndarray, sets_of):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            sizes, high, low, prefixes, parities = [], [], [], [], []
+            sizes, high, low, prefixes, parities, wide = [], [], [], [], [], []
             for shingles in sets_of(piece["text"], words):
                 size = len(shingles)
                 digest = xxhash.xxh3_128_intdigest(shingles.tobytes())
@@ -93,17 +95,68 @@ def _summaries(words: int, percent: int, rarity: np.ndarray, sets_of):
                 low.append((digest & (1 << 64) - 1) - (1 << 63))
                 order = np.argsort(rarity[shingles >> _SLOT], kind="stable")
                 prefixes.append(shingles[order[:size - (percent * size + 99) // 100 + 1 if size else 0]].view(np.int64))
-                odd = np.bincount((shingles & np.uint64(64 * PARITY_LONGS - 1)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).tobytes())
+                parities.append(_parity(shingles, 64 * PARITY_LONGS))
+                wide.append(_parity(shingles, max(64, min(1 << (size // 2).bit_length(), WIDEST_PARITY))))
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             yield pa.record_batch(
                 [piece["doc_id"], pa.array(sizes, pa.int32()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
                  pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *prefixes])),
-                 pa.array(parities, pa.binary())], ["doc_id", "n_shingles", "high", "low", "prefix", "parity"])
+                 pa.array(parities, pa.binary()), pa.array(wide, pa.binary())],
+                ["doc_id", "n_shingles", "high", "low", "prefix", "parity", "wide"])
 
     return summarise
 
 
+def _parity(shingles: np.ndarray, width: int) -> bytes:
+    """Whether an odd number of shingles falls on each of `width` bits. Two sets differ in
+    at least as many shingles as their parities do in bits."""
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _refined(groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links `a, b` that join all classes of a group that may be similar by their wide parities.
+
+    Rare shingles join many long documents that have little else in common. Parities as
+    wide as half of each set tell those apart before any text travels. Similar sets
+    have similar sizes, so only neighbouring bands of size are compared.
+    """
+    # Slightly wide, so that rounding never parts two sizes at the very limit.
+    band = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 0.001)))
+    rows = groups.join(classes.select("node", "n", "wide"), "node").withColumn("band", F.explode(F.array(band, band + 1)))
+    totals = rows.groupBy("component", "band").agg(F.count("*").alias("total")).where("total > 1")
+    rows = rows.join(totals, ["component", "band"]).withColumn("component", F.xxhash64("component", "band"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ["component", "block"]):
+            node, n = (table[c].to_numpy().astype(np.int64) for c in ("node", "n"))
+            for first, end in zip(bounds[:-1], bounds[1:]):
+                here, sizes = node[first:end], n[first:end]
+                bits = _folded(table["wide"].slice(first, end - first).to_pylist())
+
+                def near(i: int, others: np.ndarray) -> np.ndarray:
+                    differ = np.maximum(np.bitwise_count(bits[i] ^ bits[others]).sum(1, dtype=np.int64), abs(sizes[i] - sizes[others]))
+                    return (100 + percent) * differ <= (100 - percent) * (sizes[i] + sizes[others])
+
+                root = here[reach(len(here), near)]
+                yield pa.record_batch([here[here != root], root[here != root]], ["a", "b"])
+
+    return in_blocks(rows, "total", "node", BLOCK_PARITIES).select("component", "block", "node", "n", "wide").repartition(
+        "component", "block").sortWithinPartitions("component", "block", "node").mapInArrow(link, "a long, b long")
+
+
+def _folded(parities: list[bytes]) -> np.ndarray:
+    """Parities as rows of equal width: folding one in half gives that of half the width."""
+    width = min(map(len, parities))
+    rows = []
+    for parity in parities:
+        row = np.frombuffer(parity, np.uint8)
+        while len(row) > width:
+            row = row[:len(row) // 2] ^ row[len(row) // 2:]
+        rows.append(row)
+    return np.stack(rows).view(np.uint64)
+
+
 def _meetings(classes: DataFrame, percent: int) -> DataFrame:
     """Links `a, b` that join all classes that share a rare shingle and pass the filters."""
     tokens = classes.select("node", "n", F.posexplode("prefix").alias("position", "token"))
@@ -135,27 +188,18 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
 def _verified(texts: DataFrame, groups: DataFrame, words: int, percent: int, sets_of) -> DataFrame:
     """Links `a, b` that join all documents of a group whose sets really are similar.
 
-    A group within BLOCK_SHINGLES is compared in one task. A larger one is first cut into
-    bands of length, each with the documents of the band below, as similar sets have
-    similar sizes. A band of a few blocks has a task for each pair of them. For one of
-    many blocks, a few of its documents visit every block; most of a group of near copies is
+    A group within BLOCK_SHINGLES is compared in one task. A larger one is dealt into
+    blocks, and a few of its documents visit every block; most of the group is usually
     similar to one of them. Whatever they leave apart from the largest part then visits
     every block as well, so that each pair not yet connected is compared somewhere.
     """
-    sizes = groups.groupBy("component").agg(F.sum("n").alias("size"))
-    # Slightly wide, so that rounding never parts two sizes at the very limit.
-    band = F.floor(F.log("n") / (1.001 * max(math.log(100 / percent), 0.001)))
-    bands = F.when(F.col("size") > BLOCK_SHINGLES, F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))
-    banded = groups.join(sizes, "component").withColumn("band", F.explode(bands)).select(
-        F.xxhash64("component", "band").alias("component"), "node", "n")
-    totals = banded.groupBy("component").agg(F.sum("n").alias("total")).withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES))
-    members = banded.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
-    few, large = members.where(F.col("blocks") <= FEW_BLOCKS), members.where(F.col("blocks") > FEW_BLOCKS)
+    totals = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    members = groups.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
+    large = members.where("blocks > 1")
     order = Window.partitionBy("component").orderBy(F.xxhash64("node"), "node")
     first = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= VISITORS).drop("place")
-    pairs = in_blocks(few.drop("block"), "total", "node", BLOCK_SHINGLES).select(
-        "component", F.col("block").cast("long").alias("block"), F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), "node")
-    links = _compared(texts, pairs.union(_visits(large, first)), words, percent, sets_of).checkpoint()
+    alone = members.where("blocks = 1").select("component", "block", F.lit(0).cast("long").alias("part"), F.lit(False).alias("guest"), "node")
+    links = _compared(texts, alone.union(_visits(large, first)), words, percent, sets_of).checkpoint()
     if large.isEmpty():
         return links
     reached = connected(links).select("node", F.col("component").alias("reached"))

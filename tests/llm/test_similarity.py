@@ -68,11 +68,11 @@ def test_a_frequent_shingle_is_dealt_out_in_blocks_without_losing_links(spark, m
     assert found(spark, rows, 3, 90) == expected(rows, 3, 90)
 
 
-@pytest.mark.parametrize("few, visitors", [(1, 2), (4, 8)])
-def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeypatch, few, visitors):
+@pytest.mark.parametrize("parities, visitors", [(5_000, 2), (6, 8)])
+def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeypatch, parities, visitors):
     """Chains of texts that each change a little: only neighbours in a chain are similar."""
     monkeypatch.setattr(similarity, "BLOCK_SHINGLES", 300)
-    monkeypatch.setattr(similarity, "FEW_BLOCKS", few)
+    monkeypatch.setattr(similarity, "BLOCK_PARITIES", parities)
     monkeypatch.setattr(similarity, "VISITORS", visitors)
     rng, rows = random.Random(9), []
     for _ in range(3):
