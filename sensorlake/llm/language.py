@@ -76,7 +76,7 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, rows: int = 8_000) -> LanguageModel:
-    """Learn from at most `rows` rows of `doc_id, text, lang`; null languages are ignored."""
+    """Learn from about `rows` rows of `doc_id, text, lang` at most; null languages are ignored."""
     found = sample(labelled, "lang", rows)
     return LanguageModel([t for t, _ in found], [k for _, k in found])
 

@@ -13,7 +13,7 @@ from sensorlake.llm.divergence import source_divergence
 from sensorlake.llm.packing import pack
 from sensorlake.llm.perplexity import score_texts
 from sensorlake.llm.repeats import distinct_texts, text_key, without_repeats
-from sensorlake.llm.samples import in_fold, with_labels
+from sensorlake.llm.samples import in_fold
 from sensorlake.llm.simhash import simhash_duplicates
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.llm.token_files import read_token_files, write_token_files
@@ -79,7 +79,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Learned from the labelled documents outside the held-out third."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~in_fold("doc_id", folds=3, fold=1))
-    return toxicity.train(with_labels(documents(spark, tables_dir), labels, "toxic", toxicity.SAMPLE_ROWS))
+    return toxicity.train(documents(spark, tables_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

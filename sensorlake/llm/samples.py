@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A longer text is never part of a training sample.
-SAMPLE_TEXT_BYTES = 50_000
+#: Bytes of text in a training sample; only the last text of each label may go beyond its part.
+SAMPLE_BYTES = 64_000_000
 #: Words whose scores a task remembers.
 REMEMBERED = 500_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -27,29 +27,33 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """`doc_id, text` and the label of enough documents for `sample` to choose from.
+def sample(documents: DataFrame, label: str, rows: int, labels: DataFrame | None = None) -> list[tuple[str, object]]:
+    """Texts and their labels, in about equal shares for each label, for a model to learn from.
 
-    Ids alone are joined with all labels; texts are read for the chosen ones, of
-    which there are `size` at most, so that no text is shuffled.
+    `documents` has `doc_id` and `text`; `label` is a column of it, or of `labels`, which has a
+    row for each labelled `doc_id`. Null texts and labels are left out, copies of a row count
+    once. A label's share ends after its number of rows, or with the row that brings its texts to
+    its part of SAMPLE_BYTES, so that texts of any length can be learned from; each has one text
+    at least. Rows are chosen by
+    a hash of id and text, so a rerun learns the same; texts travel only once chosen.
     """
-    usable = documents.where(F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).select("doc_id")
-    rows = usable.join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id")
-    order = F.xxhash64("doc_id")
-    values = [r[0] for r in labels.where(F.col(label).isNotNull()).select(label).distinct().orderBy(label).limit(1000).collect()]
-    chosen = [r for value in values for r in rows.where(F.col(label) == value).orderBy(order, "doc_id").limit(max(1, size // len(values))).collect()]
-    chosen = documents.sparkSession.createDataFrame(chosen, rows.schema).distinct()
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
-
-
-def sample(rows: DataFrame, label: str, size: int) -> list[tuple[str, object]]:
-    """Up to `size` texts of about equal shares for each label, with their labels. The
-    choice depends on the ids only, so a rerun learns the same."""
-    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    labels = [r[0] for r in rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()]
-    share = max(1, size // max(1, len(labels)))
-    parts = [rows.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "text").limit(share).select("text", label) for value in labels]
-    return [(r[0], r[1]) for part in parts for r in part.toLocalIterator()]
+    place, size = F.xxhash64("doc_id", "text"), F.octet_length("text").cast("long")
+    sizes = documents.where("text is not null").select("doc_id", *([label] if labels is None else []), place.alias("place"), size.alias("size"))
+    if labels is not None:
+        sizes = sizes.join(labels.select("doc_id", label), "doc_id")
+    sizes = sizes.where(F.col(label).isNotNull()).select("place", "size", F.col(label).alias("label")).checkpoint()
+    counts = sizes.groupBy("label").agg(F.count("*").alias("n")).checkpoint()
+    share = max(1, rows // max(1, counts.count()))
+    # Low hashes alone are ranked: about twice the share, however many rows a label has.
+    low = (F.col("place") / 2.0 ** 64 + 0.5) * F.col("n") <= 2 * share + 50
+    by_label = Window.partitionBy("label").orderBy("place")
+    before = F.coalesce(F.sum("size").over(by_label.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = (sizes.join(counts, "label").where(low).dropDuplicates(["label", "place"])
+              .select("label", "place", F.row_number().over(by_label).alias("nth"), before.alias("before"))
+              .where((F.col("nth") <= share) & (F.col("before") < SAMPLE_BYTES * share // rows)).select("place", "label"))
+    found = documents.select("text", place.alias("place")).join(F.broadcast(chosen), "place").dropDuplicates(["label", "place"])
+    texts = sorted((r.place, r.label, r.text) for r in found.select("place", "label", "text").toLocalIterator())
+    return [(text, value) for _, value, text in texts]
 
 
 class Remembered(dict):

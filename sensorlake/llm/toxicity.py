@@ -60,7 +60,8 @@ class ToxicityModel:
     """Learned from texts and their labels (1 toxic, 0 not)."""
 
     def __init__(self, texts: list[str], toxic: list[int]):
-        windows = [windows_of(t) for t in texts]
+        same: dict[str, str] = {}  # texts share their windows' strings, which else fill the memory
+        windows = [[same.setdefault(w, w) for w in windows_of(t)] for t in texts]
         counts = {k: Counter(w for found, y in zip(windows, toxic) if y == k for w in found) for k in (0, 1)}
         totals = Counter(toxic)
         odds = self._odds(counts, totals)
@@ -114,9 +115,9 @@ class ToxicityModel:
         return sigmoid(self._fit[0] + self._fit[1] * math.log1p(sum(map(weights.__getitem__, windows_of(text)))))
 
 
-def train(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from at most `rows` rows of `doc_id, text, toxic` (0 or 1, null ignored)."""
-    found = sample(labelled, "toxic", rows)
+def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from at most `rows` of the `doc_id, text` that have a row `doc_id, toxic` (0 or 1, null ignored)."""
+    found = sample(documents, "toxic", rows, labels)
     return ToxicityModel([t for t, _ in found], [int(y) for _, y in found])
 
 

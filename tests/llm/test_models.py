@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm import language, perplexity, toxicity
 from sensorlake.llm.fingerprints import likeness, spot_duplicates, with_fingerprints
 from sensorlake.llm.perplexity import score_texts
-from sensorlake.llm.samples import Remembered
+from sensorlake.llm.samples import Remembered, letter_words, sample
 
 TEXTS = ["the cat sat on the mat", "The dog\tsat", None, "", "le chat est sur la table", "le chien est la", "the cat sat on the mat"]
 
@@ -55,6 +55,26 @@ def test_language_of_texts_and_of_none(spark):
         assert r.lang_pred == (r.lang if r.text else "und") and 0 <= r.lang_score <= 1 and r.score == 7
 
 
+def test_numerals_are_no_letters(spark):
+    assert letter_words("½ ² ① Ⅷ 3 _ - \n") == [] and letter_words("x² Éa 五") == ["x", "éa", "五"]
+    table = rows(spark, TEXTS * 4)
+    found = language.identify_language(spark.createDataFrame([(1, "½"), (2, "le")], "doc_id long, text string"), language.train(table))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "und", 2: "fr"}
+
+
+def test_samples_take_long_texts_and_copies_once(spark, monkeypatch):
+    texts = [f"en {i}" for i in range(300)] + ["le " * 100_000, "le long"] + ["en copy"] * 5 + [None, ""]
+    table = rows(spark, texts).withColumn("doc_id", F.when(F.col("text") != "en copy", F.col("doc_id"))).drop("score")
+    found = sample(table, "lang", 1000)
+    assert sorted(found) == sorted({(t, "fr" if t.startswith("le") else "en") for t in texts if t is not None})
+    few = sample(table, "lang", 20)
+    assert [k for _, k in few].count("en") == 10 and [k for _, k in few].count("fr") == 2 and sample(table, "lang", 20) == few
+    monkeypatch.setattr("sensorlake.llm.samples.SAMPLE_BYTES", 10)
+    assert {k for _, k in sample(table, "lang", 1000)} == {"en", "fr"} and len(sample(table, "lang", 1000)) < 4
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (301, None), (999, 1)], "doc_id long, toxic int")
+    assert sorted(sample(table, "toxic", 10, labels)) == [("en 1", 0), ("en 2", 1)]
+
+
 def test_toxic_phrases_deep_inside_a_run_of_letters_count():
     rng = random.Random(1)
     clause = lambda n: "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(n))  # invented, in a script without spaces
@@ -96,5 +116,5 @@ def test_empty_tables(spark):
     assert score_texts(none, F.lit(True)).collect() == []
     assert language.identify_language(none, language.train(none)).collect() == []
     assert with_fingerprints(none, {"text": "print"}).collect() == []
-    model = toxicity.train(none.withColumn("toxic", F.lit(0)))
+    model = toxicity.train(none, none.withColumn("toxic", F.lit(0)))
     assert toxicity.score_toxicity(none, model).collect() == []
