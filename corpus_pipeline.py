@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import queries, toxicity
 from sensorlake.llm.decontamination import benchmark_overlaps
+from sensorlake.llm.graph import shuffles_dropped
 from sensorlake.llm.repeats import distinct_texts, text_key, without_repeats
 from sensorlake.llm.similarity import near_duplicates
 from sensorlake.settings import new_run_dir
@@ -58,7 +59,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     an id or have none: a second copy would make the removal of repeated strings cut both."""
     rows, size = _named_apart(docs), F.coalesce(F.octet_length("text"), F.lit(0))
     path = new_run_dir(spark, "distinct-texts")
-    _one_row_of_each_text(rows.where(size > 0)).write.parquet(path)
+    with shuffles_dropped(spark):
+        _one_row_of_each_text(rows.where(size > 0)).write.parquet(path)
     texts = spark.read.parquet(path)
     groups = near_duplicates(texts.select(F.col("key").alias("doc_id"), "text"), words=5, percent=80)
     kept = texts.select("key", "doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key").groupBy(

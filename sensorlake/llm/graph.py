@@ -4,16 +4,34 @@ connected components of the links found."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of one key that are compared in one task; a larger key is dealt out in blocks.
 BLOCK_ROWS = 20_000
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job as it ends, not when the driver next
+    collects garbage. For steps that each end in a checkpoint or a table: a DataFrame that is
+    returned is made after this, as its shuffles may be read again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def in_blocks(rows: DataFrame, total: str, own: str, size: int = BLOCK_ROWS) -> DataFrame:
     """Add `block`, so that any two rows of a key share a block and none exceeds
     about twice `size` rows. `total` is the number of rows that the key has; `own`

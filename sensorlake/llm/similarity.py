@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.graph import connected, in_blocks, reach, representatives, whole_groups
+from sensorlake.llm.graph import connected, in_blocks, reach, representatives, shuffles_dropped, whole_groups
 from sensorlake.llm.text import pieces, shingle_sets
 
 #: Counters of shingle frequency, one for many shingles; they only set the order.
@@ -51,17 +51,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, set
     takes no part and gets no component. `sets_of` may give other sets of hashes for
     the texts of an Arrow array.
     """
-    texts = documents.select("doc_id", "text")
-    rarity = _rarity(texts, words, sets_of)
-    sets = texts.mapInArrow(_summaries(words, percent, rarity, sets_of),
-                            "doc_id long, n_shingles int, high long, low long, prefix array<long>, parity binary, wide binary").checkpoint()
-    classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-        F.first("prefix").alias("prefix"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
-    groups = connected(_refined(connected(_meetings(classes, percent)), classes, percent))
-    same_id = sets.where("doc_id is not null and n_shingles > 0").join(
-        classes.select("high", "low", "node"), ["high", "low"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = connected(_verified(texts, groups.join(classes.select("node", "n"), "node"), words, percent, sets_of).union(same_id.where("a <> b")))
+    with shuffles_dropped(documents.sparkSession):
+        texts = documents.select("doc_id", "text")
+        rarity = _rarity(texts, words, sets_of)
+        sets = texts.mapInArrow(_summaries(words, percent, rarity, sets_of),
+                                "doc_id long, n_shingles int, high long, low long, prefix array<long>, parity binary, wide binary").checkpoint()
+        classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
+            F.first("prefix").alias("prefix"), F.first("parity").alias("parity"), F.first("wide").alias("wide"))
+        groups = connected(_refined(connected(_meetings(classes, percent)), classes, percent))
+        same_id = sets.where("doc_id is not null and n_shingles > 0").join(
+            classes.select("high", "low", "node"), ["high", "low"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+        links = connected(_verified(texts, groups.join(classes.select("node", "n"), "node"), words, percent, sets_of).union(same_id.where("a <> b")))
     return sets.join(links, sets.doc_id == links.node, "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"))
