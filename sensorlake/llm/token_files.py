@@ -41,16 +41,20 @@ BLOCK = 128
 FITTING = 95
 #: A file ends with the document that brings it to this many ids.
 FILE_IDS = 2_000_000
+#: Different words whose ids a task remembers.
+MOST_WORDS = 500_000
+#: Words that the tokenizer gets at once.
+WORDS_AT_ONCE = 10_000
 #: Places where splitting at single spaces could differ from the tokenizer's own splits.
 _UNSAFE = r"[\s\p{Z}\x0b\x1c-\x1f\x85] [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] $|<\|"
 
 
-def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, tokenizer, known: KnownWords | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and where each text's ids start and the last's end.
 
     For a byte-level tokenizer that splits before each space and a word, every different
-    word is encoded once. Texts with runs of white space that would not split
-    so, or with what may be a special token, are encoded whole.
+    word is encoded once; words in `known` are not encoded again. Texts with runs of white
+    space that would not split so, or with what may be a special token, are encoded whole.
     """
     texts = texts.cast(pa.string()).fill_null("")
     whole = pc.match_substring_regex(texts, _UNSAFE).to_numpy(zero_copy_only=False)
@@ -61,24 +65,72 @@ def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     spaced[starts[:-1][np.diff(starts) > 0]] = False  # a text's first word has no space before it
     words = pc.binary_join_element_wise(pc.if_else(pa.array(spaced), " ", ""), words, "")
     codes = words.dictionary_encode()
-    parts = [e.ids for e in tokenizer.encode_batch_fast(codes.dictionary.to_pylist(), add_special_tokens=False)]
-    ids, bounds = _gather(parts, codes.indices.to_numpy())
+    known = known or KnownWords(tokenizer)
+    places = known.find(codes.dictionary)
+    ids, bounds = _gather(known.ids, known.sizes, places[codes.indices.to_numpy()])
     ends = bounds[starts]
     if whole.any():
-        at = np.flatnonzero(whole)
-        exact = tokenizer.encode_batch_fast(pc.take(texts, pa.array(at)).to_pylist(), add_special_tokens=False)
         counts = np.diff(ends)
         pieces_ = np.split(ids, ends[1:-1])
-        for k, e in zip(at, exact):
-            pieces_[k], counts[k] = np.array(e.ids, np.uint32), len(e.ids)
+        for k in np.flatnonzero(whole):
+            pieces_[k] = _ids(texts[k].as_py(), tokenizer)
+            counts[k] = len(pieces_[k])
         ids, ends = np.concatenate(pieces_), np.concatenate([[0], np.cumsum(counts)])
     return ids, ends
 
 
-def _gather(parts: list[list[int]], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join `parts[i]` for each i in `order`; also each one's start and the end."""
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = np.fromiter((i for p in parts for i in p), np.uint32, int(sizes.sum()))
+def _ids(text: str, tokenizer) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _encode_words(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words, each encoded as if alone, and each one's number of ids.
+
+    Words are joined by a special token, at which the tokenizer always splits: one result
+    for many words takes far less time and memory than one for each. No word holds "<|".
+    """
+    marks = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items()
+             if t.special and t.content.startswith("<|") and not (t.lstrip or t.rstrip or t.single_word)]
+    if not marks:
+        tokenizer = type(tokenizer).from_str(tokenizer.to_str())
+        tokenizer.add_special_tokens(["<|end of word|>"])
+        marks = [(tokenizer.token_to_id("<|end of word|>"), "<|end of word|>")]
+    (mark_id, mark), ids, ends, size = marks[0], [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], 0
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        found = _ids("".join(word + mark for word in words.slice(first, WORDS_AT_ONCE).to_pylist()), tokenizer)
+        at = np.flatnonzero(found == mark_id)
+        ids.append(np.delete(found, at))
+        ends.append(size + at - np.arange(len(at)))
+        size += len(ids[-1])
+    return np.concatenate(ids), np.diff(np.concatenate(ends))
+
+
+class KnownWords:
+    """Token ids of the words met so far, at most MOST_WORDS beside those asked for last."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these different words in `sizes`; `ids` has their ids in the same order."""
+        if len(self._words) > MOST_WORDS:
+            self._forget()
+        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        unknown = words.take(pa.array(new))
+        ids, sizes = _encode_words(unknown, self._tokenizer)
+        self._words = pa.concat_arrays([self._words, unknown])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return places
+
+
+def _gather(flat: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join part i of `flat` for each i in `order`; also each one's start and the end. `sizes` are the parts' lengths."""
     begins = np.cumsum(sizes) - sizes
     counts = sizes[order]
     bounds = np.concatenate([[0], np.cumsum(counts)])
@@ -195,9 +247,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        known = KnownWords(tokenizer)
         doc_ids, counts, parts, size = [], [], [], 0
         for piece in pieces(batches):
-            ids, ends = encode(piece["text"], tokenizer)
+            ids, ends = encode(piece["text"], tokenizer, known)
             ids = np.insert(ids, ends[1:], end_id)
             doc_ids += piece["doc_id"].to_pylist()
             counts.append(np.diff(ends) + 1)
@@ -213,6 +266,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         files, "content binary").select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
+def _file_place(path: str) -> int:
+    """A number that rises from file to file, from the task and the file's place in it: `part-<task>-<run>-c<place>.txt`.
+    The run is a random text that may itself hold a c before digits."""
+    task, place = re.search(r"part-(\d+)-[^/]*-c(\d+)\.[^/]*$", path).groups()
+    return (int(task) << 32) + int(place)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode a folder of token files: `doc_id, start, n_tokens, ids_crc32`.
 
@@ -226,13 +286,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 if not len(content.as_py()):  # an empty table leaves an empty file
                     continue
                 file = TokenFile(content.as_py())
-                part, number = re.search(r"part-(\d+)-.*?c(\d+)[^/]*$", name.as_py()).groups()
                 ends = np.cumsum(file.counts)
                 data = file.ids().astype("<u4").tobytes()
                 sums = [zlib.crc32(data[4 * (end - n):4 * end]) for n, end in zip(file.counts, ends)]
                 count = len(sums)
                 yield pa.record_batch(
-                    [pa.array(np.full(count, (int(part) << 32) + int(number))), pa.array(file.doc_ids, pa.int64()), pa.array(ends - file.counts),
+                    [pa.array(np.full(count, _file_place(name.as_py()))), pa.array(file.doc_ids, pa.int64()), pa.array(ends - file.counts),
                      pa.array(file.counts), pa.array(sums, pa.int64())], ["file", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     rows = spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -57,6 +58,42 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
         at += len(want)
 
 
+def test_starts_count_on_through_all_files_of_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_IDS", 20)
+    monkeypatch.setattr(token_files, "pieces", lambda batches: (b.slice(k, 1) for b in batches for k in range(b.num_rows)))
+    rows = spark.createDataFrame([(i, "a b c d " * (i % 5)) for i in range(300)], "doc_id long, text string").coalesce(1)
+    write_token_files(rows, str(tmp_path / "tokens"), VOCABULARY, 2)
+    assert len(list((tmp_path / "tokens").glob("*-c003*"))) > 1
+    at = 0
+    for r in sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.doc_id):
+        assert r.start == at
+        at += r.n_tokens
+
+
+def test_files_are_placed_by_task_and_count_alone():
+    names = [f"file:/part-7-c9/part-{task:05}-ac19bd22-1c34-4c5f-c077-3c2c1c0c9c8c-c{k:03}.txt" for task in (0, 1, 12) for k in (0, 1, 999, 1000)]
+    places = [token_files._file_place(name) for name in names]
+    assert places == sorted(set(places))
+
+
+def test_remembered_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_WORDS", 40)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    known, texts = token_files.KnownWords(tokenizer), (ODD + random_texts()[:300]) * 2
+    for first in range(0, len(texts), 7):
+        some = pa.array(texts[first:first + 7], pa.string())
+        assert all(map(np.array_equal, encode(some, tokenizer, known), encode(some, tokenizer)))
+
+
+def test_a_tokenizer_without_special_tokens_encodes_the_same():
+    plain = json.loads(open(VOCABULARY).read())
+    plain["added_tokens"] = []
+    tokenizer, texts = Tokenizer.from_str(json.dumps(plain)), ODD + random_texts()[:300]
+    ids, ends = encode(pa.array(texts, pa.string()), tokenizer)
+    for k, text in enumerate(texts):
+        assert ids[ends[k]:ends[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), VOCABULARY, 2)
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
