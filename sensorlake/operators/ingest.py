@@ -37,6 +37,15 @@ def keep_rows(df: DataFrame, condition, columns: list[str]) -> DataFrame:
     return df.select(F.inline(F.when(condition, one)))
 
 
+def one_per_seq(rows: DataFrame) -> DataFrame:
+    """One row of each seq, whose rows are copies of a message.
+
+    Rows are dealt by seq first.  Otherwise each task would sort all rows that it reads to
+    find the few copies among them, in memory that grows with the files' rows.
+    """
+    return rows.repartition("seq").dropDuplicates(["seq"])
+
+
 def classify_messages(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:
     """Every message row with its ``outcome`` and parsed sensor fields.
 
@@ -86,7 +95,7 @@ def readings_of_classified(typed: DataFrame, distinct: bool = True) -> DataFrame
     """Accepted rows of ``typed_messages`` as readings."""
     readings = keep_rows(typed, F.col("outcome") == ACCEPTED,
                          ["seq", "sensor_type", "sensor_number", "board_uuid", "timestamp", "sensor_value"])
-    return readings.dropDuplicates(["seq"]) if distinct else readings
+    return one_per_seq(readings) if distinct else readings
 
 
 def rejects_of_classified(classified: DataFrame) -> DataFrame:
@@ -99,9 +108,8 @@ def rejects_of_classified(classified: DataFrame) -> DataFrame:
         F.col("topic").alias("raw"),
         F.col("outcome").alias("reason"),
     )
-    return (keep_rows(rows, F.col("reason").isin("bad_topic", "missing_field"),
-                      ["source", "seq", "partition", "offset", "raw", "reason"])
-            .dropDuplicates(["seq"]))
+    return one_per_seq(keep_rows(rows, F.col("reason").isin("bad_topic", "missing_field"),
+                                 ["source", "seq", "partition", "offset", "raw", "reason"]))
 
 
 def message_rejects(messages: DataFrame, roots=ACCEPTED_ROOTS) -> DataFrame:

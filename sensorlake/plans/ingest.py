@@ -34,9 +34,8 @@ def topic_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted-root message's sensor type, number and board, or why not."""
     m = topic_filter(spark, tables_dir)
     p = parse_topic(F.col("topic"))
-    return (m.select("seq", p.alias("_p"))
-            .select("seq", "_p.sensor_type", "_p.sensor_number", "_p.board_uuid", "_p.reason")
-            .dropDuplicates(["seq"]))
+    return ops.one_per_seq(m.select("seq", p.alias("_p"))
+                           .select("seq", "_p.sensor_type", "_p.sensor_number", "_p.board_uuid", "_p.reason"))
 
 
 def sensor_number_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +49,8 @@ def sensor_number_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's payload decoded as UTF-8 with invalid bytes replaced."""
-    return (read_device_messages(spark, tables_dir)
-            .select("seq", payload_text_of(F.col("payload")).alias("payload_text"))
-            .dropDuplicates(["seq"]))
+    return ops.one_per_seq(read_device_messages(spark, tables_dir)
+                           .select("seq", payload_text_of(F.col("payload")).alias("payload_text")))
 
 
 def value_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +126,10 @@ def bridge_publish(spark: SparkSession, tables_dir: str, log_path: str | None =
         F.lit(None).cast("long").alias("offset"), F.col("topic").alias("raw"), F.col("outcome").alias("reason"),
         F.lit(None).cast("binary").alias("key"), envelope.cast("binary").alias("value"),
         F.lit(ENVELOPE_LOG).alias("topic"))
-    (ops.keep_rows(c, F.col("outcome") == BAD_TOPIC, ["source", "seq", "partition", "offset", "raw", "reason"])
-     .dropDuplicates(["seq"])
+    (ops.one_per_seq(ops.keep_rows(c, F.col("outcome") == BAD_TOPIC, ["source", "seq", "partition", "offset", "raw", "reason"]))
      .write.mode("append").parquet(run + "/rejects"))
     published = (F.col("outcome") != BAD_TOPIC) & (F.col("outcome") != ops.FILTERED)
-    (ops.keep_rows(c, published, ["seq", "key", "value", "topic"])
-     .dropDuplicates(["seq"])
+    (ops.one_per_seq(ops.keep_rows(c, published, ["seq", "key", "value", "topic"]))
      .write.mode("append").parquet(log_path))
     return spark.read.parquet(log_path).select("seq", F.col("value").cast("string").alias("envelope"))
 
@@ -145,7 +141,7 @@ def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = ops.classify_messages(read_device_messages(spark, tables_dir)).select(
         "seq", "outcome", envelope.alias("envelope"))
     published = (F.col("outcome") != BAD_TOPIC) & (F.col("outcome") != ops.FILTERED)
-    return ops.keep_rows(c, published, ["seq", "envelope"]).dropDuplicates(["seq"])
+    return ops.one_per_seq(ops.keep_rows(c, published, ["seq", "envelope"]))
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

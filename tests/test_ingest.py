@@ -97,3 +97,12 @@ def test_reading_time_keeps_milliseconds(spark):
     assert {(r.partition, r.offset): r.epoch_ms for r in got} == want
     for r in got:
         assert r.timestamp == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.epoch_ms)
+
+
+def test_copies_are_dropped_after_the_rows_are_dealt_by_seq(spark):
+    """No task sorts all rows that it reads to find copies among them."""
+    rows = spark.createDataFrame([(n % 7, f"text {n % 7}") for n in range(50)], "seq long, text string")
+    kept = ops.one_per_seq(rows)
+    assert sorted(r.seq for r in kept.collect()) == list(range(7))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
