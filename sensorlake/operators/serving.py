@@ -132,23 +132,33 @@ def history_panel(requests: DataFrame, readings: DataFrame,
     hours touches at most seven), days for longer ones, so the candidate
     pairs stay close to the rows returned.  A bucket many loads ask for is
     split into salted parts (``_salted_join``).
+
+    Readings are numbered once per sensor.  A range holds neighbouring numbers, so a
+    reading's position follows from the least number in the range, and the rows of the
+    answer, which may far outnumber the stored readings, are never shuffled or sorted.
     """
     ranged = request_ranges(requests).select("request_id", *SERIES, "range_lo", "range_hi")
+    rows = positions_newest_first(readings.select(*SERIES, "date", "timestamp", "sensor_value"), SERIES).checkpoint()
+    first = (_in_ranges(ranged, rows, short_range, requests_per_task)
+             .groupBy("request_id").agg((F.min("position") - 1).alias("_newer")))
+    return _in_ranges(ranged.join(first, "request_id"), rows, short_range, requests_per_task).select(
+        "request_id", (F.col("position") - F.col("_newer")).alias("position"), "timestamp", "sensor_number", "sensor_value")
+
+
+def _in_ranges(ranged: DataFrame, rows: DataFrame, short_range: dt.timedelta, requests_per_task: int) -> DataFrame:
+    """Each request with every row of its sensor from ``range_lo`` to ``range_hi``."""
     is_short = (F.unix_micros("range_hi") - F.unix_micros("range_lo")) <= F.lit(
         int(short_range.total_seconds() * 1_000_000))
     by_hour = (ranged.where(is_short & (F.col("range_lo") <= F.col("range_hi")))
                .withColumn("_hour", F.explode(F.sequence(_hour(F.col("range_lo")), _hour(F.col("range_hi"))))))
     by_day = explode_days(ranged.where(~is_short))
-    rows = readings.select(*SERIES, "date", "timestamp", "sensor_value")
     in_range = F.col("timestamp").between(F.col("range_lo"), F.col("range_hi"))
-    cols = ["request_id", "timestamp", "sensor_number", "sensor_value"]
     short = (_salted_join(by_hour, rows.withColumn("_hour", _hour(F.col("timestamp"))).drop("date"),
                           [*SERIES, "_hour"], requests_per_task)
-             .where(in_range).select(*cols))
+             .where(in_range).drop("_hour"))
     long = (_salted_join(by_day, rows, [*SERIES, "date"], requests_per_task)
-            .where(in_range).select(*cols))
-    return positions_newest_first(short.unionByName(long), ["request_id"]).select(
-        "request_id", "position", "timestamp", "sensor_number", "sensor_value")
+            .where(in_range).drop("date"))
+    return short.unionByName(long)
 
 
 def long_series(stats: DataFrame, keep: list[str] = ()) -> DataFrame:

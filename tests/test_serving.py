@@ -159,3 +159,16 @@ def test_salted_history_panel_matches_unsplit(spark):
     one = rows(history_panel(req, rd))
     many = rows(history_panel(req, rd, requests_per_task=1))
     assert one == many and len(one) > 0
+
+
+def test_rows_of_history_panels_are_neither_shuffled_nor_sorted(spark):
+    """They may far outnumber the stored readings; only readings and requests are dealt out."""
+    from sensorlake.operators.serving import history_panel
+    from sensorlake.sources import read_sensor_readings
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    req = spark.createDataFrame([(1, at, "B", "t", 1, None, None)],
+                                "request_id long, requested_at timestamp, board_uuid string, sensor_type string, "
+                                "sensor_number int, range_from timestamp, range_to timestamp")
+    plan = history_panel(req, read_sensor_readings(spark, SMALL))._jdf.queryExecution().sparkPlan().toString()
+    above = plan[:plan.index("Union")]
+    assert "Window" not in above and "Join" not in above
