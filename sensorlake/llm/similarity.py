@@ -28,9 +28,10 @@ _SLOT = np.uint64(64 - 17)
 BLOCK_SHINGLES = 2_000_000
 #: Documents of a larger group that are compared with all of it first.
 VISITORS = 8
-#: Longs of parity bits that bound how much two sets differ.
-PARITY_LONGS = 4
-#: Most bits of a wide parity; one has about half as many bits as its set has shingles.
+#: Longs of parity bits that bound how much two sets differ. Sets of over twice as many shingles as bits pass
+#: whatever they hold, and would join into groups that grow with the collection.
+PARITY_LONGS = 16
+#: Most bits of a wide parity; one has at least as many bits as its set has shingles, as it may be folded in half.
 WIDEST_PARITY = 1 << 16
 #: Wide parities that are compared in one task.
 BLOCK_PARITIES = 5_000
@@ -96,7 +97,7 @@ def _summaries(words: int, percent: int, rarity: np.ndarray, sets_of):
                 order = np.argsort(rarity[shingles >> _SLOT], kind="stable")
                 prefixes.append(shingles[order[:size - (percent * size + 99) // 100 + 1 if size else 0]].view(np.int64))
                 parities.append(_parity(shingles, 64 * PARITY_LONGS))
-                wide.append(_parity(shingles, max(64, min(1 << (size // 2).bit_length(), WIDEST_PARITY))))
+                wide.append(_parity(shingles, max(64, min(1 << size.bit_length(), WIDEST_PARITY))))
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             yield pa.record_batch(
                 [piece["doc_id"], pa.array(sizes, pa.int32()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
@@ -118,7 +119,7 @@ def _refined(groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links `a, b` that join all classes of a group that may be similar by their wide parities.
 
     Rare shingles join many long documents that have little else in common. Parities as
-    wide as half of each set tell those apart before any text travels. Similar sets
+    wide as each set tell those apart before any text travels. Similar sets
     have similar sizes, so only neighbouring bands of size are compared.
     """
     # Slightly wide, so that rounding never parts two sizes at the very limit.
@@ -168,16 +169,20 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
             node, n, position = (table[c].to_numpy().astype(np.int64) for c in ("node", "n", "position"))
             parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(-1, PARITY_LONGS)
             root = np.arange(len(node))
-            for first, end in zip(bounds[:-1], bounds[1:]):
-
-                def near(i: int, others: np.ndarray) -> np.ndarray:
-                    i, others = i + first, others + first
-                    both = n[i] + n[others]
-                    common = np.minimum(position[i], position[others]) + np.minimum(n[i] - position[i], n[others] - position[others])
-                    differ = np.maximum(both - 2 * common, np.bitwise_count(parity[i] ^ parity[others]).sum(1))
-                    return (100 + percent) * np.maximum(differ, abs(n[i] - n[others])) <= (100 - percent) * both
 
-                root[first:end] = first + reach(end - first, near)
+            def near(i: int | np.ndarray, others: np.ndarray) -> np.ndarray:
+                both = n[i] + n[others]
+                common = np.minimum(position[i], position[others]) + np.minimum(n[i] - position[i], n[others] - position[others])
+                differ = np.maximum(both - 2 * common, np.bitwise_count(parity[i] ^ parity[others]).sum(1, dtype=np.int64))
+                return (100 + percent) * np.maximum(differ, abs(n[i] - n[others])) <= (100 - percent) * both
+
+            # Most shared shingles join two texts; all of those are compared at once.
+            sizes = np.diff(bounds)
+            one = bounds[:-1][sizes == 2]
+            one = one[near(one, one + 1)]
+            root[one + 1] = one
+            for first, end in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
+                root[first:end] = first + reach(end - first, lambda i, others: near(i + first, others + first))
             apart = root != np.arange(len(node))
             yield pa.record_batch([node[apart], node[root[apart]]], ["a", "b"])
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import graph, similarity
@@ -85,6 +87,17 @@ def test_a_large_group_is_verified_in_blocks_without_losing_links(spark, monkeyp
         assert found(spark, rows, 2, percent) == expected(rows, 2, percent)
 
 
+def test_long_texts_that_share_one_shingle_are_told_apart_before_texts_travel(spark):
+    """Sizes on both sides of a power of two, whose parities have different widths."""
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.append(rng.integers(1, 2**63, n, np.uint64), np.uint64(0))) for n in (1020, 1270)]
+    summarise = similarity._summaries(3, 70, np.zeros(similarity.COUNTERS, np.int64), lambda texts, words: sets)
+    found = pa.Table.from_batches(summarise(iter([pa.record_batch([[1, 2], ["one", "two"]], ["doc_id", "text"])])))
+    classes = spark.createDataFrame(found).withColumnsRenamed({"doc_id": "node", "n_shingles": "n"})
+    assert similarity._meetings(classes, 70).isEmpty()
+    assert similarity._refined(spark.createDataFrame([(1, 1), (2, 1)], "node long, component long"), classes, 70).isEmpty()
+
+
 def test_empty_table(spark):
     assert found(spark, [], 3, 90) == []
 
