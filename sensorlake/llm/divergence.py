@@ -8,8 +8,6 @@ Only terms that occur travel, cut into blocks, so a list is bounded whatever its
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import text_parts
+from sensorlake.llm.text import pieces, spans, words
 
 #: Letters of any script: all but ASCII signs, digits and white space. UTF-8 bytes above 127 belong to letters.
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
-#: Different terms that a task counts before it passes them on.
-COUNTED = 1_000_000
+NOT_TERM = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: Counts that a task adds up before it passes them on.
+COUNTED = 2_000_000
 #: Terms of a language in one block.
 BLOCK_TERMS = 50_000
 #: Shares are whole numbers, this many to the whole.
@@ -30,37 +28,35 @@ SCALE = 1_000_000_000
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """`lang, source, term, n, documents`: occurrences of each term in each source, and, in
-    rows without a source, how many documents of the language have it.
+    """`lang, source, term, n, documents`: occurrences of each term in each source, and how
+    many documents of the source have it.
 
     A-Z is lower-cased; null is read as an empty string in every column.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: defaultdict[tuple, Counter[bytes]] = defaultdict(Counter)  # by language and source
-        found: defaultdict[tuple, Counter[bytes]] = defaultdict(Counter)  # by language
-        for batch in batches:
-            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
-                parts = [TERM.findall(part) for part in text_parts(text)]
-                for terms in parts:
-                    total[lang, source].update(terms)
-                found[lang, None].update(set().union(*parts))
-            if sum(map(len, total.values())) > COUNTED:
-                yield from counted(total, found)
-                total.clear()
-                found.clear()
-        yield from counted(total, found)
-
-    def counted(*counters: dict[tuple, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
-        for counts, column in zip(counters, ("n", "documents")):
-            for (lang, source), terms in counts.items():
-                numbers = pa.array(terms.values(), pa.int64())
-                none = pa.array(np.zeros(len(terms), np.int64))
-                yield pa.record_batch([pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                                       pa.array(terms.keys(), pa.binary()).cast(pa.string()),
-                                       *((numbers, none) if column == "n" else (none, numbers))],
-                                      ["lang", "source", "term", "n", "documents"])
-
+        held, size = [], 0
+        for piece in pieces(batches):
+            found = words(piece["text"], NOT_TERM)
+            rows = pa.table({"row": np.repeat(np.arange(len(piece)), np.diff(found.rows)), "term": spans(found)})
+            rows = rows.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+            held.append(pa.table([piece["lang"].take(rows["row"]), piece["source"].take(rows["row"]), rows["term"], rows["count_all"],
+                                  np.ones(len(rows), np.int64)], columns))
+            size += len(rows)
+            if size > COUNTED:
+                held = [summed(held)]
+                size = len(held[0])
+                if size > COUNTED // 2:
+                    yield from held.pop().to_batches()
+                    size = 0
+        if held:
+            yield from summed(held).to_batches()
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(tables).group_by(columns[:3], use_threads=False).aggregate([("n", "sum"), ("documents", "sum")])
+        return found.select([*columns[:3], "n_sum", "documents_sum"]).rename_columns(columns)
+
+    columns = ["lang", "source", "term", "n", "documents"]
     rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     return rows.mapInArrow(count, "lang string, source string, term string, n long, documents long").groupBy(
         "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
@@ -95,7 +91,7 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top: int =
         F.col("documents") >= least_documents).drop("documents")
     kept = _numbered(kept)
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    own = counts.where("source is not null").drop("documents").join(kept, ["lang", "term"])
+    own = counts.drop("documents").join(kept, ["lang", "term"])
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = groups.join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
     groups = groups.withColumn("absent", F.when(F.col("terms") > 0, share(F.lit(1).cast("long"), F.col("total") + F.col("terms")))).checkpoint()

@@ -77,6 +77,16 @@ def words(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
     return Words(LOWER[data], starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
+def spans(found: Words) -> pa.Array:
+    """The words themselves, as strings."""
+    ends = np.cumsum(found.ends - found.starts)
+    edges = np.zeros(len(found.data) + 1, np.int8)
+    edges[found.starts] += 1
+    edges[found.ends] -= 1
+    data = found.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
     h = (h ^ (h >> np.uint64(32))) * _MULTIPLIERS[1]
