@@ -33,6 +33,8 @@ SLICE_REGIONS = 1 << 12
 PAIR_SHARE = 0.05
 #: Tokens counted together in a task before their counts are shuffled.
 COUNTED = 4_000_000
+#: Words and pairs sorted together before they are dealt out to the regions of the filter.
+PLACED = 1_000_000
 #: Tokens looked up together in each slice, and words or pairs in one step of that.
 LOOKED_UP = 4_000_000
 PROBED = 500_000
@@ -89,6 +91,7 @@ class CountFilter(NamedTuple):
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """How many members each has, added up over the slices: 0 if it was never counted."""
+        grams, places = np.unique(grams, return_inverse=True)
         found = np.zeros(len(grams), np.int8)
         region = _region(grams, self.regions)
         order = np.argsort(region // self.size, kind="stable")
@@ -100,7 +103,7 @@ class CountFilter(NamedTuple):
                 found[some] = _probe(part.value, grams[some], region[some] % self.size)
             if len(self.slices) > 1:
                 vars(part).pop("_value", None)  # a worker would keep every slice that it has read
-        return found
+        return found[places]
 
 
 def _probe(bits: np.ndarray, grams: np.ndarray, region: np.ndarray) -> np.ndarray:
@@ -135,8 +138,21 @@ def _filter(counts: DataFrame) -> CountFilter:
     regions = max(1, -(-GRAM_BITS * counts.count() // REGION_BITS))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            yield pa.record_batch([_region(batch["gram"].to_numpy().view(np.uint64), regions), batch["gram"], batch["n"]], ["region", "gram", "n"])
+            held.append(batch)
+            size += len(batch)
+            if size >= PLACED:
+                yield from in_order(held)
+                held, size = [], 0
+        if held:
+            yield from in_order(held)
+
+    def in_order(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sorted by region, as neighbours in one region take less room when they are shuffled."""
+        rows = pa.Table.from_batches(held)
+        region = _region(rows["gram"].to_numpy().view(np.uint64), regions)
+        yield from rows.add_column(0, "region", pa.array(region)).take(pa.array(np.argsort(region))).to_batches()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["region"]):
