@@ -91,28 +91,31 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str], common: np.ndarr
     if common is None:
         common = common_words(rows.select(F.col(next(iter(columns))).alias("text")))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, next(iter(columns))):
-            for column, name in columns.items():
-                found = [base64.b64encode(np.unique(s >> np.uint64(32)).astype("<u4").tobytes()).decode() for s in signature_sets(piece[column], common)]
-                piece = piece.append_column(name, pa.array(found, pa.string()))
-            yield piece
-
     rows = rows.drop(*columns.values())
-    return rows.mapInArrow(add, schema_with(rows, "string", *columns.values()))
+    return rows.mapInArrow(lambda batches: add_fingerprints(batches, columns, common), schema_with(rows, "string", *columns.values()))
+
+
+def add_fingerprints(batches: Iterator[pa.RecordBatch], columns: dict[str, str], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """`with_fingerprints` for the batches of a task, to be joined with other steps in one Python worker."""
+    for piece in pieces(batches, next(iter(columns))):
+        for column, name in columns.items():
+            found = [base64.b64encode(np.unique(s >> np.uint64(32)).astype("<u4").tobytes()).decode() for s in signature_sets(piece[column], common)]
+            piece = piece.append_column(name, pa.array(found, pa.string()))
+        yield piece
 
 
 def with_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """Add the Jaccard similarity (0 to 1) of two fingerprint columns for each new column in `pairs`."""
+    rows = rows.drop(*pairs)
+    return rows.mapInArrow(lambda batches: add_likeness(batches, pairs), schema_with(rows, "double", *pairs))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, (one, other) in pairs.items():
-                batch = batch.append_column(name, pa.array([likeness(a.as_py(), b.as_py()) for a, b in zip(batch[one], batch[other])], pa.float64()))
-            yield batch
 
-    rows = rows.drop(*pairs)
-    return rows.mapInArrow(add, schema_with(rows, "double", *pairs))
+def add_likeness(batches: Iterator[pa.RecordBatch], pairs: dict[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """`with_likeness` for the batches of a task."""
+    for batch in batches:
+        for name, (one, other) in pairs.items():
+            batch = batch.append_column(name, pa.array([likeness(a.as_py(), b.as_py()) for a, b in zip(batch[one], batch[other])], pa.float64()))
+        yield batch
 
 
 def likeness(one: str, other: str) -> float:
