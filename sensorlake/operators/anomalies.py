@@ -113,8 +113,9 @@ def responses(switched: DataFrame, readings: DataFrame, span_seconds: int = 3600
         (F.col("_read") > F.col("_at") - span_seconds) & (F.col("_read") <= F.col("_at") + span_seconds))
     pair = ["board_uuid", "device_type", "device_number", "switched_at", "sensor_type", "sensor_number"]
     sides = [*pair, "after"]
-    medians = statistics_from_counts(value_counts(near.withColumn("after", F.col("_read") > F.col("_at")), sides), sides,
-                                     columns=("median_value", "readings"))
+    # Written once, as the medians read the counts twice and would join twice.
+    counts = value_counts(near.withColumn("after", F.col("_read") > F.col("_at")), sides).checkpoint()
+    medians = statistics_from_counts(counts, sides, columns=("median_value", "readings"))
     side = lambda column, after: F.max(F.when(F.col("after") == after, F.col(column)))
     return medians.groupBy(*pair).agg(
         side("readings", False).alias("readings_before"), side("readings", True).alias("readings_after"),

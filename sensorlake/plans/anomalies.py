@@ -27,6 +27,7 @@ def board_outages(spark: SparkSession, tables_dir: str, factor: float = 10.0) ->
 
 def switch_response(spark: SparkSession, tables_dir: str, span_seconds: int = 3600) -> DataFrame:
     """How a board's sensors change after a pump, valve or other device switches on."""
+    shared_dir(spark)
     typed = ops.typed_messages(read_device_messages(spark, tables_dir)).withColumn("root", F.substring_index("topic", "/", 1))
     rows = ops.one_per_seq(ops.keep_rows(typed, F.col("outcome") == ops.ACCEPTED, ["seq", "root", *HISTORY_KEY, "sensor_value"]))
     states = last_write_wins(rows.where((F.col("root") == "state") & F.col("sensor_value").isin(0.0, 1.0)), HISTORY_KEY, ["seq"], ["sensor_value"])

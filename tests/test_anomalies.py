@@ -53,3 +53,11 @@ def test_responses_to_switching_on(spark):
     got = anomalies.responses(switched, spark.createDataFrame(readings, READING)).collect()
     assert [(r.board_uuid, r.device_type, r.sensor_type, r.readings_before, r.readings_after, r.median_before, r.median_after)
             for r in got] == [("A", "pump", "soil", 2, 2, 15.0, 40.0)]
+
+
+def test_responses_join_readings_once(spark):
+    switched = spark.createDataFrame([("B", "pump", 1, utc(2024, 1, 1, 12))],
+                                     "board_uuid string, device_type string, device_number int, switched_at timestamp")
+    readings = spark.createDataFrame([], "sensor_type string, sensor_number int, board_uuid string, timestamp timestamp, sensor_value double")
+    plan = anomalies.responses(switched, readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_stretch" not in plan
