@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import pieces
+from sensorlake.llm.text import pieces, utf8
 
 MAGIC = b"TOKENS01"
 BLOCK = 128
@@ -47,6 +48,15 @@ MOST_WORDS = 500_000
 WORDS_AT_ONCE = 10_000
 #: Places where splitting at single spaces could differ from the tokenizer's own splits.
 _UNSAFE = r"[\s\p{Z}\x0b\x1c-\x1f\x85] [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] $|<\|"
+#: Letters of the commonest alphabets, and ASCII punctuation: characters whose class is the same in every Unicode version.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԓء-ي\u3041-\u3096\u4E00-\u9FA5\uAC00-\uD7A3"
+_MARKS = r"!-/:-@\[-`{-~"
+#: Words of these characters alone are split here, just as a byte-level tokenizer splits them; a zero byte ends each word.
+_PLAIN = rf"^[ \n0-9{_LETTERS}{_MARKS}]*$"
+_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[ \n]+(?![^ \n\0])|[ \n]+|\0")
+#: The character by which a byte-level model knows each byte: its own if that is visible. Zero bytes stay, as ends of words.
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[[*range(1, 33), *range(127, 161), 173]] = np.arange(257, 324)
 
 
 def encode(texts: pa.Array, tokenizer, known: KnownWords | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +115,42 @@ def _encode_words(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.diff(np.concatenate(ends))
 
 
+def _splits_alike(tokenizer) -> bool:
+    """Whether the tokenizer splits plain words as _PARTS does, and finds no added token in them."""
+    from tokenizers import models, pre_tokenizers
+
+    split = tokenizer.pre_tokenizer
+    return (isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None
+            and isinstance(tokenizer.model, models.BPE) and not tokenizer.model.dropout
+            and all("<|" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+
+
+def _encode_plain_words(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The same for plain words: each different part of them goes straight to the tokenizer's model."""
+    parts = pa.array(_PARTS.findall(_with_ends(words).decode()), pa.string())
+    ends = np.flatnonzero(pc.equal(parts, "\0").to_numpy(zero_copy_only=False))
+    parts = pc.if_else(pc.equal(parts, "\0"), "", parts).dictionary_encode()
+    model, ids, sizes = tokenizer.model, array("I"), array("q")
+    characters = _BYTE_CHARACTERS[np.frombuffer(_with_ends(parts.dictionary), np.uint8)].tobytes().decode("utf-16-le")
+    for part in characters.split("\0")[:-1]:
+        found = [token.id for token in model.tokenize(part)]
+        ids.extend(found)
+        sizes.append(len(found))
+    joined, bounds = _gather(np.array(ids, np.uint32), np.array(sizes, np.int64), parts.indices.to_numpy())
+    return joined, np.diff(bounds[ends], prepend=0)
+
+
+def _with_ends(words: pa.Array) -> bytes:
+    """All words in UTF-8, a zero byte after each."""
+    data, offsets = utf8(words)
+    return np.insert(data, offsets[1:], 0).tobytes()
+
+
 class KnownWords:
     """Token ids of the words met so far, at most MOST_WORDS beside those asked for last."""
 
     def __init__(self, tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._splits_alike = tokenizer, _splits_alike(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -120,12 +161,14 @@ class KnownWords:
         if len(self._words) > MOST_WORDS:
             self._forget()
         places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().astype(np.int64)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        unknown = words.take(pa.array(new))
-        ids, sizes = _encode_words(unknown, self._tokenizer)
-        self._words = pa.concat_arrays([self._words, unknown])
-        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        new = places < 0
+        plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False) & self._splits_alike
+        for some, encoded in ((new & plain, _encode_plain_words), (new & ~plain, _encode_words)):
+            unknown = words.filter(pa.array(some))
+            places[some] = len(self._words) + np.arange(len(unknown))
+            ids, sizes = encoded(unknown, self._tokenizer)
+            self._words = pa.concat_arrays([self._words, unknown])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         return places
 
 

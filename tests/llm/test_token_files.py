@@ -85,6 +85,16 @@ def test_remembered_words_keep_their_ids(monkeypatch):
         assert all(map(np.array_equal, encode(some, tokenizer, known), encode(some, tokenizer)))
 
 
+def test_plain_words_split_as_the_tokenizer_splits_them(monkeypatch):
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(VOCABULARY)
+    signs = ["'", "s", "ll", "re", "D", "é", "ß", "ÿ", "ω", "Ж", "ї", "ب", "ひ", "漢", "한", "7", "42", "\n", "_", "[", "]", "^", "\\", "-", ".", "{", "~", "the"]
+    texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 7))) for _ in range(rng.randrange(6))) for _ in range(5000)]
+    monkeypatch.setattr(token_files, "_encode_words", lambda words, _: (np.zeros(0, np.uint32), np.zeros(len(words), np.int64)))
+    ids, ends = encode(pa.array(texts, pa.string()), tokenizer)
+    for k, text in enumerate(texts):
+        assert ids[ends[k]:ends[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_a_tokenizer_without_special_tokens_encodes_the_same():
     plain = json.loads(open(VOCABULARY).read())
     plain["added_tokens"] = []
