@@ -17,7 +17,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.graph import whole_groups
 from sensorlake.llm.text import hash_spans, mix, pieces, words
 from sensorlake.settings import new_run_dir
 
@@ -33,8 +32,9 @@ SLICE_REGIONS = 1 << 12
 PAIR_SHARE = 0.05
 #: Tokens counted together in a task before their counts are shuffled.
 COUNTED = 4_000_000
-#: Words and pairs sorted together before they are dealt out to the regions of the filter.
+#: Words and pairs sorted together before they are dealt out to the filter, and neighbouring regions that are filled together.
 PLACED = 1_000_000
+FILLED_REGIONS = 64
 #: Tokens looked up together in each slice, and words or pairs in one step of that.
 LOOKED_UP = 4_000_000
 PROBED = 500_000
@@ -42,14 +42,17 @@ END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _PAIR = np.uint64(0xA4093822299F31D1)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, of each with the one before, and each text's first token."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and the place of each text's first one and of the end."""
     found = words(texts)
     tokens = np.insert(hash_spans(found.data, found.starts, found.ends), found.rows[1:], END)
-    firsts = found.rows + np.arange(len(found.rows))
+    return tokens, found.rows + np.arange(len(found.rows))
+
+
+def _before(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
     before[firsts[:-1]] = START
-    return tokens, before, firsts
+    return before
 
 
 def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -60,15 +63,19 @@ def _counts(texts: DataFrame) -> DataFrame:
     """`pair, gram, n`: the count of every word and of every pair."""
 
     def counted(pair: bool, grams: list[np.ndarray]) -> pa.RecordBatch:
-        gram, n = np.unique(np.concatenate(grams), return_counts=True)
+        gram = np.concatenate(grams)
+        grams.clear()
+        gram.sort()
+        bounds = _bounds(gram)
+        gram, n = gram[bounds[:-1]], np.diff(bounds)
         return pa.record_batch([pa.array(np.full(len(gram), pair)), gram.view(np.int64), n.astype(np.int32)], ["pair", "gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         singles, pairs, size = [], [], 0
         for piece in pieces(batches):
-            tokens, before, firsts = _tokens(piece["text"])
+            tokens, firsts = _tokens(piece["text"])
             singles.append(np.concatenate([tokens, np.full(len(firsts) - 1, START)]))
-            pairs.append(_pair(before, tokens))
+            pairs.append(_pair(_before(tokens, firsts), tokens))
             size += len(tokens)
             if size >= COUNTED:
                 yield counted(False, singles)
@@ -77,11 +84,17 @@ def _counts(texts: DataFrame) -> DataFrame:
         if size:
             yield counted(False, singles)
             yield counted(True, pairs)
+        pa.default_memory_pool().release_unused()  # the worker lives on beside later stages
 
     return texts.select("text").mapInArrow(count, "pair boolean, gram long, n int").groupBy("pair", "gram").agg(
         F.sum("n").alias("n"))
 
 
+def _bounds(values: np.ndarray) -> np.ndarray:
+    """Where each different one of these sorted values starts, and the end."""
+    return np.concatenate([np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])), [len(values)]])
+
+
 class CountFilter(NamedTuple):
     """Counts on a logarithmic scale, in slices of `size` out of all `regions`."""
 
@@ -91,7 +104,10 @@ class CountFilter(NamedTuple):
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """How many members each has, added up over the slices: 0 if it was never counted."""
-        grams, places = np.unique(grams, return_inverse=True)
+        places = np.argsort(grams)
+        grams = grams[places]
+        bounds = _bounds(grams)
+        grams = grams[bounds[:-1]]
         found = np.zeros(len(grams), np.int8)
         region = _region(grams, self.regions)
         order = np.argsort(region // self.size, kind="stable")
@@ -103,7 +119,9 @@ class CountFilter(NamedTuple):
                 found[some] = _probe(part.value, grams[some], region[some] % self.size)
             if len(self.slices) > 1:
                 vars(part).pop("_value", None)  # a worker would keep every slice that it has read
-        return found[places]
+        levels = np.empty(len(places), np.int8)
+        levels[places] = np.repeat(found, np.diff(bounds))
+        return levels
 
 
 def _probe(bits: np.ndarray, grams: np.ndarray, region: np.ndarray) -> np.ndarray:
@@ -149,24 +167,44 @@ def _filter(counts: DataFrame) -> CountFilter:
             yield from in_order(held)
 
     def in_order(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sorted by region, as neighbours in one region take less room when they are shuffled."""
+        """A row for each part of the filter: its words and pairs together take less room than a row for each."""
         rows = pa.Table.from_batches(held)
-        region = _region(rows["gram"].to_numpy().view(np.uint64), regions)
-        yield from rows.add_column(0, "region", pa.array(region)).take(pa.array(np.argsort(region))).to_batches()
+        held.clear()
+        grams = rows["gram"].to_numpy().view(np.uint64)
+        levels = (1 + np.floor(np.log(rows["n"].to_numpy()) / np.log(BASE) + 1e-9)).astype(np.uint8)
+        part = _region(grams, regions) // FILLED_REGIONS
+        order = np.argsort(part, kind="stable")
+        part, grams, levels = part[order], grams[order], levels[order]
+        bounds = _bounds(part)
+        packed = [pa.array([x[first:end].tobytes() for first, end in zip(bounds[:-1], bounds[1:])], pa.binary()) for x in (grams, levels)]
+        yield pa.record_batch([pa.array(part[bounds[:-1]]), *packed], ["part", "grams", "levels"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["region"]):
-            for first, end in zip(bounds[:-1], bounds[1:]):
-                grams = table["gram"].to_numpy()[first:end].view(np.uint64)
-                levels = 1 + np.floor(np.log(table["n"].to_numpy()[first:end]) / np.log(BASE) + 1e-9).astype(np.int64)
-                own = np.zeros(REGION_BITS // 64, np.uint64)
-                word, bit = _members(np.repeat(grams, levels), np.concatenate([np.arange(n) for n in levels]))
-                np.bitwise_or.at(own, word, np.uint64(1) << bit)
-                yield pa.record_batch([pa.array([table["region"][int(first)].as_py()]), pa.array([own.tobytes()], pa.binary())], ["region", "bits"])
+        part, own = None, None
+        for batch in batches:
+            for number, grams, levels in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != part:
+                    if part is not None:
+                        yield filled_part(part, own)
+                    part, own = number, np.zeros(FILLED_REGIONS * REGION_BITS // 64, np.uint64)
+                grams, levels = np.frombuffer(grams, np.uint64), np.frombuffer(levels, np.uint8)
+                region = _region(grams, regions) % FILLED_REGIONS
+                for level in range(levels.max()):
+                    some = levels > level
+                    word, bit = _members(grams[some], level)
+                    np.bitwise_or.at(own, region[some] * (REGION_BITS // 64) + word, np.uint64(1) << bit)
+        if part is not None:
+            yield filled_part(part, own)
+        pa.default_memory_pool().release_unused()
+
+    def filled_part(part: int, own: np.ndarray) -> pa.RecordBatch:
+        numbers = np.arange(part * FILLED_REGIONS, min((part + 1) * FILLED_REGIONS, regions))
+        bits = own.reshape(FILLED_REGIONS, -1)
+        return pa.record_batch([pa.array(numbers), pa.array([bits[k].tobytes() for k in range(len(numbers))], pa.binary())], ["region", "bits"])
 
     path = new_run_dir(spark, "count-filter")
-    counts.select("gram", "n").mapInArrow(place, "region long, gram long, n long").repartition("region").sortWithinPartitions(
-        "region").mapInArrow(fill, "region long, bits binary").write.parquet(path)
+    counts.select("gram", "n").mapInArrow(place, "part long, grams binary, levels binary").repartition("part").sortWithinPartitions(
+        "part").mapInArrow(fill, "region long, bits binary").write.parquet(path)
     filled, slices = spark.read.schema("region long, bits binary").parquet(path), []
     for first in range(0, regions, SLICE_REGIONS):
         rows = filled.where(F.col("region").between(first, first + SLICE_REGIONS - 1)).toArrow()
@@ -182,23 +220,24 @@ def _looked_up(batches: Iterator[pa.RecordBatch], table: CountFilter) -> Iterato
     the smallest counts at the levels of each token's pair and of the word before it."""
 
     def look_up(held: list[tuple]) -> Iterator[tuple]:
-        ends = np.cumsum([len(tokens) for _, tokens, _, _ in held])[:-1]
-        before = np.concatenate([b for _, _, b, _ in held])
-        pairs = table.levels(_pair(before, np.concatenate([t for _, t, _, _ in held])))
-        singles = table.levels(before)
-        for (piece, tokens, _, firsts), pair, single in zip(held, np.split(pairs, ends), np.split(singles, ends)):
+        ends = np.cumsum([len(tokens) for _, tokens, _ in held])[:-1]
+        pairs = table.levels(np.concatenate([_pair(_before(tokens, firsts), tokens) for _, tokens, firsts in held]))
+        singles = table.levels(np.concatenate([_before(tokens, firsts) for _, tokens, firsts in held]))
+        for (piece, tokens, firsts), pair, single in zip(held, np.split(pairs, ends), np.split(singles, ends)):
             yield piece, tokens, firsts, _at_least(pair), _at_least(single)
 
     held, size = [], 0
     for piece in pieces(batches):
-        tokens, before, firsts = _tokens(piece["text"])
-        held.append((piece.select(["doc_id", "key"]), tokens, before, firsts))
+        tokens, firsts = _tokens(piece["text"])
+        held.append((piece.select(["doc_id", "key"]), tokens, firsts))
         size += len(tokens)
         if size >= LOOKED_UP:
             yield from look_up(held)
             held, size = [], 0
     if held:
         yield from look_up(held)
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def score_texts(documents: DataFrame, training: Column, pair_share: float = PAIR_SHARE) -> DataFrame:
